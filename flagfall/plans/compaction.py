@@ -35,7 +35,7 @@ def compact_raw(warehouse: Warehouse) -> None:
     raw = warehouse.raw
     raw.add_columns([T.StructField(COPIES, T.LongType())])
     with RunLog(warehouse, "compaction") as log:
-        outdated = [Partition(*partition) for partition in log.once("list", raw.partitions)]
+        outdated = [Partition(*partition) for partition in log.remember("list", raw.partitions)]
         if outdated:
             latest_stamp = max(parse_raw_batch(partition.batch)[0] for partition in outdated)
             rows = raw.scan(outdated).drop(MONTH, BATCH)

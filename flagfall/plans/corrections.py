@@ -11,7 +11,7 @@ from flagfall.operators.cleaning import conform, is_valid, stamped, to_staging
 from flagfall.operators.merge import greatest_per_key, mark_conflicts
 from flagfall.schema import PICKUP, RAW_KEY, ROUTE, STAMP, TRIP_KEY
 from flagfall.sources.merges import append_unseen, upsert
-from flagfall.sources.scratch import materialize, unique_suffix
+from flagfall.sources.scratch import materialized, unique_suffix
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import STAGING, Warehouse
 
@@ -29,14 +29,13 @@ def apply_corrections(
     ``reason``, to the table that is returned. ``fail_on_conflict`` refuses a batch with shared keys instead.
     """
     versions = stamped(conform(landed).where(is_valid()), moment).distinct()
-    batch = materialize(mark_conflicts(versions, RAW_KEY), "corrections")
-    if fail_on_conflict and (conflicts := batch.where(F.col("reason") == "conflict").count()):
-        raise MergeConflictError(f"{conflicts} rows share their trip key with a different row")
-
-    name = f"corrections-{unique_suffix()}"
     set_aside = warehouse.table(STAGING, "corrections_set_aside", PICKUP)
-    append_unseen(set_aside, batch.where(F.col("reason").isNotNull()), batch.columns, name, nulls_match=True)
-    upsert(warehouse.staging, to_staging(batch.where(F.col("reason").isNull())), TRIP_KEY, name)
+    name, reason = f"corrections-{unique_suffix()}", F.col("reason")
+    with materialized(mark_conflicts(versions, RAW_KEY), "corrections") as batch:
+        if fail_on_conflict and (conflicts := batch.where(reason == "conflict").count()):
+            raise MergeConflictError(f"{conflicts} rows share their trip key with a different row")
+        append_unseen(set_aside, batch.where(reason.isNotNull()), batch.columns, name, nulls_match=True)
+        upsert(warehouse.staging, to_staging(batch.where(reason.isNull())), TRIP_KEY, name)
     return set_aside
 
 

@@ -83,7 +83,7 @@ def append_load(warehouse: Warehouse, landed: DataFrame, moment: datetime | None
     Whatever an earlier attempt of the same ``run`` wrote is withdrawn first, so a retry doubles nothing.
     """
     raw, stamp = warehouse.raw, load_time(moment)
-    raw.drop_partitions(partition for partition in raw.partitions() if parse_raw_batch(partition.batch)[1] == run)
+    raw.drop_partitions([partition for partition in raw.partitions() if parse_raw_batch(partition.batch)[1] == run])
     append_unseen(raw, stamped(landed, stamp), RAW_KEY, raw_batch(stamp, run))
 
 

@@ -49,7 +49,7 @@ def update_staging(warehouse: Warehouse, raw: DataFrame | None = None, *, refill
     raised the table's latest stamp, and a retry that trusted the table would skip the rest.
     """
     with RunLog(warehouse, "staging") as log:
-        start = log.once("start", lambda: _starting_point(warehouse.staging))
+        start = log.remember("start", lambda: _starting_point(warehouse.staging))
         if start == _ABSENT or (start == _EMPTY and refill_empty):
             build_staging(warehouse, raw)
         elif start == _EMPTY:

@@ -9,7 +9,7 @@ from flagfall.functions.clock import midnight_of
 from flagfall.functions.metrics import avg_trip_distance, total_revenue, total_trips
 from flagfall.schema import PICKUP, STAMP, TRIP_KEY
 from flagfall.sources.merges import update_figures, upsert
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import materialized
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
 
@@ -35,4 +35,5 @@ def refresh_daily_summary(warehouse: Warehouse, trips: DataFrame, run: str) -> N
         .agg(total_trips(), avg_trip_distance(), total_revenue(), F.max(STAMP).alias("last_load"))
         .join(trips.select(trip_date).distinct(), "trip_date", "left_semi")
     )
-    update_figures(summary_table(warehouse), materialize(figures, "daily-figures"), ["trip_date"])
+    with materialized(figures, "daily-figures") as touched_days:
+        update_figures(summary_table(warehouse), touched_days, ["trip_date"])

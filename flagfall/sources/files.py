@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -19,13 +20,18 @@ class Entry:
 
 
 class Files:
-    """The file systems that a session is configured for. Nothing here deletes."""
+    """The file systems that a session is configured for."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._jvm.org.apache.hadoop.fs.Path
 
+    @staticmethod
+    def literal(path: str) -> str:
+        """``path`` for a reader that would otherwise take some of its characters for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
     def _resolve(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location
@@ -60,6 +66,21 @@ class Files:
         )
         return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
 
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match ``pattern``, in order."""
+        system, location = self._resolve(f"{self.literal(folder)}/{pattern}")
+        return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+    def touch(self, path: str) -> None:
+        """Create an empty file, and its folder, unless it exists."""
+        system, location = self._resolve(path)
+        system.createNewFile(location)
+
+    def remove_own(self, folder: str) -> None:
+        """Delete a working folder. Only the run that named and made the folder may call this."""
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a ``target`` that does not exist yet."""
         system, destination = self._resolve(target)

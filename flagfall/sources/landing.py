@@ -66,7 +66,7 @@ class LandingFolder:
         that only some files have. Files of zero bytes and unfinished uploads (``.tmp``) are passed over.
         """
         paths = [
-            re.sub(r"([\\*?\[\]{}])", r"\\\1", entry.path)
+            Files.literal(entry.path)
             for entry in self._walk(self.path)
             if entry.name.lower().endswith(FILE_SUFFIX) and self._files.size(entry.path) > 0
         ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import all_present
 from flagfall.operators.merge import OUTRANKED, contested_keys, mark_outranked, unseen
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import materialized
 from flagfall.sources.table import BATCH, MONTH, Partition, Table
 
 
@@ -59,14 +59,14 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, lat
     def together_with(partitions: Sequence[Partition]) -> DataFrame:
         return incoming.unionByName(table.scan(partitions)) if partitions else incoming
 
-    contested = materialize(contested_keys(together_with(rivals), key, rank), "contested-keys")
-    if contested.isEmpty():
-        table.overwrite_partitions(incoming)
-        return
-    thinned, emptied = _losses(mark_outranked(table.scan(rivals), contested, key, rank)) if rivals else ([], [])
-    marked = mark_outranked(together_with(thinned), contested, key, rank)
-    table.overwrite_partitions(marked.where(~F.col(OUTRANKED)).drop(OUTRANKED))
-    table.drop_partitions(emptied)
+    with materialized(contested_keys(together_with(rivals), key, rank), "contested-keys") as contested:
+        if contested.isEmpty():
+            table.overwrite_partitions(incoming)
+            return
+        thinned, emptied = _losses(mark_outranked(table.scan(rivals), contested, key, rank)) if rivals else ([], [])
+        marked = mark_outranked(together_with(thinned), contested, key, rank)
+        table.overwrite_partitions(marked.where(~F.col(OUTRANKED)).drop(OUTRANKED))
+        table.drop_partitions(emptied)
 
 
 def update_figures(table: Table, figures: DataFrame, key: Sequence[str]) -> None:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from flagfall.sources.files import Files
+from flagfall.sources.scratch import unique_suffix
 from flagfall.sources.table import checked_label
 from flagfall.sources.warehouse import Warehouse
 
@@ -28,6 +32,8 @@ class RunLog:
         self._files = Files(warehouse.spark)
         self._folder = f"{warehouse.root}/runs/{job}"
         self._run_id = checked_label(run_id) if run_id else self._open_run()
+        self._work_folder = f"{self._folder}/{self._run_id}/work"
+        self._spark = warehouse.spark
         self.name = f"{job}-{self._run_id}"
 
     def __enter__(self) -> RunLog:
@@ -35,7 +41,7 @@ class RunLog:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            self.once(_LAST_STEP, lambda: None)
+            self.once(_LAST_STEP, lambda: self._files.remove_own(self._work_folder))
 
     def _marker(self, run_id: str, step: str) -> str:
         return f"{self._folder}/{run_id}/{step}.json"
@@ -47,15 +53,38 @@ class RunLog:
         closed = self._files.exists(self._marker(f"{_NUMBERED}{latest}", _LAST_STEP))
         return f"{_NUMBERED}{latest + 1 if closed else latest}"
 
-    def once(self, step: str, action: Callable[[], Any]) -> Any:
-        """Run ``action`` unless an earlier attempt finished it; return its result, which must fit JSON.
-
-        An attempt may stop after the action and before the marker, so the action must be safe to repeat.
-        """
+    def remember(self, step: str, compute: Callable[[], Any]) -> Any:
+        """The value that the first attempt to get here computed. It must fit JSON."""
         marker = self._marker(self._run_id, step)
         if self._files.exists(marker):
             logger.info("%s: %s (finished earlier)", self.name, step)
         else:
             logger.info("%s: %s", self.name, step)
-            self._files.write_text(marker, json.dumps(action()))
+            self._files.write_text(marker, json.dumps(compute()))
         return json.loads(self._files.read_text(marker))
+
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Run ``action`` unless an earlier attempt finished it.
+
+        An attempt may stop after the action and before the marker, so the action must be safe to repeat.
+        """
+
+        def finish() -> str:
+            action()
+            return datetime.now(UTC).isoformat()
+
+        self.remember(step, finish)
+
+    def work_table(self, step: str, compute: Callable[[], DataFrame | None]) -> DataFrame | None:
+        """Like :meth:`remember` for a step that gives rows. All attempts see the same rows until the run closes."""
+
+        def store() -> str | None:
+            if (rows := compute()) is None:
+                return None
+            # What a stopped attempt wrote has another name and is never read.
+            name = f"{step}-{unique_suffix()}"
+            rows.write.parquet(f"{self._work_folder}/{name}")
+            return name
+
+        stored = self.remember(step, store)
+        return self._spark.read.parquet(Files.literal(f"{self._work_folder}/{stored}")) if stored else None

@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,12 +37,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/flagfall/{purpose}-{unique_suffix()}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed again after the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Files(spark).remove_own(folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(Files.literal(folder))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage and outlives any executor. Unlike ``checkpoint()`` it also tells the optimizer
     the rows' true size, so a later join broadcasts them only if they are small and shuffles otherwise.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for rows that nothing reads after the block, which then removes their folder."""
+    with working_folder(rows.sparkSession, purpose) as folder:
+        yield _written(rows, folder)

@@ -1,16 +1,19 @@
-"""A Parquet table in the session's catalog, partitioned by month and by the batch that wrote the rows.
+"""An external Parquet table in the session's catalog, partitioned by month and by the batch that wrote the rows.
 
 The month confines a merge to the part of the table in which its keys can occur. The batch makes a write
-repeatable: writing a batch again overwrites that batch's own partitions and touches no others. Spark
-swaps partitions in only after every task has finished, so a write that fails changes nothing.
+repeatable: writing a batch again replaces that batch's own partitions and touches no others.
+
+Every write goes to a new folder, and only when it is complete are the catalog's partitions pointed at it.
+So a write that fails changes nothing, running queries keep their files, and no file is ever deleted.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,34 +21,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flagfall.functions.clock import day_of
-from flagfall.functions.columns import quoted
 from flagfall.sources.files import Files
-from flagfall.sources.scratch import unique_suffix
 
 MONTH = "part_month"
 BATCH = "part_batch"
 NO_MONTH = 0
-# The single batch of a table that holds a current state rather than a sequence of deliveries.
+# The batch of rows that are a table's whole state rather than one of a sequence of deliveries.
 CURRENT = "current"
 
+_PARTITION_FIELDS = (T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.StringType()))
+_WRITE = "write-"
+_COMPLETE, _DROPPED = "_SUCCESS", "_DROPPED"
+
 
 class Partition(NamedTuple):
     month: int
     batch: str
 
+    @classmethod
+    def parse(cls, path: str) -> Partition:
+        """The partition that a folder or a line of ``SHOW PARTITIONS`` names."""
+        month, batch = re.search(f"{MONTH}=([^/]+)/{BATCH}=([^/]+)$", path).groups()
+        return cls(int(month), batch)
+
+    def clause(self) -> str:
+        return f"PARTITION ({MONTH} = {self.month}, {BATCH} = {sql_text(self.batch)})"
+
 
 def month_code(day: date) -> int:
     """The partition value of a day's month, such as 202411."""
     return day.year * 100 + day.month
 
 
-def _in_partitions(partitions: Collection[Partition]) -> Column:
-    """A filter on the partition columns alone, so that Spark opens no file of any other partition."""
-    months = sorted({month for month, _ in partitions})
-    pairs = [f"{month}/{batch}" for month, batch in partitions]
-    return F.col(MONTH).isin(months) & F.concat_ws("/", MONTH, BATCH).isin(pairs)
-
-
 def sql_text(value: str) -> str:
     """``value`` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -60,7 +67,7 @@ def checked_label(label: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``time_column`` decides a row's month; rows without a time share month 0."""
+    """A stored table with one writer at a time. ``time_column`` decides a row's month, which is 0 without a time."""
 
     spark: SparkSession
     name: str
@@ -71,35 +78,12 @@ class Table:
         """Whether the table exists. One that lies in its folder but is new to the catalog is registered."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        files = Files(self.spark)
-        if not (files.exists(self.location) and files.children(self.location)):
-            return False
-        found = self.spark.read.option("mergeSchema", True).parquet(self.location)
-        self._register(found.drop(MONTH, BATCH).schema)
-        self.spark.catalog.recoverPartitions(self.name)
-        return True
-
-    def create(self, schema: T.StructType) -> bool:
-        """Create the table, empty, unless it exists; tell whether it was created."""
-        if self.exists():
-            return False
-        self._register(schema)
-        return True
-
-    def _register(self, schema: T.StructType) -> None:
-        adopted = f"LOCATION {sql_text(self.location)}" if Files(self.spark).exists(self.location) else ""
-        # insertInto ignores the overwrite mode as a writer's option, so it has to be the table's.
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}, {MONTH} INT, {BATCH} STRING) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({MONTH}, {BATCH}) {adopted}"
-        )
-
-    def add_columns(self, fields: Iterable[T.StructField]) -> None:
-        """Add the fields that the table lacks, ignoring case. No file is rewritten; held rows read null."""
-        held = {name.lower() for name in self.schema.names}
-        missing = T.StructType([field for field in fields if field.name.lower() not in held])
-        if missing.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toNullable().toDDL()})")
+        found = self._live_folders()
+        if found:
+            newest = max(found.values())
+            self._register(self.spark.read.parquet(Files.literal(newest)).schema)
+            self._point_at(found)
+        return bool(found)
 
     def require(self) -> str:
         """The name for use in SQL, after making sure that the catalog knows the table."""
@@ -107,97 +91,138 @@ class Table:
             raise FileNotFoundError(f"table {self.name} has not been built in {self.location}")
         return self.name
 
+    def create(self, schema: T.StructType) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists():
+            self._register(schema)
+
     @property
     def schema(self) -> T.StructType:
-        return self.spark.table(self.require()).drop(MONTH, BATCH).schema
+        return self.read().schema
+
+    def add_columns(self, fields: Iterable[T.StructField]) -> None:
+        """Add the fields that the table lacks, ignoring case. No file is rewritten; held rows read null."""
+        held = {name.lower() for name in self.schema.names}
+        missing = T.StructType([field for field in fields if field.name.lower() not in held])
+        if missing.fields:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toNullable().toDDL()})")
+
+    def partitions(self) -> list[Partition]:
+        """The table's partitions, from the catalog alone; none if there is no table."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
+        return [Partition.parse(row.partition) for row in listed]
 
     def scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows or those of some partitions, with the partition columns and with other sessions' writes."""
-        self.spark.catalog.refreshTable(self.require())
-        rows = self.spark.table(self.name)
-        return rows if partitions is None else rows.where(_in_partitions(partitions))
+        """All rows with their partition columns, or those of some partitions without opening any other."""
+        rows = self.spark.table(self.require())
+        if partitions is None:
+            return rows
+        months, pairs = {month for month, _ in partitions}, [f"{month}/{batch}" for month, batch in partitions]
+        return rows.where(F.col(MONTH).isin(*months) & F.concat_ws("/", MONTH, BATCH).isin(pairs))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of the given month codes."""
         rows = self.scan()
         return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH, BATCH)
 
-    def partitions(self) -> list[Partition]:
-        """The table's partitions, from the catalog alone; none if there is no table."""
-        if not self.exists():
-            return []
-        specs = (row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        values = (re.fullmatch(f"{MONTH}=(.+)/{BATCH}=(.+)", spec).groups() for spec in specs)
-        return [Partition(int(month), batch) for month, batch in values]
-
-    def month(self) -> Column:
-        """The month code under which a row is stored."""
-        if self.time_column is None:
-            return F.lit(NO_MONTH)
-        day = day_of(self.time_column)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
-
     def months_of(self, rows: DataFrame) -> list[int]:
         """The month codes that occur in ``rows``; the calendar keeps this list short."""
-        return sorted(month for (month,) in rows.select(self.month()).distinct().collect())
+        return sorted(month for (month,) in rows.select(self._month).distinct().collect())
 
     def place(self, rows: DataFrame, batch: str) -> DataFrame:
         """``rows`` with the partition columns that they would be stored under."""
-        return rows.withColumns({MONTH: self.month(), BATCH: F.lit(checked_label(batch))})
+        return rows.withColumns({MONTH: self._month, BATCH: F.lit(checked_label(batch))})
 
-    def overwrite_partitions(self, placed: DataFrame, *, clustered: bool = False) -> None:
-        """Replace exactly the partitions that occur in ``placed``. A first write creates the table, unless it fails.
+    def overwrite_partitions(self, placed: DataFrame, *, clustered: bool = False) -> set[Partition]:
+        """Replace exactly the partitions that occur in ``placed``, and return them. A first write creates the table.
 
         Rows are regrouped by month, with large months split over many tasks, to keep files few and even.
         ``clustered`` saves that shuffle for rows that come straight from files which each hold about one month.
         """
-        created = self.create(placed.drop(MONTH, BATCH).schema)
-        rows = placed.select(*map(quoted, self.spark.table(self.name).columns))
-        try:
-            (rows if clustered else rows.hint("rebalance", MONTH)).write.insertInto(self.name, overwrite=True)
-        except Exception:
-            if created:
-                self.drop()
-            raise
-
-    def write(self, rows: DataFrame, batch: str = CURRENT, *, clustered: bool = False) -> None:
+        known = self.exists()
+        schema = self.schema if known else placed.drop(MONTH, BATCH).schema
+        rows = placed.to(T.StructType([*schema, *_PARTITION_FIELDS]))
+        folder = self._next_folder()
+        writer = (rows if clustered else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH, BATCH)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if not known:
+            self._register(schema)
+        written = self._folders_in(folder)
+        self._point_at(written)
+        return set(written)
+
+    def write(self, rows: DataFrame, batch: str = CURRENT, *, clustered: bool = False) -> set[Partition]:
         """Store ``rows`` as ``batch``, in place of what that batch held in the same months."""
-        self.overwrite_partitions(self.place(rows, batch), clustered=clustered)
+        return self.overwrite_partitions(self.place(rows, batch), clustered=clustered)
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None, *, clustered: bool = False) -> None:
         """Make ``rows`` the table's content, or only that of the given month codes.
 
-        The old partitions go once the new ones are complete. After a stop in between, call it again.
+        Other batches go once the new rows are in place; after a stop in between, call it again.
         Only a table whose columns change has to be dropped first.
         """
-        if months is None and self.exists() and self.read().dtypes != rows.dtypes:
-            self.drop()
-        outdated = self.partitions()
         if months is not None:
-            rows = rows.where(self.month().isin(*months))
-            outdated = [partition for partition in outdated if partition.month in months]
-        self.write(rows, f"full-{unique_suffix()}", clustered=clustered)
-        self.drop_partitions(outdated)
-
-    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
-        """Remove the partitions' rows from the table."""
-        specs = [f"PARTITION ({MONTH} = {month}, {BATCH} = {sql_text(batch)})" for month, batch in partitions]
-        if not specs:
-            return
-        if self._is_adopted():
-            # The catalog only forgets such partitions, so the next session would find their rows again.
-            for spec in specs:
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} {spec} SELECT * EXCEPT ({MONTH}, {BATCH}) FROM {self.name} LIMIT 0"
-                )
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+            rows = rows.where(self._month.isin(*months))
+        elif self.exists() and self.read().dtypes != rows.dtypes:
+            self.drop()
+        outdated = {partition for partition in self.partitions() if months is None or partition.month in months}
+        self.drop_partitions(outdated - self.write(rows, clustered=clustered))
+
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Take the partitions out of the table. Their folders are marked, so that no later session finds them."""
+        if partitions:
+            for partition, folder in self._live_folders().items():
+                if partition in partitions:
+                    self._files.touch(f"{folder}/{_DROPPED}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(p.clause() for p in partitions)}")
 
     def drop(self) -> None:
-        """Remove the table, if it exists."""
-        if self.exists():
-            if self._is_adopted():
-                self.drop_partitions(self.partitions())
-            self.spark.sql(f"DROP TABLE {self.name}")
-
-    def _is_adopted(self) -> bool:
-        return self.spark.catalog.getTable(self.name).tableType == "EXTERNAL"
+        """Take the table out of the catalog, if it is there."""
+        self.drop_partitions(self.partitions())
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and dropped partitions, which a retention job may delete while nothing writes."""
+        in_use = {"/".join(path.split("/")[-4:-1]) for path in self.scan().inputFiles()}
+        folders = self._files.glob(self.location, f"{_WRITE}*/{MONTH}=*/{BATCH}=*")
+        return [folder for folder in folders if folder.removeprefix(f"{self.location}/") not in in_use]
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark)
+
+    @cached_property
+    def _month(self) -> Column:
+        if self.time_column is None:
+            return F.lit(NO_MONTH)
+        day = day_of(self.time_column)
+        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
+
+    def _register(self, schema: T.StructType) -> None:
+        columns = T.StructType([*schema, *_PARTITION_FIELDS]).toNullable().toDDL()
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({MONTH}, {BATCH}) LOCATION {sql_text(self.location)}"
+        )
+
+    def _point_at(self, folders: Mapping[Partition, str]) -> None:
+        held = set(self.partitions())
+        if new := [f"{p.clause()} LOCATION {sql_text(folder)}" for p, folder in folders.items() if p not in held]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
+        for partition in held & folders.keys():
+            self.spark.sql(f"ALTER TABLE {self.name} {partition.clause()} SET LOCATION {sql_text(folders[partition])}")
+
+    def _next_folder(self) -> str:
+        numbers = [int(path.rpartition(_WRITE)[2]) for path in self._files.glob(self.location, f"{_WRITE}*")]
+        return f"{self.location}/{_WRITE}{max(numbers, default=0) + 1:08d}"
+
+    def _folders_in(self, write: str) -> dict[Partition, str]:
+        return {Partition.parse(folder): folder for folder in self._files.glob(write, f"{MONTH}=*/{BATCH}=*")}
+
+    def _live_folders(self) -> dict[Partition, str]:
+        """Each partition's folder in the latest complete write that has it, unless it was dropped since."""
+        latest: dict[Partition, str] = {}
+        for marker in self._files.glob(self.location, f"{_WRITE}*/{_COMPLETE}"):
+            latest |= self._folders_in(marker.removesuffix(f"/{_COMPLETE}"))
+        dropped = set(self._files.glob(self.location, f"{_WRITE}*/{MONTH}=*/{BATCH}=*/{_DROPPED}"))
+        return {partition: folder for partition, folder in latest.items() if f"{folder}/{_DROPPED}" not in dropped}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,7 @@ class Warehouse:
         namespace, folder = f"{self.name}_{layer_namespace(layer)}", self.folder(layer)
         if namespace not in self._opened:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_text(folder)}")
-            registered = Files(self.spark).absolute(self.spark.catalog.getDatabase(namespace).locationUri)
+            registered = Files(self.spark).absolute(unquote(self.spark.catalog.getDatabase(namespace).locationUri))
             if registered != folder:
                 raise ValueError(f"{namespace} already stands for {registered}; choose another warehouse name")
             self._opened.add(namespace)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import day_of, wall_clock
 from flagfall.functions.metrics import trip_day
@@ -17,7 +18,7 @@ from flagfall.operators.loads import load_ts
 from flagfall.schema import PICKUP, STAMP
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
-from flagfall.streaming.runner import drain
+from flagfall.streaming.runner import batch_sink
 
 GRACE_DAYS = 7
 _FIGURES = ("on_time_trips", "late_trips", "on_time_revenue", "late_revenue")
@@ -60,7 +61,7 @@ def _clock(postings: Table, trips: DataFrame) -> Column:
     return F.coalesce(*clocks, F.lit(None).cast("timestamp_ntz"))
 
 
-def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAYS) -> None:
+def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAYS) -> DataStreamWriter:
     """Post the valid rows to their days. A row is late if its day is over ``grace_days`` before its load's clock.
 
     Loads must arrive in stamp order; a batch may hold several of them, or part of one.
@@ -79,4 +80,4 @@ def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAY
         )
         postings.write(figures, batch)
 
-    drain(warehouse, "close", valid_trips(conform(raw)), post)
+    return batch_sink(warehouse, "close", valid_trips(conform(raw)), post)

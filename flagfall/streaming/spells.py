@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import clock_seconds
 from flagfall.functions.metrics import total_revenue, total_trips
@@ -17,7 +18,7 @@ from flagfall.operators.cleaning import conform, valid_trips
 from flagfall.schema import PICKUP
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
-from flagfall.streaming.runner import drain
+from flagfall.streaming.runner import batch_sink
 
 MAX_GAP_SECONDS = 1800
 
@@ -54,7 +55,7 @@ def join_spells(spells: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
-def track_busy_spells(warehouse: Warehouse, raw: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> None:
+def track_busy_spells(warehouse: Warehouse, raw: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataStreamWriter:
     """Keep the spells in which a zone's pickups follow each other within ``max_gap`` seconds.
 
     A late pickup may bridge two stored spells, which the joined one then replaces.
@@ -65,4 +66,4 @@ def track_busy_spells(warehouse: Warehouse, raw: DataFrame, max_gap: int = MAX_G
         slots.write(pickup_slots(pickups, max_gap), batch, clustered=True)
         spells_table(warehouse).write(join_spells(slots.read(), max_gap), clustered=True)
 
-    drain(warehouse, "spells", valid_trips(conform(raw)).select("pu_location_id", PICKUP, "total_amount"), track)
+    return batch_sink(warehouse, "spells", valid_trips(conform(raw)).select("pu_location_id", PICKUP, "total_amount"), track)
