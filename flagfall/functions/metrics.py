@@ -34,9 +34,14 @@ def speed_mph(miles: Column, seconds: Column) -> Column:
 def tip_ratio_pct(tip: Column, fare: Column) -> Column:
     """The tip in percent of the fare, to two decimals; null if either is zero or missing.
 
-    Rounding to six decimals first removes the binary noise that would otherwise decide a half.
+    Near a half, rounding to six decimals first removes the binary noise that would otherwise decide it.
+    Elsewhere the nearest hundredth is beyond doubt and takes no slow decimal arithmetic.
     """
-    return F.when((tip != 0) & (fare != 0), F.round(F.round(100 * tip / fare, 6), 2))
+    percent = 100 * tip / fare
+    hundredths = F.rint(percent * 100)
+    beyond_doubt = F.abs(percent * 100 - hundredths) < 0.49
+    rounded = F.when(beyond_doubt & (hundredths != 0), hundredths / 100).otherwise(F.round(F.round(percent, 6), 2))
+    return F.when((tip != 0) & (fare != 0), rounded)
 
 
 def reported_speed() -> Column:

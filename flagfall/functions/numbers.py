@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import as_column
 
 MONEY = "decimal(18,2)"
+# Adding a full half would carry the last double below a half over to the next integer.
+_ALMOST_HALF = math.nextafter(0.5, 0)
 
 
 def int_div(value: Column | str, divisor: int) -> Column:
@@ -16,8 +20,12 @@ def int_div(value: Column | str, divisor: int) -> Column:
 
 
 def whole(value: Column | str, integer_type: str = "bigint") -> Column:
-    """The nearest integer (a plain cast would truncate); null if the type cannot hold it."""
-    return F.round(value).try_cast(integer_type)
+    """The nearest integer (a plain cast would truncate); null if the type cannot hold it.
+
+    This equals ``round``, which is many times slower because it spells out every double's decimal digits.
+    """
+    value = as_column(value)
+    return (value + F.signum(value) * _ALMOST_HALF).try_cast(integer_type)
 
 
 def cents(amount: Column | str) -> Column:

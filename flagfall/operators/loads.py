@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import cut_to_seconds, wall_clock
+from flagfall.functions.clock import load_time, wall_clock
 from flagfall.schema import STAMP
 
 
@@ -23,7 +23,7 @@ def high_water_mark(rows: DataFrame) -> datetime | None:
 
 def stamped_after(raw: DataFrame, mark: datetime) -> DataFrame:
     """The rows of loads strictly later than ``mark``, compared in the whole seconds that staging keeps."""
-    return raw.where(cut_to_seconds(STAMP) > wall_clock(mark))
+    return raw.where(F.col(STAMP) >= wall_clock(load_time(mark) + timedelta(seconds=1)))
 
 
 def load_group(raw: DataFrame, groups: int) -> Column:

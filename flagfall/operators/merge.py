@@ -1,4 +1,7 @@
-"""Deciding which rows of a key stay. A key that holds a null matches nothing unless stated otherwise."""
+"""Deciding which rows of a key stay. A key that holds a null matches nothing unless stated otherwise.
+
+Rows that share a key are compared by aggregates, so each task reduces a hot key to one row before the shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,39 +10,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import all_present
+from flagfall.functions.columns import all_present, quoted
 from flagfall.operators.joins import lookup_join
 
-OUTRANKED = "outranked"
-
-
-def unseen(rows: DataFrame, held: DataFrame, key: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
-    """The rows whose key ``held`` lacks. Rows are not compared with each other, so repeats all pass."""
-    return lookup_join(rows, held.select(*key).distinct(), key, "left_anti", nulls_match=nulls_match)
-
 
 def contested_keys(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-    """The keys whose rows differ in ``rank``, each with its ``top_rank``. Most keys are not among them."""
+    """The keys whose rows differ in ``rank``, each with its ``top_rank``. Here a null is a value like any other."""
     return (
-        rows.where(all_present(key))
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(F.max(rank).alias("top_rank"), F.min(rank).alias("bottom_rank"))
         .where(F.col("bottom_rank") < F.col("top_rank"))
         .drop("bottom_rank")
     )
 
 
-def mark_outranked(rows: DataFrame, contested: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-    """Add ``outranked``: whether :func:`contested_keys` found a higher rank for the row's key."""
-    outranked = F.coalesce(rank < F.col("top_rank"), F.lit(False))
-    return lookup_join(rows, contested, key, "left").withColumn(OUTRANKED, outranked).drop("top_rank")
+def without_outranked(rows: DataFrame, contested: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
+    """Drop the rows for whose key :func:`contested_keys` found a higher rank."""
+    ranked = lookup_join(rows, contested, key, "left", nulls_match=True)
+    return ranked.where(F.coalesce(rank >= F.col("top_rank"), F.lit(True))).drop("top_rank")
+
+
+def new_records(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``held`` lacks, in a single shuffle. All columns count, and null equals null."""
+    both = rows.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
+    return (
+        both.groupBy(*map(quoted, rows.columns))
+        .agg(F.bool_or("is_held").alias("is_held"))
+        .where(~F.col("is_held"))
+        .drop("is_held")
+    )
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key, the greatest by ``order``, with ``copies`` counting the key's rows.
 
-    An aggregate does this rather than a ranking window, so each task reduces a hot key to one row before
-    the shuffle. Ties fall to the remaining columns, which makes the choice independent of the input order.
+    Ties fall to the remaining columns, which makes the choice independent of the input order.
     """
     rest = [name for name in rows.columns if name not in (*key, *order)]
     keyed = (

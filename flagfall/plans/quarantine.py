@@ -9,6 +9,7 @@ from flagfall.operators.cleaning import conform, rejected_trips, to_staging
 from flagfall.plans.staging import build_staging
 from flagfall.quality.not_null import failed_columns, require_not_null
 from flagfall.schema import NOT_NULL_COLUMNS, PICKUP
+from flagfall.session import concurrently
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import STAGING, Warehouse
 
@@ -16,8 +17,8 @@ from flagfall.sources.warehouse import STAGING, Warehouse
 def build_with_rejects(warehouse: Warehouse, raw: DataFrame) -> Table:
     """Build staging, and return a table of the raw rows it leaves out, each with the rules it broke."""
     quarantine = warehouse.table(STAGING, "rejected_trips", PICKUP)
-    quarantine.replace(rejected_trips(conform(raw)))
-    build_staging(warehouse, raw)
+    rejected = rejected_trips(conform(raw))
+    concurrently(warehouse.spark, lambda: quarantine.replace(rejected), lambda: build_staging(warehouse, raw))
     return quarantine
 
 
@@ -28,7 +29,7 @@ def publish_tested(warehouse: Warehouse, raw: DataFrame) -> Table:
     """
     candidates, passes = to_staging(conform(raw)), all_present(NOT_NULL_COLUMNS)
     quarantine = warehouse.table(STAGING, "failed_trips", PICKUP)
-    quarantine.replace(candidates.where(~passes).withColumn("failed_columns", failed_columns()))
-    require_not_null(candidates.where(passes))
+    failed = candidates.where(~passes).withColumn("failed_columns", failed_columns())
+    concurrently(warehouse.spark, lambda: quarantine.replace(failed), lambda: require_not_null(candidates.where(passes)))
     warehouse.staging.replace(candidates.where(passes), clustered=True)
     return quarantine

@@ -21,10 +21,11 @@ from flagfall.plans.extract import FIRST_MONTH, extract_plan
 from flagfall.plans.monthly import run_monthly
 from flagfall.plans.quarantine import build_with_rejects, publish_tested
 from flagfall.plans.raw_load import import_raw, load_raw
-from flagfall.plans.staging import backfill_months, build_staging, update_staging
+from flagfall.plans.staging import adopt, backfill_months, build_staging, update_staging
 from flagfall.plans.stored_summary import refresh_daily_summary, summary_table
 from flagfall.plans.transform import run_transform
 from flagfall.schema import FILE_NAME, ROUTE, STAMP, TRIP_KEY
+from flagfall.session import concurrently
 from flagfall.sources.dataset import ALL_LAYOUTS, AS_OF, CURRENT_LAYOUT, LEGACY_LAYOUT, TEXT_LAYOUT, Dataset
 from flagfall.sources.warehouse import Warehouse
 
@@ -32,9 +33,8 @@ from flagfall.sources.warehouse import Warehouse
 def monthly_elt_run(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
     """The daily view after the monthly run has taken all landed files into the existing raw and staging tables."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    import_raw(warehouse, data.raw())
-    build_staging(warehouse)
-    run_monthly(warehouse, data.landing_folder(*ALL_LAYOUTS), moment)
+    landing, _ = concurrently(spark, lambda: data.landing_folder(*ALL_LAYOUTS), lambda: adopt(warehouse, data.raw()))
+    run_monthly(warehouse, landing, moment)
     return warehouse.view("daily_summary")
 
 
@@ -60,8 +60,10 @@ def raw_first_load(spark: SparkSession, data_dir: str, moment: datetime = AS_OF)
 def raw_load_merge(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
     """The raw table after the unseen trips of all landed files were appended."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    import_raw(warehouse, data.raw())
-    load_raw(warehouse, data.landing_folder(*ALL_LAYOUTS).layouts(), moment)
+    layouts, _ = concurrently(
+        spark, lambda: data.landing_folder(*ALL_LAYOUTS).layouts(), lambda: import_raw(warehouse, data.raw())
+    )
+    load_raw(warehouse, layouts, moment)
     return warehouse.raw.read()
 
 

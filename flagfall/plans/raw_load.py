@@ -48,7 +48,7 @@ def raw_schema_for(schemas: Iterable[T.StructType]) -> T.StructType:
 def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
     """Start the raw table from rows that were loaded elsewhere, keeping their stamps if they have any."""
     if warehouse.raw.exists():
-        raise ValueError(f"{warehouse.raw.name} already exists")
+        raise FileExistsError(f"table {warehouse.raw.name} already exists")
     rows = align(rows, raw_schema_for([rows.schema]))
     latest = high_water_mark(rows) if STAMP in rows.columns else None
     warehouse.raw.write(rows, raw_batch(latest or datetime.min, "import"), clustered=True)

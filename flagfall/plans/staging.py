@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from flagfall.functions.metrics import pickup_month
 from flagfall.operators.cleaning import conform, stamped, to_staging
 from flagfall.operators.loads import high_water_mark, stamped_after
-from flagfall.plans.raw_load import read_raw
+from flagfall.plans.raw_load import import_raw, read_raw
 from flagfall.schema import STAMP, TRIP_KEY
+from flagfall.session import concurrently
 from flagfall.sources.merges import upsert
 from flagfall.sources.run_log import RunLog
 from flagfall.sources.scratch import materialize
@@ -34,6 +35,13 @@ def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     warehouse.staging.replace(to_staging(rows), clustered=True)
 
 
+def adopt(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Start a warehouse from a raw table that was loaded elsewhere, so that monthly runs can carry on from it."""
+    if warehouse.raw.exists():
+        raise FileExistsError(f"table {warehouse.raw.name} already exists")
+    concurrently(warehouse.spark, lambda: import_raw(warehouse, raw), lambda: build_staging(warehouse, raw))
+
+
 def _starting_point(staging: Table) -> str:
     if not staging.exists():
         return _ABSENT
@@ -57,7 +65,7 @@ def update_staging(warehouse: Warehouse, raw: DataFrame | None = None, *, refill
         else:
             mark = datetime.fromisoformat(start)
             newer = read_raw(warehouse, after=mark) if raw is None else stamped_after(conform(raw), mark)
-            upsert(warehouse.staging, to_staging(newer), TRIP_KEY, log.name)
+            upsert(warehouse.staging, to_staging(newer), TRIP_KEY, log.name, clustered=True)
 
 
 def backfill_months(

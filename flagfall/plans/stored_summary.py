@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import midnight_of
-from flagfall.functions.metrics import avg_trip_distance, total_revenue, total_trips
+from flagfall.functions.metrics import total_revenue, total_trips
 from flagfall.schema import PICKUP, STAMP, TRIP_KEY
-from flagfall.sources.merges import update_figures, upsert
-from flagfall.sources.scratch import materialized
+from flagfall.sources.merges import update_figures
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
 
@@ -19,21 +18,35 @@ def summary_table(warehouse: Warehouse) -> Table:
     return warehouse.table(FINAL, "stored_daily_summary", "trip_date")
 
 
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    """Each trip key's entry of its latest load. Entries without a vendor replace nothing, so all of them stay."""
+    unmatched = F.when(F.col("vendor_id").isNull(), F.col(STAMP))
+    figures = [F.max_by(name, STAMP).alias(name) for name in ("total_trips", "miles", "total_revenue")]
+    return entries.groupBy(*TRIP_KEY, unmatched).agg(*figures, F.max(STAMP).alias("last_load"))
+
+
 def refresh_daily_summary(warehouse: Warehouse, trips: DataFrame, run: str) -> None:
     """Bring the summary up to date with the valid ``trips`` of one or more whole loads.
 
-    A narrow table remembers the trips that count: for each key, those of its latest load. Only the days
-    that ``trips`` touch are summed again. Repeating a run under its name changes nothing.
+    A narrow ledger, which is only ever appended to, remembers what every load brought for every trip key.
+    Only the days that ``trips`` touch are summed from it again. Repeating a run changes nothing.
     """
-    counted = warehouse.table(STAGING, "counted_trips", PICKUP)
-    upsert(counted, trips.select(*TRIP_KEY, STAMP, "trip_distance", "total_amount"), TRIP_KEY, run, latest_by=STAMP)
+    ledger = warehouse.table(STAGING, "summary_ledger", PICKUP)
+    entries = trips.groupBy(*TRIP_KEY, STAMP).agg(total_trips(), F.sum("trip_distance").alias("miles"), total_revenue())
+    written = ledger.write(entries, run)
+    months = {partition.month for partition in written}
 
-    trip_date = midnight_of(PICKUP).alias("trip_date")
+    day = midnight_of(PICKUP)
+    touched_days = ledger.scan(written).select(day.alias("touched")).distinct()
     figures = (
-        counted.read(counted.months_of(trips))
-        .groupBy(trip_date)
-        .agg(total_trips(), avg_trip_distance(), total_revenue(), F.max(STAMP).alias("last_load"))
-        .join(trips.select(trip_date).distinct(), "trip_date", "left_semi")
+        _latest_entries(ledger.read(months))
+        .groupBy(day.alias("trip_date"))
+        .agg(
+            F.sum("total_trips").alias("total_trips"),
+            (F.sum("miles") / F.sum("total_trips")).alias("avg_trip_distance"),
+            F.sum("total_revenue").alias("total_revenue"),
+            F.max("last_load").alias("last_load"),
+        )
+        .join(touched_days, F.col("trip_date") == F.col("touched"), "left_semi")
     )
-    with materialized(figures, "daily-figures") as touched_days:
-        update_figures(summary_table(warehouse), touched_days, ["trip_date"])
+    update_figures(summary_table(warehouse), figures, ["trip_date"], months)

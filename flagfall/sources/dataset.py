@@ -59,6 +59,5 @@ class Dataset:
     def landing_folder(self, *layouts: str) -> LandingFolder:
         """The given landed tables as the monthly files they stand for, in a new folder."""
         folder = LandingFolder(self.spark, scratch_folder(self.spark, "landing"))
-        for layout in layouts:
-            folder.deliver(self.table(layout))
+        folder.deliver(*map(self.table, layouts))
         return folder

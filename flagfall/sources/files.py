@@ -16,7 +16,6 @@ class Entry:
     name: str
     path: str
     is_folder: bool
-    modified: datetime
 
 
 class Files:
@@ -50,18 +49,19 @@ class Files:
         system, location = self._resolve(path)
         return system.getContentSummary(location).getLength()
 
+    def modified(self, path: str) -> datetime:
+        """When the file was written, in UTC. Object stores keep no time for a folder, so its first file stands in."""
+        system, location = self._resolve(path)
+        status = next((status for status in system.listStatus(location) if status.isFile()), None)
+        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime() if status else 0)
+
     def children(self, folder: str) -> list[Entry]:
         """The folder's entries by name, without those that Spark hides (``_SUCCESS``, ``.crc``)."""
         system, location = self._resolve(folder)
         if not system.exists(location):
             raise FileNotFoundError(f"there is no folder {folder}")
         entries = (
-            Entry(
-                name=status.getPath().getName(),
-                path=status.getPath().toString(),
-                is_folder=status.isDirectory(),
-                modified=datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
-            )
+            Entry(status.getPath().getName(), status.getPath().toString(), status.isDirectory())
             for status in system.listStatus(location)
         )
         return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda e: e.name)

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.schema import FILE_NAME
-from flagfall.sources.files import Entry, Files
+from flagfall.session import concurrently
+from flagfall.sources.files import Files
 from flagfall.sources.literals import literal_table
 from flagfall.sources.scratch import unique_suffix
 
@@ -23,8 +26,6 @@ FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
 _MONTHLY_NAME = f"{FILE_PREFIX}((?!0000)[0-9]{{4}}-(?:0[1-9]|1[0-2])){re.escape(FILE_SUFFIX)}"
 
-_FOOTER_READERS = 8
-
 
 def monthly_file_name(month: Column) -> Column:
     """The name under which a month's trips are published."""
@@ -36,6 +37,24 @@ def file_month(name: Column | str) -> Column:
     return F.concat(F.regexp_extract(name, rf"\A{_MONTHLY_NAME}\z", 1), F.lit("-01")).try_cast("date")
 
 
+def file_names(landed: DataFrame) -> list[str]:
+    """The names of the files that the landed rows come from, in order."""
+    return sorted(name for (name,) in landed.select(FILE_NAME).distinct().collect())
+
+
+class LandedFile(NamedTuple):
+    """A file under its path within the landing folder."""
+
+    file_name: str
+    size_bytes: int
+    last_modified: datetime
+
+    @property
+    def issue(self) -> str:
+        """What tells this delivery of the file from an earlier or a later one under the same name."""
+        return f"{self.file_name} {self.size_bytes} {self.last_modified.isoformat()}"
+
+
 class LandingFolder:
     """The files that wait to be loaded. Only their names and schemas are held in memory."""
 
@@ -44,51 +63,52 @@ class LandingFolder:
         self._files = Files(spark)
         self.path = self._files.absolute(path)
 
-    def _walk(self, folder: str) -> Iterator[Entry]:
-        for entry in self._files.children(folder):
-            if entry.is_folder and FILE_SUFFIX not in entry.name.lower():
-                yield from self._walk(entry.path)
-            else:
-                yield entry
-
     def listing(self) -> DataFrame:
         """Everything in the folder, strays included: ``file_name``, ``size_bytes`` and ``last_modified``."""
-        rows = [
-            (entry.path.removeprefix(f"{self.path}/"), self._files.size(entry.path), entry.modified)
-            for entry in self._walk(self.path)
-        ]
-        return literal_table(self.spark, rows, f"{FILE_NAME} string, size_bytes bigint, last_modified timestamp_ntz")
+        schema = f"{FILE_NAME} string, size_bytes bigint, last_modified timestamp_ntz"
+        return literal_table(self.spark, list(self._walk(self.path)), schema)
+
+    def files(self) -> list[LandedFile]:
+        """The Parquet files. Those of zero bytes and unfinished uploads (``.tmp``) are passed over."""
+        return [f for f in self._walk(self.path) if f.file_name.lower().endswith(FILE_SUFFIX) and f.size_bytes > 0]
 
-    def layouts(self) -> list[DataFrame]:
-        """The rows of all Parquet files, as one DataFrame per distinct schema.
+    def layouts(self, files: Sequence[LandedFile] | None = None) -> list[DataFrame]:
+        """The rows of the given files, or of all, as one DataFrame per distinct schema.
 
         A single scan cannot read files that store a column in different types, and would lose columns
-        that only some files have. Files of zero bytes and unfinished uploads (``.tmp``) are passed over.
+        that only some files have.
         """
-        paths = [
-            Files.literal(entry.path)
-            for entry in self._walk(self.path)
-            if entry.name.lower().endswith(FILE_SUFFIX) and self._files.size(entry.path) > 0
-        ]
-        with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-            schemas = list(pool.map(lambda path: self.spark.read.parquet(path).schema, paths))
+        paths = [Files.literal(f"{self.path}/{file.file_name}") for file in (self.files() if files is None else files)]
+        opened = concurrently(self.spark, *[partial(self.spark.read.parquet, path) for path in paths])
         groups = defaultdict(list)
-        for path, schema in zip(paths, schemas):
-            groups[schema].append(path)
+        for path, rows in zip(paths, opened):
+            groups[rows.schema].append(path)
         return [self.spark.read.schema(schema).parquet(*members) for schema, members in groups.items()]
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Land ``rows`` as one monthly file per value of their ``file_name``, which is not itself stored.
+    def deliver(self, *layouts: DataFrame) -> None:
+        """Land each layout's rows as one monthly file per value of ``file_name``, which is not itself stored.
 
         Files appear only once they are complete. One whose name is no monthly name or is already taken
         goes to a subfolder under an escaped name, so nothing is ever replaced.
         """
-        upload = unique_suffix()
-        hidden = f"{self.path}/_upload-{upload}"
-        rows.write.partitionBy(FILE_NAME).parquet(hidden)
-        for entry in self._files.children(hidden):
-            name = entry.name.removeprefix(f"{FILE_NAME}=")
-            target = f"{self.path}/{name}"
-            if not re.fullmatch(_MONTHLY_NAME, name) or self._files.exists(target):
-                target = f"{self.path}/upload-{upload}/file-{name}{FILE_SUFFIX}"
-            self._files.move(entry.path, target)
+        for upload in concurrently(self.spark, *[partial(self._upload, rows) for rows in layouts]):
+            for entry in self._files.children(f"{self.path}/_{upload}"):
+                name = entry.name.removeprefix(f"{FILE_NAME}=")
+                target = f"{self.path}/{name}"
+                if not re.fullmatch(_MONTHLY_NAME, name) or self._files.exists(target):
+                    target = f"{self.path}/{upload}/file-{name}{FILE_SUFFIX}"
+                self._files.move(entry.path, target)
+
+    def _upload(self, rows: DataFrame) -> str:
+        """Write the rows to a folder that its underscore hides from readers."""
+        upload = f"upload-{unique_suffix()}"
+        rows.write.partitionBy(FILE_NAME).parquet(f"{self.path}/_{upload}")
+        return upload
+
+    def _walk(self, folder: str) -> Iterator[LandedFile]:
+        for entry in self._files.children(folder):
+            if entry.is_folder and FILE_SUFFIX not in entry.name.lower():
+                yield from self._walk(entry.path)
+            else:
+                name = entry.path.removeprefix(f"{self.path}/")
+                yield LandedFile(name, self._files.size(entry.path), self._files.modified(entry.path))

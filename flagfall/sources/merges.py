@@ -7,71 +7,105 @@ a null in the key, which makes retries and replayed stream batches safe.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import all_present
-from flagfall.operators.merge import OUTRANKED, contested_keys, mark_outranked, unseen
+from flagfall.operators.merge import contested_keys, new_records, without_outranked
 from flagfall.sources.scratch import materialized
-from flagfall.sources.table import BATCH, MONTH, Partition, Table
+from flagfall.sources.table import BATCH, MONTH, Partition, Table, regrouped
+
+# A contested key takes under a hundred bytes in a hash table. More keys than this are shuffled, not broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _rivals(table: Table, rows: DataFrame, batch: str) -> list[Partition]:
     """The partitions that other batches stored in the months of ``rows``."""
     others = [partition for partition in table.partitions() if partition.batch != batch]
-    months = set(table.months_of(rows)) if others else set()
+    months = table.rows_per_month(rows) if others else {}
     return [partition for partition in others if partition.month in months]
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, nulls_match: bool = False) -> None:
-    """Insert-only merge: add the rows whose key the table lacks. The first write wins; no file is rewritten."""
-    if rivals := _rivals(table, rows if nulls_match else rows.where(all_present(key)), batch):
-        rows = unseen(rows, table.scan(rivals), key, nulls_match=nulls_match)
-    table.write(rows, batch)
+def _merge(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    batch: str,
+    *,
+    first_wins: bool = False,
+    latest_by: str | None = None,
+    nulls_match: bool = False,
+    clustered: bool = False,
+) -> set[Partition]:
+    """Of each key's held and new rows, keep the new, the first or the latest. Returns the partitions written.
+
+    A first pass over the key columns alone finds the keys that lose rows, which are usually few. Held rows
+    are rewritten only in the months of such keys, and are not shuffled as long as the keys can be broadcast.
+    """
+    can_match = F.lit(True) if nulls_match else all_present(key)
+    rivals = _rivals(table, rows.where(can_match), batch)
+    if not rivals and not latest_by:
+        return table.write(rows, batch, clustered=clustered)
+    incoming, is_new = table.place(rows, batch), F.col(BATCH) == batch
+    rank = F.col(latest_by) if latest_by else ~is_new if first_wins else is_new
+
+    def with_held(new: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
+        return new.unionByName(table.scan(partitions)) if partitions else new
+
+    with materialized(contested_keys(with_held(incoming, rivals).where(can_match), key, rank), "keys") as contested:
+        disputes = table.rows_per_month(contested)
+        outdated = [] if first_wins else [partition for partition in rivals if partition.month in disputes]
+        if sum(disputes.values()) > MAX_BROADCAST_KEYS:
+            kept = regrouped(without_outranked(with_held(incoming, outdated), contested, key, rank))
+        else:
+            kept = with_held(incoming if clustered else regrouped(incoming), outdated)
+            if disputes:
+                kept = without_outranked(kept, F.broadcast(contested), key, rank)
+        return table.rewrite(outdated, kept)
+
 
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, nulls_match: bool = False) -> None:
+    """Insert-only merge: add the rows whose key the table lacks. The first write wins; no file is rewritten.
 
-def _losses(held: DataFrame) -> tuple[list[Partition], list[Partition]]:
-    """The partitions in which some rows are outranked, and those in which all are."""
-    losing = (
-        held.groupBy(MONTH, BATCH)
-        .agg(F.bool_or(OUTRANKED).alias("loses_some"), F.bool_and(OUTRANKED).alias("loses_all"))
-        .where("loses_some")
-        .collect()
-    )
-    thinned = [Partition(row[MONTH], row[BATCH]) for row in losing if not row.loses_all]
-    emptied = [Partition(row[MONTH], row[BATCH]) for row in losing if row.loses_all]
-    return thinned, emptied
+    The batch's rows are not compared with each other, so its repeats all go in.
+    """
+    _merge(table, rows, key, batch, first_wins=True, nulls_match=nulls_match)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, latest_by: str | None = None) -> None:
-    """Let ``rows`` replace all held rows of their keys, and add the others.
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    batch: str,
+    *,
+    latest_by: str | None = None,
+    clustered: bool = False,
+) -> set[Partition]:
+    """Let ``rows`` replace all held rows of their keys, add the others, and return the partitions written.
 
     With ``latest_by``, a key keeps the rows with the greatest value in that column, held or new.
-    A first pass over the key columns finds the keys that lose rows. Only partitions with such rows are
-    rewritten, in the same job that writes the new ones; without any, this is a plain append.
+    ``clustered`` is as for :meth:`Table.write`.
     """
-    rivals = _rivals(table, rows.where(all_present(key)), batch)
-    rank = F.col(latest_by) if latest_by else (F.col(BATCH) == batch).cast("int")
-    incoming = table.place(rows, batch)
+    return _merge(table, rows, key, batch, latest_by=latest_by, clustered=clustered)
 
-    def together_with(partitions: Sequence[Partition]) -> DataFrame:
-        return incoming.unionByName(table.scan(partitions)) if partitions else incoming
 
-    with materialized(contested_keys(together_with(rivals), key, rank), "contested-keys") as contested:
-        if contested.isEmpty():
-            table.overwrite_partitions(incoming)
-            return
-        thinned, emptied = _losses(mark_outranked(table.scan(rivals), contested, key, rank)) if rivals else ([], [])
-        marked = mark_outranked(together_with(thinned), contested, key, rank)
-        table.overwrite_partitions(marked.where(~F.col(OUTRANKED)).drop(OUTRANKED))
-        table.drop_partitions(emptied)
+def append_new_records(table: Table, rows: DataFrame, batch: str) -> None:
+    """Add each distinct row once, unless the table already holds one that is equal in all columns."""
+    rivals = _rivals(table, rows, batch)
+    held = table.scan(rivals).drop(MONTH, BATCH) if rivals else rows.limit(0)
+    table.write(new_records(rows, held), batch)
 
 
-def update_figures(table: Table, figures: DataFrame, key: Sequence[str]) -> None:
-    """Put new figures into a summary table with one row per key, rewriting only the months they fall in."""
+def update_figures(table: Table, figures: DataFrame, key: Sequence[str], months: Collection[int] | None = None) -> None:
+    """Put new figures into a summary table with one row per key, rewriting only the months they fall in.
+
+    A caller who knows those ``months`` saves a pass over the figures by naming them.
+    """
     if table.exists():
-        held = table.read(table.months_of(figures))
-        figures = figures.unionByName(unseen(held, figures, key, nulls_match=True))
+        held = table.read(table.rows_per_month(figures) if months is None and table.time_column else months)
+        both = figures.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
+        position = F.row_number().over(Window.partitionBy(*key).orderBy("is_held"))
+        figures = both.withColumn("position", position).where(F.col("position") == 1).drop("is_held", "position")
     table.write(figures)

@@ -8,10 +8,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
-
 from flagfall.sources.files import Files
-from flagfall.sources.scratch import unique_suffix
 from flagfall.sources.table import checked_label
 from flagfall.sources.warehouse import Warehouse
 
@@ -32,8 +29,6 @@ class RunLog:
         self._files = Files(warehouse.spark)
         self._folder = f"{warehouse.root}/runs/{job}"
         self._run_id = checked_label(run_id) if run_id else self._open_run()
-        self._work_folder = f"{self._folder}/{self._run_id}/work"
-        self._spark = warehouse.spark
         self.name = f"{job}-{self._run_id}"
 
     def __enter__(self) -> RunLog:
@@ -41,17 +36,7 @@ class RunLog:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            self.once(_LAST_STEP, lambda: self._files.remove_own(self._work_folder))
-
-    def _marker(self, run_id: str, step: str) -> str:
-        return f"{self._folder}/{run_id}/{step}.json"
-
-    def _open_run(self) -> str:
-        entries = self._files.children(self._folder) if self._files.exists(self._folder) else []
-        numbers = [entry.name.removeprefix(_NUMBERED) for entry in entries if entry.name.startswith(_NUMBERED)]
-        latest = max((int(number) for number in numbers if number.isdigit()), default=1)
-        closed = self._files.exists(self._marker(f"{_NUMBERED}{latest}", _LAST_STEP))
-        return f"{_NUMBERED}{latest + 1 if closed else latest}"
+            self.once(_LAST_STEP, lambda: None)
 
     def remember(self, step: str, compute: Callable[[], Any]) -> Any:
         """The value that the first attempt to get here computed. It must fit JSON."""
@@ -75,16 +60,16 @@ class RunLog:
 
         self.remember(step, finish)
 
-    def work_table(self, step: str, compute: Callable[[], DataFrame | None]) -> DataFrame | None:
-        """Like :meth:`remember` for a step that gives rows. All attempts see the same rows until the run closes."""
+    def history(self, step: str) -> list[Any]:
+        """What each run of this job that finished ``step`` remembers of it."""
+        return [json.loads(self._files.read_text(path)) for path in self._files.glob(self._folder, f"*/{step}.json")]
 
-        def store() -> str | None:
-            if (rows := compute()) is None:
-                return None
-            # What a stopped attempt wrote has another name and is never read.
-            name = f"{step}-{unique_suffix()}"
-            rows.write.parquet(f"{self._work_folder}/{name}")
-            return name
+    def _marker(self, run_id: str, step: str) -> str:
+        return f"{self._folder}/{run_id}/{step}.json"
 
-        stored = self.remember(step, store)
-        return self._spark.read.parquet(Files.literal(f"{self._work_folder}/{stored}")) if stored else None
+    def _open_run(self) -> str:
+        entries = self._files.children(self._folder) if self._files.exists(self._folder) else []
+        numbers = [entry.name.removeprefix(_NUMBERED) for entry in entries if entry.name.startswith(_NUMBERED)]
+        latest = max((int(number) for number in numbers if number.isdigit()), default=1)
+        closed = self._files.exists(self._marker(f"{_NUMBERED}{latest}", _LAST_STEP))
+        return f"{_NUMBERED}{latest + 1 if closed else latest}"

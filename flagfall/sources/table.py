@@ -53,6 +53,11 @@ def month_code(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def regrouped(placed: DataFrame) -> DataFrame:
+    """Rows shuffled by month, with large months split over many tasks, so that they make few and even files."""
+    return placed.hint("rebalance", MONTH)
+
+
 def sql_text(value: str) -> str:
     """``value`` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -125,25 +130,20 @@ class Table:
         rows = self.scan()
         return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH, BATCH)
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The month codes that occur in ``rows``; the calendar keeps this list short."""
-        return sorted(month for (month,) in rows.select(self._month).distinct().collect())
+    def rows_per_month(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` belong in each month code; the calendar keeps this short."""
+        return dict(rows.groupBy(self._month.alias(MONTH)).count().collect())
 
     def place(self, rows: DataFrame, batch: str) -> DataFrame:
         """``rows`` with the partition columns that they would be stored under."""
         return rows.withColumns({MONTH: self._month, BATCH: F.lit(checked_label(batch))})
 
-    def overwrite_partitions(self, placed: DataFrame, *, clustered: bool = False) -> set[Partition]:
-        """Replace exactly the partitions that occur in ``placed``, and return them. A first write creates the table.
-
-        Rows are regrouped by month, with large months split over many tasks, to keep files few and even.
-        ``clustered`` saves that shuffle for rows that come straight from files which each hold about one month.
-        """
+    def overwrite_partitions(self, placed: DataFrame) -> set[Partition]:
+        """Replace exactly the partitions that occur in ``placed``, and return them. A first write creates the table."""
         known = self.exists()
         schema = self.schema if known else placed.drop(MONTH, BATCH).schema
-        rows = placed.to(T.StructType([*schema, *_PARTITION_FIELDS]))
         folder = self._next_folder()
-        writer = (rows if clustered else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH, BATCH)
+        writer = placed.to(T.StructType([*schema, *_PARTITION_FIELDS])).write.partitionBy(MONTH, BATCH)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         if not known:
             self._register(schema)
@@ -151,9 +151,20 @@ class Table:
         self._point_at(written)
         return set(written)
 
+    def rewrite(self, outdated: Collection[Partition], placed: DataFrame) -> set[Partition]:
+        """Like :meth:`overwrite_partitions`, and then drop what is left of the ``outdated`` partitions."""
+        written = self.overwrite_partitions(placed)
+        self.drop_partitions(set(outdated) - written)
+        return written
+
     def write(self, rows: DataFrame, batch: str = CURRENT, *, clustered: bool = False) -> set[Partition]:
-        """Store ``rows`` as ``batch``, in place of what that batch held in the same months."""
-        return self.overwrite_partitions(self.place(rows, batch), clustered=clustered)
+        """Store ``rows`` as ``batch``, in place of what that batch held in the same months.
+
+        Rows are :func:`regrouped` first. ``clustered`` saves that shuffle where each task already holds about
+        one month, as when it reads a monthly file or a stored table.
+        """
+        placed = self.place(rows, batch)
+        return self.overwrite_partitions(placed if clustered or not self.time_column else regrouped(placed))
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None, *, clustered: bool = False) -> None:
         """Make ``rows`` the table's content, or only that of the given month codes.

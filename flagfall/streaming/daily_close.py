@@ -16,6 +16,7 @@ from flagfall.functions.numbers import sum_or_zero
 from flagfall.operators.cleaning import conform, valid_trips
 from flagfall.operators.loads import load_ts
 from flagfall.schema import PICKUP, STAMP
+from flagfall.session import concurrently
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
 from flagfall.streaming.runner import batch_sink
@@ -49,6 +50,7 @@ def _clock(postings: Table, trips: DataFrame) -> Column:
     progress = trips.select(load_ts(), _credible_pickup().alias("latest_pickup"), F.lit(True).alias("in_batch"))
     if postings.exists():
         progress = progress.union(postings.read().select("load_ts", "latest_pickup", F.lit(False)))
+    # This window sees one row per load.
     earlier_loads = Window.orderBy("load_ts").rowsBetween(Window.unboundedPreceding, -1)
     loads = (
         progress.groupBy("load_ts")
@@ -57,8 +59,8 @@ def _clock(postings: Table, trips: DataFrame) -> Column:
         .where(F.col("in_batch") & F.col("clock").isNotNull())
         .collect()
     )
-    clocks = [F.when(F.col(STAMP) == wall_clock(load.load_ts), wall_clock(load.clock)) for load in loads]
-    return F.coalesce(*clocks, F.lit(None).cast("timestamp_ntz"))
+    clock_of_load = F.create_map(*[wall_clock(time) for load in loads for time in (load.load_ts, load.clock)])
+    return F.try_element_at(clock_of_load.cast("map<timestamp_ntz, timestamp_ntz>"), STAMP)
 
 
 def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAYS) -> DataStreamWriter:
@@ -66,11 +68,10 @@ def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAY
 
     Loads must arrive in stamp order; a batch may hold several of them, or part of one.
     """
-    postings = postings_table(warehouse)
+    postings, late_trips = postings_table(warehouse), late_table(warehouse)
 
     def post(trips: DataFrame, batch: str) -> None:
         late = (F.datediff(day_of(_clock(postings, trips)), day_of(PICKUP)) > grace_days).eqNullSafe(True)
-        late_table(warehouse).write(trips.where(late), batch)
         figures = trips.groupBy(trip_day(), load_ts()).agg(
             F.count_if(~late).alias("on_time_trips"),
             F.count_if(late).alias("late_trips"),
@@ -78,6 +79,8 @@ def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAY
             sum_or_zero("total_amount", late).alias("late_revenue"),
             F.max(_credible_pickup()).alias("latest_pickup"),
         )
-        postings.write(figures, batch)
+        concurrently(
+            warehouse.spark, lambda: postings.write(figures, batch), lambda: late_trips.write(trips.where(late), batch)
+        )
 
     return batch_sink(warehouse, "close", valid_trips(conform(raw)), post)

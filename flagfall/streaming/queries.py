@@ -17,6 +17,7 @@ from flagfall.operators.loads import load_group
 from flagfall.plans.raw_load import import_raw
 from flagfall.schema import FILE_NAME, RAW_SCHEMA, STAMP
 from flagfall.sources.dataset import AS_OF, CURRENT_LAYOUT, Dataset
+from flagfall.sources.landing import file_names
 from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming import aggregates, daily_close, ingest, spells
 from flagfall.streaming.replay import StreamJob, replay
@@ -35,8 +36,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str, moment: datetime = AS_
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     import_raw(warehouse, data.raw())
     landed = data.table(CURRENT_LAYOUT)
-    names = sorted(name for (name,) in landed.select(FILE_NAME).distinct().collect())
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col(FILE_NAME))
+    position = F.array_position(F.lit(file_names(landed)).cast("array<string>"), F.col(FILE_NAME))
     replay(warehouse, partial(ingest.ingest_files, moment=moment), landed, position)
     return warehouse.raw.read().where(F.col(FILE_NAME).isNotNull()).select(FILE_NAME, *RAW_SCHEMA.names)
 

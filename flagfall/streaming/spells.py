@@ -62,8 +62,9 @@ def track_busy_spells(warehouse: Warehouse, raw: DataFrame, max_gap: int = MAX_G
     """
     slots = warehouse.table(STAGING, "pickup_slots")
 
-    def track(pickups: DataFrame, batch: str) -> None:
-        slots.write(pickup_slots(pickups, max_gap), batch, clustered=True)
-        spells_table(warehouse).write(join_spells(slots.read(), max_gap), clustered=True)
+    def track(rows: DataFrame, batch: str) -> None:
+        slots.write(pickup_slots(rows, max_gap), batch)
+        spells_table(warehouse).write(join_spells(slots.read(), max_gap))
 
-    return batch_sink(warehouse, "spells", valid_trips(conform(raw)).select("pu_location_id", PICKUP, "total_amount"), track)
+    pickups = valid_trips(conform(raw)).select("pu_location_id", PICKUP, "total_amount")
+    return batch_sink(warehouse, "spells", pickups, track)

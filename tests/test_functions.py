@@ -1,3 +1,4 @@
+import math
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -92,6 +93,18 @@ def test_whole_takes_halves_away_from_zero(spark):
     assert evaluate(spark, "double", inputs, numbers.whole) == [1, 2, 3, -3, 1, None, None, None]
 
 
+def test_whole_is_exact_right_beside_a_half(spark):
+    halves = [sign * (number + 0.5) for sign in (1, -1) for number in (0, 1, 2, 1023, 2**31, 2**51)]
+    inputs = [math.nextafter(half, side) for half in halves for side in (-math.inf, half, math.inf)] + [2.0**52 + 1]
+    assert evaluate(spark, "double", inputs, numbers.whole) == [half_up(value, 0) for value in inputs]
+
+
+def test_the_tip_ratio_equals_rounding_twice(spark):
+    tip, fare = (F.col("id") % 500 - 20) / 100, (F.floor(F.col("id") / 500) + 1) * 0.8
+    by_definition = F.when(tip != 0, F.round(F.round(100 * tip / fare, 6), 2))
+    assert spark.range(250_000).where(~metrics.tip_ratio_pct(tip, fare).eqNullSafe(by_definition)).isEmpty()
+
+
 def test_cents_follow_the_decimal_digits(spark):
     rng = random.Random(1)
     amounts = [1.005, -1.005, 2.675, 0.1 + 0.2, -0.0, 0.004999, *(rng.randint(-99_999, 99_999) / 1000 for _ in range(200))]

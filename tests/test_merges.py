@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.operators.merge import unseen
+from flagfall.operators.merge import contested_keys, without_outranked
 from flagfall.schema import RAW_KEY, STAMP
-from flagfall.sources.merges import append_unseen, upsert
+from flagfall.sources import merges
+from flagfall.sources.merges import append_new_records, append_unseen, update_figures, upsert
 from flagfall.sources.table import Partition, Table
-from tests.comparing import values
+from flagfall.sources.warehouse import FINAL
+from tests.comparing import bag, values
 from tests.faults import stopped_at
 from tests.rows import SECOND_LOAD, THIRD_LOAD, exploding, raw_frame, trip
 
@@ -49,13 +51,29 @@ def fares(table):
         (upsert, {"latest_by": STAMP}, [3, 4, 10, 30, 50, 50]),
     ],
 )
-def test_merging_a_batch_again_changes_nothing(table, batch, merge, options, expected):
+@pytest.mark.parametrize("broadcast_limit", [merges.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "shuffled"])
+def test_merging_a_batch_again_changes_nothing(table, batch, monkeypatch, broadcast_limit, merge, options, expected):
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", broadcast_limit)
     for _ in range(2):
         merge(table, batch, RAW_KEY, "new", **options)
         assert fares(table) == expected
 
 
-def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, table):
+def test_only_records_that_differ_somewhere_are_new(spark, table):
+    rows = [trip(EARLY, fare_amount=3.0, vendorid=None), *[trip(EARLY, fare_amount=5.0), trip(None, fare_amount=6.0)] * 2]
+    for name in ("new", "new", "newer"):
+        append_new_records(table, raw_frame(spark, rows), name)
+        assert fares(table) == [1, 2, 3, 4, 5, 6]
+
+
+def test_new_figures_replace_those_of_their_keys_even_a_null_one(spark, warehouse):
+    table = warehouse.table(FINAL, "figures")
+    for figures in ("(1, 10), (2, 20), (NULL, 30)", "(2, 21), (NULL, 31), (4, 41)"):
+        update_figures(table, spark.sql(f"VALUES {figures} AS figures(vendor, trips)"), ["vendor"])
+    assert set(bag(table.read()).items()) == {(row, 1) for row in [(1, 10), (2, 21), (None, 31), (4, 41)]}
+
+
+def test_an_upsert_rewrites_only_months_that_lose_a_row(spark, table):
     june = [Partition(202406, "held")]
     before = table.scan(june).select("_metadata.file_path").collect()
     upsert(table, raw_frame(spark, [trip(EARLY), trip("2024-06-07 08:00")]), RAW_KEY, "new")
@@ -86,6 +104,7 @@ def test_a_hot_key_is_split_over_tasks(spark, configure):
     )
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 90_000, numPartitions=8).select(key, F.sha2(F.col("id").cast("string"), 256))
-    result = unseen(rows, spark.range(90_000).toDF("key"), ["key"])
+    held = spark.range(180_000).selectExpr("id DIV 2 AS key", "id % 2 AS rank")
+    result = without_outranked(rows, contested_keys(held, ["key"], F.col("rank")), ["key"], F.lit(0))
     assert len(result.collect()) == 30_000
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,12 @@
 import pytest
 
 from flagfall.plans.monthly import run_monthly
-from flagfall.plans.raw_load import import_raw
-from flagfall.plans.staging import build_staging
+from flagfall.plans.staging import adopt
 from flagfall.schema import STAMP
 from flagfall.sources.files import Files
 from flagfall.sources.landing import LandingFolder
+from flagfall.sources.scratch import shared_folder
+from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL
 from tests.comparing import bag, values
 from tests.faults import reopened, stopped_at
@@ -28,8 +29,7 @@ def landing(spark, tmp_path):
 
 @pytest.fixture
 def filled(spark, warehouse):
-    import_raw(warehouse, raw_frame(spark, HELD))
-    build_staging(warehouse)
+    adopt(warehouse, raw_frame(spark, HELD))
     return warehouse
 
 
@@ -37,7 +37,7 @@ def assert_loaded_once(warehouse, stamp):
     staged = {(1, FIRST_LOAD): 1, (3, stamp): 1, (4, stamp): 1}
     assert bag(warehouse.staging.read(), "fare_amount", STAMP) == staged
     assert bag(warehouse.raw.read(), "fare_amount", STAMP) == staged | {(-5, stamp): 1}
-    assert Files(warehouse.spark).glob(warehouse.root, "runs/*/*/work") == []
+    assert Files(warehouse.spark).glob(shared_folder(warehouse.spark), "flagfall/load-*") == []
 
 
 def test_a_first_run_builds_all_layers_and_failed_tests_block_nothing(spark, warehouse, landing):
@@ -55,7 +55,6 @@ def test_an_empty_landing_folder_loads_nothing(spark, filled, tmp_path):
 @pytest.mark.parametrize(
     ("unrecorded_step", "stamp"),
     [
-        ("copy.json", THIRD_LOAD),
         ("load.json", THIRD_LOAD),
         ("start.json", SECOND_LOAD),
         ("staging/run1/done.json", SECOND_LOAD),
@@ -69,6 +68,32 @@ def test_a_new_process_finishes_a_run_that_stopped_after_any_step(filled, landin
     assert_loaded_once(reopened(filled), stamp)
 
 
+def test_rows_copied_by_a_stopped_attempt_are_not_loaded(filled, landing):
+    with stopped_at(Table, "overwrite_partitions"):
+        run_monthly(filled, landing, SECOND_LOAD)
+    run_monthly(reopened(filled), landing, THIRD_LOAD)
+    assert_loaded_once(reopened(filled), THIRD_LOAD)
+
+
+def test_a_later_run_reads_only_new_and_reissued_files(filled, landing, tmp_path):
+    def fares_after_run(day, **options):
+        run_monthly(filled, landing, THIRD_LOAD.replace(day=day), **options)
+        return values(filled.staging.read(), "fare_amount")
+
+    assert fares_after_run(1) == fares_after_run(2) == [1, 3, 4]
+    write_file(tmp_path / "yellow_tripdata_2024-07.parquet", [trip("2024-07-01", fare_amount=6.0)])
+    assert fares_after_run(3) == [1, 3, 4, 6]
+    write_file(tmp_path / "yellow_tripdata_2024-07.parquet", [trip("2024-07-02", fare_amount=7.0)])
+    assert fares_after_run(4) == [1, 3, 4, 6, 7]
+    assert fares_after_run(5, reload=True) == [1, 3, 3, 4, 6, 7]
+
+
+def test_a_filled_warehouse_adopts_no_other_raw_table(spark, filled):
+    with pytest.raises(FileExistsError):
+        adopt(filled, raw_frame(spark, LANDED))
+    assert values(filled.staging.read(), "fare_amount") == [1]
+
+
 def test_repeating_a_finished_run_under_its_id_loads_nothing(filled, landing):
     for moment in (SECOND_LOAD, THIRD_LOAD):
         run_monthly(filled, landing, moment, run_id="2024-08")

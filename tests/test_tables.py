@@ -97,10 +97,11 @@ def test_layers_have_namespaces_of_their_own(spark, warehouse, tmp_path):
 
 
 def test_an_open_run_is_continued_and_a_closed_one_is_not(warehouse):
-    assert RunLog(warehouse, "job").once("step", lambda: "first") == "first"
+    assert RunLog(warehouse, "job").remember("step", lambda: "first") == "first"
     with RunLog(warehouse, "job") as log:
-        assert log.once("step", lambda: "second") == "first"
-    assert RunLog(warehouse, "job").once("step", lambda: "third") == "third"
+        assert log.remember("step", lambda: "second") == "first"
+    assert RunLog(warehouse, "job").remember("step", lambda: "third") == "third"
+    assert RunLog(warehouse, "job").history("step") == ["first", "third"]
     with pytest.raises(ValueError):
         RunLog(warehouse, "job", "../elsewhere")
 
