@@ -26,6 +26,12 @@ def stamped_after(raw: DataFrame, mark: datetime) -> DataFrame:
     return raw.where(F.col(STAMP) >= wall_clock(load_time(mark) + timedelta(seconds=1)))
 
 
+def stamped_at(moment: datetime) -> Column:
+    """Whether a row belongs to the load at ``moment``, compared in whole seconds."""
+    second = load_time(moment)
+    return (F.col(STAMP) >= wall_clock(second)) & (F.col(STAMP) < wall_clock(second + timedelta(seconds=1)))
+
+
 def load_group(raw: DataFrame, groups: int) -> Column:
     """Numbers from 0 that split the loads, in stamp order, into at most ``groups`` parts of similar size."""
     shares = [part / groups for part in range(1, groups)]

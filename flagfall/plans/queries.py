@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
 from flagfall.operators.cleaning import stamped
-from flagfall.operators.loads import load_group
+from flagfall.operators.loads import high_water_mark, load_group, stamped_at
 from flagfall.plans import history
 from flagfall.plans.compaction import compact_raw
 from flagfall.plans.corrections import apply_corrections, store_latest_trips
@@ -21,9 +21,12 @@ from flagfall.plans.extract import FIRST_MONTH, extract_plan
 from flagfall.plans.monthly import run_monthly
 from flagfall.plans.quarantine import build_with_rejects, publish_tested
 from flagfall.plans.raw_load import import_raw, load_raw
-from flagfall.plans.staging import adopt, backfill_months, build_staging, update_staging
+from flagfall.plans.repair import store_repaired_trips
+from flagfall.plans.rollback import roll_back_load
+from flagfall.plans.staging import adopt, backfill_months, build_staging, preview_rebuild, update_staging
 from flagfall.plans.stored_summary import refresh_daily_summary, summary_table
 from flagfall.plans.transform import run_transform
+from flagfall.quality.layers import loads_by_layer
 from flagfall.schema import FILE_NAME, ROUTE, STAMP, TRIP_KEY
 from flagfall.session import concurrently
 from flagfall.sources.dataset import ALL_LAYOUTS, AS_OF, CURRENT_LAYOUT, LEGACY_LAYOUT, TEXT_LAYOUT, Dataset
@@ -110,6 +113,28 @@ def staging_incremental_merge(
     return warehouse.staging.read()
 
 
+def staging_rebuild_preview(
+    spark: SparkSession, data_dir: str, earlier_run: datetime = datetime(2025, 1, 15)
+) -> DataFrame:
+    """The rows that a full refresh would change in a staging table built at the earlier time and updated since."""
+    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
+    build_staging(warehouse, raw.where(F.col(STAMP) < wall_clock(earlier_run)))
+    update_staging(warehouse, raw)
+    return preview_rebuild(warehouse, raw)
+
+
+def latest_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raw and staging hold of every load after the latest one was merged into staging and then taken back."""
+    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
+    latest = high_water_mark(raw) or AS_OF
+    concurrently(
+        spark, lambda: import_raw(warehouse, raw), lambda: build_staging(warehouse, raw.where(~stamped_at(latest)))
+    )
+    update_staging(warehouse)
+    roll_back_load(warehouse, latest)
+    return loads_by_layer(warehouse.raw.read(), warehouse.staging.read())
+
+
 def corrections_upsert(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
     """The staging table after the current files' trips replaced or joined the held ones."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -160,6 +185,11 @@ def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_with_rejects(Warehouse.scratch(spark), Dataset(spark, data_dir).raw()).read()
 
 
+def rejected_trip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid trips with a faulty distance or dropoff time, made valid by their route's median."""
+    return store_repaired_trips(Warehouse.scratch(spark), Dataset(spark, data_dir).raw()).read()
+
+
 def failed_test_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows held back so that the published staging table passes all its tests."""
     held_back = publish_tested(Warehouse.scratch(spark), Dataset(spark, data_dir).raw())

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.metrics import pickup_month
 from flagfall.operators.cleaning import conform, stamped, to_staging
+from flagfall.operators.differences import differing_rows
 from flagfall.operators.loads import high_water_mark, stamped_after
 from flagfall.plans.raw_load import import_raw, read_raw
-from flagfall.schema import STAMP, TRIP_KEY
+from flagfall.schema import PICKUP, STAMP, TRIP_KEY
 from flagfall.session import concurrently
 from flagfall.sources.merges import upsert
 from flagfall.sources.run_log import RunLog
@@ -29,10 +30,21 @@ logger = logging.getLogger(__name__)
 _ABSENT, _EMPTY = "absent", "empty"
 
 
+def _all_valid_rows(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
+    return to_staging(read_raw(warehouse) if raw is None else conform(raw))
+
+
 def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Rebuild staging from all raw rows, in one pass and without a shuffle."""
-    rows = read_raw(warehouse) if raw is None else conform(raw)
-    warehouse.staging.replace(to_staging(rows), clustered=True)
+    warehouse.staging.replace(_all_valid_rows(warehouse, raw), clustered=True)
+
+
+def preview_rebuild(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
+    """The rows of which :func:`build_staging` would add ``surplus`` copies, or remove them where that is negative.
+
+    A rebuild brings back the versions that upserts replaced, and loses corrections and backfills, which raw lacks.
+    """
+    return differing_rows(_all_valid_rows(warehouse, raw), warehouse.staging.read(), PICKUP)
 
 
 def adopt(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -1,0 +1,36 @@
+"""What each cleaning rule costs, to judge whether a rule is too strict or a vendor's meters are failing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flagfall.functions.columns import one_row_each, record
+from flagfall.functions.metrics import pickup_month
+from flagfall.functions.numbers import cents, dollars, sum_or_zero
+from flagfall.operators.cleaning import violations
+
+
+def cleaning_rule_impact(raw: DataFrame) -> DataFrame:
+    """Per pickup month, vendor and broken rule, the ``broken_rows`` and their share of the vendor's month.
+
+    ``regained_rows`` and ``regained_amount`` are what staging would gain without the rule: the rows that
+    break no other. Rows are counted once per combination of broken rules, and only those counts fan out.
+    """
+    broken = violations()
+    rules = one_row_each(*[record(rule=F.lit(name), is_broken=name) for name in broken])
+    is_sole = F.col("rules_broken") == 1
+    return (
+        raw.groupBy(pickup_month(), F.col("vendorid").alias("vendor_id"), *[c.alias(n) for n, c in broken.items()])
+        .agg(F.count("*").alias("rows"), F.sum(cents("total_amount")).alias("amount"))
+        .withColumn("vendor_rows", F.sum("rows").over(Window.partitionBy("pickup_month", "vendor_id")))
+        .select("*", sum(F.col(name).cast("int") for name in broken).alias("rules_broken"), rules)
+        .where("is_broken")
+        .groupBy("pickup_month", "vendor_id", "rule")
+        .agg(
+            F.sum("rows").alias("broken_rows"),
+            (F.sum("rows") / F.max("vendor_rows")).alias("broken_share"),
+            sum_or_zero("rows", is_sole).alias("regained_rows"),
+            dollars(sum_or_zero("amount", is_sole)).alias("regained_amount"),
+        )
+    )

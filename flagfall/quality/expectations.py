@@ -40,7 +40,8 @@ def _row_tests(trips: DataFrame, zones: DataFrame) -> DataFrame:
         trips = with_zone(trips, zones, end, **{f"listed_{end}": "location_id"})
         failing[f"listed_zone_{end}"] = F.col(f"listed_{end}").isNull()
     outcomes = [
-        record(test=F.lit(name), rows_checked=F.count("*"), failures=F.count_if(fails)) for name, fails in failing.items()
+        record(test=F.lit(name), rows_checked=F.count("*"), failures=F.count_if(fails))
+        for name, fails in failing.items()
     ]
     return trips.agg(one_row_each(*outcomes))
 

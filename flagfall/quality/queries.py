@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans.extract import FIRST_MONTH
 from flagfall.plans.staging import build_staging
-from flagfall.quality import charges, continuity, duplicates, landed_files, layers, loads, not_null, reissues
+from flagfall.quality import (
+    charges,
+    cleaning_effects,
+    continuity,
+    duplicates,
+    expectations,
+    landed_files,
+    layers,
+    loads,
+    not_null,
+    reissues,
+)
 from flagfall.reports.views import define_views
 from flagfall.sources.dataset import ALL_LAYOUTS, CURRENT_LAYOUT, LEGACY_LAYOUT, TEXT_LAYOUT, Dataset
 from flagfall.sources.warehouse import Warehouse
@@ -19,6 +30,17 @@ def staging_not_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_null.not_null_report(Dataset(spark, data_dir).trips())
 
 
+def staging_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the tests for known codes, believable ranges, listed zones and unique trip keys."""
+    data = Dataset(spark, data_dir)
+    return expectations.expectation_report(data.trips(), data.zones())
+
+
+def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and money that each cleaning rule keeps out of staging, per month and vendor."""
+    return cleaning_effects.cleaning_rule_impact(Dataset(spark, data_dir).raw())
+
+
 def staging_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types and descriptions of a freshly stored staging table against the declared ones."""
     warehouse = Warehouse.scratch(spark)

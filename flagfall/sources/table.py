@@ -31,7 +31,8 @@ CURRENT = "current"
 
 _PARTITION_FIELDS = (T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.StringType()))
 _WRITE = "write-"
-_COMPLETE, _DROPPED = "_SUCCESS", "_DROPPED"
+# Markers by which a session without a lasting metastore finds the table's partitions again.
+_PUBLISHED, _DROPPED = "_PUBLISHED", "_DROPPED"
 
 
 class Partition(NamedTuple):
@@ -121,7 +122,8 @@ class Table:
         """All rows with their partition columns, or those of some partitions without opening any other."""
         rows = self.spark.table(self.require())
         if partitions is None:
-            return rows
+            # Any partition filter makes the optimizer add up the files' sizes, so it can broadcast a small table.
+            return rows.where(F.col(MONTH).isNotNull())
         months, pairs = {month for month, _ in partitions}, [f"{month}/{batch}" for month, batch in partitions]
         return rows.where(F.col(MONTH).isin(*months) & F.concat_ws("/", MONTH, BATCH).isin(pairs))
 
@@ -139,16 +141,16 @@ class Table:
         return rows.withColumns({MONTH: self._month, BATCH: F.lit(checked_label(batch))})
 
     def overwrite_partitions(self, placed: DataFrame) -> set[Partition]:
-        """Replace exactly the partitions that occur in ``placed``, and return them. A first write creates the table."""
+        """Replace exactly the partitions that occur in ``placed`` and return them. A first write creates the table."""
         known = self.exists()
         schema = self.schema if known else placed.drop(MONTH, BATCH).schema
         folder = self._next_folder()
-        writer = placed.to(T.StructType([*schema, *_PARTITION_FIELDS])).write.partitionBy(MONTH, BATCH)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        placed.to(T.StructType([*schema, *_PARTITION_FIELDS])).write.partitionBy(MONTH, BATCH).parquet(folder)
         if not known:
             self._register(schema)
         written = self._folders_in(folder)
         self._point_at(written)
+        self._files.touch(f"{folder}/{_PUBLISHED}")
         return set(written)
 
     def rewrite(self, outdated: Collection[Partition], placed: DataFrame) -> set[Partition]:
@@ -179,6 +181,12 @@ class Table:
         outdated = {partition for partition in self.partitions() if months is None or partition.month in months}
         self.drop_partitions(outdated - self.write(rows, clustered=clustered))
 
+    def withdraw(self, unwanted: Column) -> None:
+        """Take out the rows that meet the condition, rewriting only the partitions that hold one."""
+        affected = [Partition(*row) for row in self.scan().where(unwanted).select(MONTH, BATCH).distinct().collect()]
+        if affected:
+            self.rewrite(affected, self.scan(affected).where(~unwanted.eqNullSafe(True)))
+
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Take the partitions out of the table. Their folders are marked, so that no later session finds them."""
         if partitions:
@@ -231,9 +239,9 @@ class Table:
         return {Partition.parse(folder): folder for folder in self._files.glob(write, f"{MONTH}=*/{BATCH}=*")}
 
     def _live_folders(self) -> dict[Partition, str]:
-        """Each partition's folder in the latest complete write that has it, unless it was dropped since."""
+        """Each partition's folder in the latest published write that has it, unless it was dropped since."""
         latest: dict[Partition, str] = {}
-        for marker in self._files.glob(self.location, f"{_WRITE}*/{_COMPLETE}"):
-            latest |= self._folders_in(marker.removesuffix(f"/{_COMPLETE}"))
+        for marker in self._files.glob(self.location, f"{_WRITE}*/{_PUBLISHED}"):
+            latest |= self._folders_in(marker.removesuffix(f"/{_PUBLISHED}"))
         dropped = set(self._files.glob(self.location, f"{_WRITE}*/{MONTH}=*/{BATCH}=*/{_DROPPED}"))
         return {partition: folder for partition, folder in latest.items() if f"{folder}/{_DROPPED}" not in dropped}

@@ -1,6 +1,6 @@
 """The streaming jobs, run over a folder of tables.
 
-Each replays a table into a new scratch warehouse, stopping and resuming the job between deliveries,
+Each replays a table into a new scratch warehouse, stopping and resuming the job once on the way,
 and returns what the job has stored by the end.
 """
 
