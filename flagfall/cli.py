@@ -16,18 +16,33 @@ from flagfall.plans.corrections import MergeConflictError, apply_corrections
 from flagfall.plans.extract import FIRST_MONTH, extract_plan
 from flagfall.plans.monthly import run_monthly
 from flagfall.plans.raw_load import load_raw
-from flagfall.plans.staging import backfill_months
+from flagfall.plans.rollback import roll_back_load
+from flagfall.plans.staging import adopt, backfill_months, preview_rebuild
 from flagfall.plans.transform import run_transform
 from flagfall.quality.not_null import DataTestError, require_not_null
 from flagfall.registry import ready_made_queries
 from flagfall.reports.views import VIEWS, define_views
-from flagfall.schema import TRIP_SCHEMA
+from flagfall.schema import RAW_SCHEMA, TRIP_SCHEMA
 from flagfall.session import build_session
 from flagfall.sources.landing import LandingFolder
-from flagfall.sources.warehouse import Warehouse
+from flagfall.sources.warehouse import FINAL, Warehouse
+from flagfall.streaming import aggregates, daily_close, ingest, spells
+from flagfall.streaming.runner import drain, file_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# The streaming jobs that read raw rows.
+STREAMS = {
+    "staging": ingest.upsert_staging,
+    "distinct": ingest.keep_distinct_trips,
+    "refunds": ingest.match_refunds,
+    "reports": aggregates.keep_reports,
+    "quality": aggregates.monitor_quality,
+    "demand": aggregates.keep_zone_demand,
+    "spells": spells.track_busy_spells,
+    "close": daily_close.close_days,
+}
+
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
@@ -48,7 +63,13 @@ def plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, stage, test and define the views, or finish a run that stopped."""
-    return run_monthly(_warehouse(spark, args), LandingFolder(spark, args.landing), args.load_time, args.run_id)
+    landing = LandingFolder(spark, args.landing)
+    return run_monthly(_warehouse(spark, args), landing, args.load_time, args.run_id, reload=args.reload)
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse from a raw table that was exported as Parquet, keeping its stamps."""
+    adopt(_warehouse(spark, args), spark.read.parquet(args.source))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,6 +82,11 @@ def transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_transform(_warehouse(spark, args), full_refresh=args.full_refresh)
 
 
+def preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the staging rows that a full refresh would add or remove, and change nothing."""
+    return preview_rebuild(_warehouse(spark, args))
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the not-null tests on staging and fail if any does."""
     require_not_null(_warehouse(spark, args).staging.read())
@@ -84,6 +110,16 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_raw(_warehouse(spark, args))
 
 
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one load out of raw and staging, and bring back the trips that it replaced."""
+    roll_back_load(_warehouse(spark, args), args.stamp)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a streaming job handle the files of raw rows that have arrived since it last ran."""
+    drain(STREAMS[args.job](_warehouse(spark, args), file_stream(spark, args.source, RAW_SCHEMA)))
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read one of the standing reports."""
     warehouse = _warehouse(spark, args)
@@ -91,6 +127,15 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.view(args.view)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL query over the warehouse. The final layer's views and tables need no namespace."""
+    warehouse = _warehouse(spark, args)
+    warehouse.register_tables()
+    define_views(warehouse)
+    warehouse.use(FINAL)
+    return spark.sql(args.statement)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     return ready_made_queries()[args.query](spark, args.tables)
@@ -108,6 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder of monthly Parquet files")
     loading = argparse.ArgumentParser(add_help=False, parents=[stored, landing])
     loading.add_argument("--load-time", type=datetime.fromisoformat, help="stamp for the rows (default: now in UTC)")
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--source", required=True, help="Parquet files with the raw table's columns")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result as Parquet to this new folder")
     result.add_argument("--show", type=int, default=50, metavar="N", help="otherwise print N rows (default: 50)")
@@ -123,14 +170,21 @@ def _parser() -> argparse.ArgumentParser:
     planning = add(plan, landing, result)
     planning.add_argument("--first-month", type=_month, default=FIRST_MONTH, metavar="YYYY-MM")
     planning.add_argument("--run-date", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
-    add(run, loading, result).add_argument("--run-id", help="repeating a run under its id loads nothing twice")
+    running = add(run, loading, result)
+    running.add_argument("--run-id", help="repeating a run under its id loads nothing twice")
+    running.add_argument("--reload", action="store_true", help="also read the files that earlier runs loaded")
+    add(migrate, stored, source)
     add(load, loading).add_argument("--evolve", action="store_true", help="add the files' new columns to raw")
     add(transform, stored, result).add_argument("--full-refresh", action="store_true", help="rebuild staging")
+    add(preview, stored, result)
     add(check, stored)
     add(correct, loading, result).add_argument("--strict", action="store_true", help="refuse conflicting rows")
     add(backfill, loading, result).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     add(compact, stored)
+    add(rollback, stored).add_argument("stamp", type=datetime.fromisoformat, help="the load's time")
+    add(stream, stored, source).add_argument("job", choices=STREAMS)
     add(report, stored, result).add_argument("view", choices=VIEWS)
+    add(sql, stored, result).add_argument("statement")
     querying = add(query, result)
     querying.add_argument("query", choices=sorted(ready_made_queries()), metavar="QUERY", help="one of %(choices)s")
     querying.add_argument("--tables", required=True, help="folder that holds raw_trips.parquet and the other tables")

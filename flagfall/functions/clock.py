@@ -6,7 +6,7 @@ zone, which shifts times in the hour that summer time skips. Nothing here makes
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +17,11 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 86_400
 SECOND_MICROS = 1_000_000
 HOURS_OF_DAY = range(24)
+EPOCH = datetime(1970, 1, 1)
 
 # Counting from the year 1 keeps every count positive, so that dropping a fraction always rounds down.
 _ORIGIN = datetime.min
+_EPOCH_SECONDS = (EPOCH - _ORIGIN) // timedelta(seconds=1)
 
 
 def load_time(moment: datetime | None = None) -> datetime:
@@ -29,12 +31,18 @@ def load_time(moment: datetime | None = None) -> datetime:
 
 def wall_clock(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal; ``lit`` would attach the Python process's time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def clock_seconds(time: Column | str) -> Column:
-    """The time as a count of whole seconds."""
-    return (as_column(time) - wall_clock(_ORIGIN)).cast("bigint")
+    """The time as a count of whole seconds.
+
+    For a ``timestamp_ntz``, ``unix_timestamp`` is one integer division, but it rounds up before 1970.
+    Only such times take the subtraction, which builds calendar objects for every row.
+    """
+    time = as_column(time)
+    by_subtraction = (time - wall_clock(_ORIGIN)).cast("bigint")
+    return F.when(time >= wall_clock(EPOCH), F.unix_timestamp(time) + _EPOCH_SECONDS).otherwise(by_subtraction)
 
 
 def clock_micros(time: Column | str) -> Column:

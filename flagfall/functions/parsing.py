@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import wall_clock
+from flagfall.functions.clock import EPOCH, wall_clock
 from flagfall.functions.numbers import int_div
 
 # An epoch count is read in the coarsest unit in which it stays below a thousand years of 365 days.
@@ -22,7 +20,7 @@ ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{
 
 def from_epoch_micros(micros: Column) -> Column:
     """The wall-clock time that many microseconds after the start of 1970."""
-    return F.timestamp_add("MICROSECOND", micros, wall_clock(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", micros, wall_clock(EPOCH))
 
 
 def from_epoch_count(count: Column) -> Column:

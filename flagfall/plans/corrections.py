@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.cleaning import conform, is_valid, stamped, to_staging
 from flagfall.operators.merge import greatest_per_key, mark_conflicts
+from flagfall.plans.staging import stage_waiting_loads
 from flagfall.schema import PICKUP, RAW_KEY, ROUTE, STAMP, TRIP_KEY
+from flagfall.session import concurrently
 from flagfall.sources.merges import append_new_records, upsert
 from flagfall.sources.scratch import materialized, unique_suffix
 from flagfall.sources.table import Table
@@ -34,8 +36,12 @@ def apply_corrections(
     with materialized(mark_conflicts(versions, RAW_KEY), "corrections") as batch:
         if fail_on_conflict and (conflicts := batch.where(reason == "conflict").count()):
             raise MergeConflictError(f"{conflicts} rows share their trip key with a different row")
-        append_new_records(set_aside, batch.where(reason.isNotNull()), name)
-        upsert(warehouse.staging, to_staging(batch.where(reason.isNull())), TRIP_KEY, name)
+        stage_waiting_loads(warehouse)
+        concurrently(
+            warehouse.spark,
+            lambda: append_new_records(set_aside, batch.where(reason.isNotNull()), name),
+            lambda: upsert(warehouse.staging, to_staging(batch.where(reason.isNull())), TRIP_KEY, name),
+        )
     return set_aside
 
 

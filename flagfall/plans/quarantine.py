@@ -25,11 +25,10 @@ def build_with_rejects(warehouse: Warehouse, raw: DataFrame) -> Table:
 def publish_tested(warehouse: Warehouse, raw: DataFrame) -> Table:
     """Publish a staging table that passes every not-null test, and return a table of the rows held back.
 
-    The tests run on what is about to be published; should one fail, the earlier staging table stays.
+    The tests run on the written files before they are published; should one fail, the earlier table stays.
     """
     candidates, passes = to_staging(conform(raw)), all_present(NOT_NULL_COLUMNS)
     quarantine = warehouse.table(STAGING, "failed_trips", PICKUP)
-    failed = candidates.where(~passes).withColumn("failed_columns", failed_columns())
-    concurrently(warehouse.spark, lambda: quarantine.replace(failed), lambda: require_not_null(candidates.where(passes)))
-    warehouse.staging.replace(candidates.where(passes), clustered=True)
+    quarantine.replace(candidates.where(~passes).withColumn("failed_columns", failed_columns()))
+    warehouse.staging.replace(candidates.where(passes), clustered=True, audit=require_not_null)
     return quarantine

@@ -27,7 +27,9 @@ from flagfall.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_ABSENT, _EMPTY = "absent", "empty"
+_JOB, _START = "staging", "start"
+# Where a run starts if not at a stamp: with all of raw, or at a table that has no rows.
+_FROM_SCRATCH, _EMPTY = "scratch", "empty"
 
 
 def _all_valid_rows(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
@@ -35,8 +37,13 @@ def _all_valid_rows(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
 
 
 def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
-    """Rebuild staging from all raw rows, in one pass and without a shuffle."""
-    warehouse.staging.replace(_all_valid_rows(warehouse, raw), clustered=True)
+    """Rebuild staging from all raw rows, in one pass and without a shuffle.
+
+    This takes the place of an update that stopped. If the rebuild stops, the next update finishes it.
+    """
+    with RunLog(warehouse, _JOB, afresh=True) as log:
+        log.remember(_START, lambda: _FROM_SCRATCH)
+        warehouse.staging.replace(_all_valid_rows(warehouse, raw), clustered=True)
 
 
 def preview_rebuild(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
@@ -56,7 +63,7 @@ def adopt(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def _starting_point(staging: Table) -> str:
     if not staging.exists():
-        return _ABSENT
+        return _FROM_SCRATCH
     mark = high_water_mark(staging.read())
     return mark.isoformat() if mark else _EMPTY
 
@@ -68,9 +75,9 @@ def update_staging(warehouse: Warehouse, raw: DataFrame | None = None, *, refill
     The starting point is logged before the write: a run that stopped with some of its rows visible has
     raised the table's latest stamp, and a retry that trusted the table would skip the rest.
     """
-    with RunLog(warehouse, "staging") as log:
-        start = log.remember("start", lambda: _starting_point(warehouse.staging))
-        if start == _ABSENT or (start == _EMPTY and refill_empty):
+    with RunLog(warehouse, _JOB) as log:
+        start = log.remember(_START, lambda: _starting_point(warehouse.staging))
+        if start == _FROM_SCRATCH or (start == _EMPTY and refill_empty):
             build_staging(warehouse, raw)
         elif start == _EMPTY:
             logger.warning("%s is empty and stays so until it is rebuilt", warehouse.staging.name)
@@ -80,6 +87,12 @@ def update_staging(warehouse: Warehouse, raw: DataFrame | None = None, *, refill
             upsert(warehouse.staging, to_staging(newer), TRIP_KEY, log.name, clustered=True)
 
 
+def stage_waiting_loads(warehouse: Warehouse) -> None:
+    """Call before putting freshly stamped rows into staging, whose stamp would hide raw's waiting loads for good."""
+    if warehouse.raw.exists():
+        update_staging(warehouse)
+
+
 def backfill_months(
     warehouse: Warehouse, landed: DataFrame, months: Iterable[date], moment: datetime | None = None
 ) -> DataFrame:
@@ -87,6 +100,7 @@ def backfill_months(
 
     No file of another month is touched. Returns each month's rows before and after, from the stored table.
     """
+    stage_waiting_loads(warehouse)
     staging = warehouse.staging
     before = materialize(staging.read().groupBy(pickup_month()).agg(F.count("*").alias("rows_before")), "backfill")
     staging.replace(to_staging(stamped(conform(landed), moment)), {month_code(month) for month in months})

@@ -22,13 +22,13 @@ class RunLog:
     """One marker file per finished step of a job's run. Leaving the ``with`` block closes the run.
 
     Attempts that share a ``run_id`` continue one another. Without one, the job's latest run is continued
-    if it was never closed, and otherwise a new one begins.
+    if it was never closed, and otherwise a new one begins. ``afresh`` gives up an open run for a new one.
     """
 
-    def __init__(self, warehouse: Warehouse, job: str, run_id: str | None = None):
+    def __init__(self, warehouse: Warehouse, job: str, run_id: str | None = None, *, afresh: bool = False):
         self._files = Files(warehouse.spark)
         self._folder = f"{warehouse.root}/runs/{job}"
-        self._run_id = checked_label(run_id) if run_id else self._open_run()
+        self._run_id = checked_label(run_id) if run_id else self._open_run(afresh)
         self.name = f"{job}-{self._run_id}"
 
     def __enter__(self) -> RunLog:
@@ -67,9 +67,9 @@ class RunLog:
     def _marker(self, run_id: str, step: str) -> str:
         return f"{self._folder}/{run_id}/{step}.json"
 
-    def _open_run(self) -> str:
+    def _open_run(self, afresh: bool) -> str:
         entries = self._files.children(self._folder) if self._files.exists(self._folder) else []
         numbers = [entry.name.removeprefix(_NUMBERED) for entry in entries if entry.name.startswith(_NUMBERED)]
-        latest = max((int(number) for number in numbers if number.isdigit()), default=1)
-        closed = self._files.exists(self._marker(f"{_NUMBERED}{latest}", _LAST_STEP))
-        return f"{_NUMBERED}{latest + 1 if closed else latest}"
+        latest = max((int(number) for number in numbers if number.isdigit()), default=0)
+        is_open = latest > 0 and not self._files.exists(self._marker(f"{_NUMBERED}{latest}", _LAST_STEP))
+        return f"{_NUMBERED}{latest if is_open and not afresh else latest + 1}"

@@ -10,7 +10,7 @@ So a write that fails changes nothing, running queries keep their files, and no
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -142,16 +142,8 @@ class Table:
 
     def overwrite_partitions(self, placed: DataFrame) -> set[Partition]:
         """Replace exactly the partitions that occur in ``placed`` and return them. A first write creates the table."""
-        known = self.exists()
-        schema = self.schema if known else placed.drop(MONTH, BATCH).schema
-        folder = self._next_folder()
-        placed.to(T.StructType([*schema, *_PARTITION_FIELDS])).write.partitionBy(MONTH, BATCH).parquet(folder)
-        if not known:
-            self._register(schema)
-        written = self._folders_in(folder)
-        self._point_at(written)
-        self._files.touch(f"{folder}/{_PUBLISHED}")
-        return set(written)
+        schema = self.schema if self.exists() else placed.drop(MONTH, BATCH).schema
+        return self._publish(self._store(placed, schema), schema)
 
     def rewrite(self, outdated: Collection[Partition], placed: DataFrame) -> set[Partition]:
         """Like :meth:`overwrite_partitions`, and then drop what is left of the ``outdated`` partitions."""
@@ -165,21 +157,32 @@ class Table:
         Rows are :func:`regrouped` first. ``clustered`` saves that shuffle where each task already holds about
         one month, as when it reads a monthly file or a stored table.
         """
-        placed = self.place(rows, batch)
-        return self.overwrite_partitions(placed if clustered or not self.time_column else regrouped(placed))
-
-    def replace(self, rows: DataFrame, months: Collection[int] | None = None, *, clustered: bool = False) -> None:
-        """Make ``rows`` the table's content, or only that of the given month codes.
-
-        Other batches go once the new rows are in place; after a stop in between, call it again.
-        Only a table whose columns change has to be dropped first.
+        return self.overwrite_partitions(self._arranged(rows, batch, clustered))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        months: Collection[int] | None = None,
+        *,
+        clustered: bool = False,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows`` the table's content and columns, or only the content of the given month codes.
+
+        ``audit`` sees the written rows before any reader does, and can raise an error to keep the old ones.
+        Other batches go once the new rows are in place; after a stop in between, call this again.
         """
         if months is not None:
             rows = rows.where(self._month.isin(*months))
-        elif self.exists() and self.read().dtypes != rows.dtypes:
+        keeps_columns = self.exists() and (months is not None or self.read().dtypes == rows.dtypes)
+        schema = self.schema if keeps_columns else rows.schema
+        folder = self._store(self._arranged(rows, CURRENT, clustered), schema)
+        if audit:
+            audit(self.spark.read.schema(schema).parquet(Files.literal(folder)))
+        if not keeps_columns:
             self.drop()
         outdated = {partition for partition in self.partitions() if months is None or partition.month in months}
-        self.drop_partitions(outdated - self.write(rows, clustered=clustered))
+        self.drop_partitions(outdated - self._publish(folder, schema))
 
     def withdraw(self, unwanted: Column) -> None:
         """Take out the rows that meet the condition, rewriting only the partitions that hold one."""
@@ -197,8 +200,9 @@ class Table:
 
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there."""
-        self.drop_partitions(self.partitions())
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.exists():
+            self.drop_partitions(self.partitions())
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and dropped partitions, which a retention job may delete while nothing writes."""
@@ -217,6 +221,23 @@ class Table:
         day = day_of(self.time_column)
         return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
 
+    def _arranged(self, rows: DataFrame, batch: str, clustered: bool) -> DataFrame:
+        placed = self.place(rows, batch)
+        return placed if clustered or not self.time_column else regrouped(placed)
+
+    def _store(self, placed: DataFrame, schema: T.StructType) -> str:
+        """Write the rows to a new folder that no reader knows of yet, and return it."""
+        folder = self._next_folder()
+        placed.to(T.StructType([*schema, *_PARTITION_FIELDS])).write.partitionBy(MONTH, BATCH).parquet(folder)
+        return folder
+
+    def _publish(self, folder: str, schema: T.StructType) -> set[Partition]:
+        self.create(schema)
+        written = self._folders_in(folder)
+        self._point_at(written)
+        self._files.touch(f"{folder}/{_PUBLISHED}")
+        return set(written)
+
     def _register(self, schema: T.StructType) -> None:
         columns = T.StructType([*schema, *_PARTITION_FIELDS]).toNullable().toDDL()
         self.spark.sql(

@@ -114,7 +114,8 @@ def write_awkward_dataset(folder: Path, seed: int = 7, size: int = 1200) -> str:
     text_types = dict.fromkeys((PICKUP, DROPOFF, "dispatch.note"), pa.string())
     _write_landed(folder / "landed_text.parquet", text, text_types, lambda n: n if n == FILE_NAME else n.upper())
 
-    listed = [monthly("2023-11"), monthly("2025-02"), monthly("2024-01").upper(), f"old/{monthly('2024-02')}", "_SUCCESS"]
+    strays = [monthly("2024-01").upper(), f"old/{monthly('2024-02')}", "_SUCCESS"]
+    listed = [monthly("2023-11"), monthly("2025-02"), *strays]
     listing = [{FILE_NAME: name, "size_bytes": size, "last_modified": STAMPS[0]} for size, name in enumerate(listed)]
     write_file(folder / "file_listing.parquet", listing, layout=None)
     write_file(folder / "zones.parquet", ZONES, layout=None)

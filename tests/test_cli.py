@@ -3,7 +3,7 @@ import pytest
 
 from flagfall.cli import main
 from flagfall.sources.scratch import unique_suffix
-from tests.rows import trip, write_file
+from tests.rows import RAW_LAYOUT, SECOND_LOAD, trip, write_file
 
 
 @pytest.fixture
@@ -16,7 +16,8 @@ def flagfall(spark, tmp_path):
             argv += ["--landing", str(tmp_path / landing), "--load-time", f"2024-{month}-01"]
         return main(argv, spark)
 
-    return run
+    yield run
+    spark.catalog.setCurrentDatabase("default")
 
 
 def test_a_warehouse_through_its_life(flagfall, tmp_path, capsys):
@@ -38,6 +39,21 @@ def test_a_warehouse_through_its_life(flagfall, tmp_path, capsys):
     assert (flagfall("correct", landing="fixes", month="09"), revenue()) == (0, 1100)
 
 
+def test_a_migrated_warehouse_is_streamed_into_queried_and_rolled_back(flagfall, tmp_path):
+    def answer(*command):
+        output = tmp_path / unique_suffix()
+        assert flagfall(*command, "--output", str(output)) == 0
+        return pq.read_table(output).to_pylist()
+
+    source = tmp_path / "export"
+    write_file(source / "a.parquet", [trip(), trip("2024-06-01", stamp=SECOND_LOAD)], RAW_LAYOUT)
+    assert flagfall("migrate", "--source", str(source)) == flagfall("stream", "quality", "--source", str(source)) == 0
+    assert answer("sql", "SELECT sum(row_count) AS seen FROM live_quality") == [{"seen": 2}]
+    assert flagfall("rollback", SECOND_LOAD.isoformat()) == 0
+    assert answer("sql", "SELECT trip_hour FROM hourly_patterns") == [{"trip_hour": 8}]
+    assert answer("preview") == []
+
+
 def test_missing_inputs_end_with_a_message(flagfall, capsys):
     assert flagfall("transform") == flagfall("run", landing="nowhere", month="06") == 1
     errors = capsys.readouterr().err

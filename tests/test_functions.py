@@ -66,7 +66,7 @@ def test_times_are_read_strictly_and_never_raise(spark, configure, ansi):
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_clock_ignores_the_session_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})
-    times = [at("2024-03-10 02:30:00.9"), at("2024-11-03 01:30:00"), at("1969-12-31 23:59:59.5")]
+    times = [at("2024-03-10 02:30:00.9"), at("2024-11-03 01:30:00"), at("1969-12-31 23:59:59.5"), clock.EPOCH]
 
     def over_times(expression):
         return evaluate(spark, "timestamp_ntz", times, expression)
@@ -107,7 +107,8 @@ def test_the_tip_ratio_equals_rounding_twice(spark):
 
 def test_cents_follow_the_decimal_digits(spark):
     rng = random.Random(1)
-    amounts = [1.005, -1.005, 2.675, 0.1 + 0.2, -0.0, 0.004999, *(rng.randint(-99_999, 99_999) / 1000 for _ in range(200))]
+    amounts = [1.005, -1.005, 2.675, 0.1 + 0.2, -0.0, 0.004999]
+    amounts += [rng.randint(-99_999, 99_999) / 1000 for _ in range(200)]
     expected = [half_up(repr(amount), 2) for amount in amounts]
     assert evaluate(spark, "double", amounts, lambda amount: numbers.dollars(numbers.cents(amount))) == expected
     assert evaluate(spark, "double", [float("nan"), float("inf"), None], numbers.cents) == [None] * 3
@@ -115,8 +116,8 @@ def test_cents_follow_the_decimal_digits(spark):
 
 def test_duration_and_speed_match_decimal_arithmetic(spark):
     seconds = F.col("id")
-    rows = spark.range(1, 4000).select(seconds, metrics.duration_minutes(seconds), metrics.speed_mph(F.lit(7.3), seconds))
-    for count, minutes, speed in rows.collect():
+    figures = (metrics.duration_minutes(seconds), metrics.speed_mph(F.lit(7.3), seconds))
+    for count, minutes, speed in spark.range(1, 4000).select(seconds, *figures).collect():
         assert minutes == float(half_up(Decimal(count) / 60, 2))
         assert speed == half_up(7.3 / float(half_up(Decimal(count) / 3600, 6)), 0)
 

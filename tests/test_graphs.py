@@ -88,7 +88,8 @@ def test_proximity_groups_equal_those_from_comparing_all_pairs(spark, width, hei
         if a[0] == b[0] and abs(a[1] - b[1]) <= radius and abs(a[2] - b[2]) <= radius
     ]
     candidates = without_loners(spark.createDataFrame(list(points), "plane long, x long, y long"), ["plane"], radius)
-    found = groups_of(((r.plane, r.x, r.y), r.group) for r in with_proximity_group(candidates, ["plane"], radius).collect())
+    grouped = with_proximity_group(candidates, ["plane"], radius)
+    found = groups_of(((row.plane, row.x, row.y), row.group) for row in grouped.collect())
     assert {group for group in found if len(group) > 1} == plain_components({p for link in links for p in link}, links)
 
 

@@ -60,7 +60,8 @@ def test_merging_a_batch_again_changes_nothing(table, batch, monkeypatch, broadc
 
 
 def test_only_records_that_differ_somewhere_are_new(spark, table):
-    rows = [trip(EARLY, fare_amount=3.0, vendorid=None), *[trip(EARLY, fare_amount=5.0), trip(None, fare_amount=6.0)] * 2]
+    unseen = [trip(EARLY, fare_amount=5.0), trip(None, fare_amount=6.0)]
+    rows = [trip(EARLY, fare_amount=3.0, vendorid=None), *unseen * 2]
     for name in ("new", "new", "newer"):
         append_new_records(table, raw_frame(spark, rows), name)
         assert fares(table) == [1, 2, 3, 4, 5, 6]

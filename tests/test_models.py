@@ -32,7 +32,8 @@ def test_every_later_trip_gets_a_plausible_duration(spark, awkward_tables):
 
 
 def test_unseen_zones_and_hours_fall_back_on_distance(spark):
-    model = duration.train_duration_model(trips_frame(spark, [trip(seconds=m * 300, trip_distance=m) for m in range(1, 9)]))
+    known = trips_frame(spark, [trip(seconds=miles * 300, trip_distance=miles) for miles in range(1, 9)])
+    model = duration.train_duration_model(known)
     unseen = trips_frame(spark, [trip("2025-01-04 23:00", trip_distance=4.0, pulocationid=77, dolocationid=-1)])
     assert values(duration.predict_durations(model, unseen), "predicted_minutes") == [pytest.approx(20, rel=0.02)]
     with pytest.raises(ValueError, match="no trips"):
@@ -42,7 +43,8 @@ def test_unseen_zones_and_hours_fall_back_on_distance(spark):
 def test_tip_chances_rank_well_and_are_calibrated(spark, medium_tables):
     result = queries.tip_likelihood_model(spark, medium_tables).toPandas()
     tipped, others = result.tipped.sum(), (~result.tipped).sum()
-    area_under_curve = (result.tip_probability.rank()[result.tipped].sum() - tipped * (tipped + 1) / 2) / (tipped * others)
+    rank_sum = result.tip_probability.rank()[result.tipped].sum()
+    area_under_curve = (rank_sum - tipped * (tipped + 1) / 2) / (tipped * others)
     assert area_under_curve >= 0.75
     assert result.tip_probability.mean() == pytest.approx(result.tipped.mean(), abs=0.03)
 

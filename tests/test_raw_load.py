@@ -78,6 +78,7 @@ def test_compaction_keeps_every_trip_and_counts_each_copy_once(spark, warehouse,
     if stop:
         with stopped_at(Table, stop, after=stop == "write"):
             compact_raw(warehouse)
+    compacted = {(SECOND_LOAD, 2): 1, (FIRST_LOAD, 2): 1, (FIRST_LOAD, 1): 1}
     for _ in range(2):
         compact_raw(warehouse)
-        assert bag(warehouse.raw.read(), STAMP, "copies") == {(SECOND_LOAD, 2): 1, (FIRST_LOAD, 2): 1, (FIRST_LOAD, 1): 1}
+        assert bag(warehouse.raw.read(), STAMP, "copies") == compacted

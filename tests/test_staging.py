@@ -1,11 +1,13 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.plans.corrections import MergeConflictError, apply_corrections, store_latest_trips
 from flagfall.plans.quarantine import build_with_rejects, publish_tested
-from flagfall.plans.staging import backfill_months, build_staging, update_staging
+from flagfall.plans.raw_load import load_raw
+from flagfall.plans.staging import adopt, backfill_months, build_staging, preview_rebuild, update_staging
 from flagfall.plans.stored_summary import refresh_daily_summary, summary_table
 from flagfall.quality.layers import catalog_check
 from flagfall.quality.queries import staging_catalog_check
@@ -57,6 +59,41 @@ def test_a_half_published_update_is_completed(spark, staged):
     assert fares(staged) == [1, 2, 3, 7, 7]
 
 
+def test_a_rebuild_takes_the_place_of_a_stopped_update(spark, staged):
+    raw = raw_frame(spark, [*HELD, trip(MAY, fare_amount=7.0, stamp=SECOND_LOAD, vendorid=None)])
+    with stopped_at(Table, "overwrite_partitions"):
+        update_staging(staged, raw)
+    build_staging(staged, raw)
+    update_staging(staged, raw)
+    assert fares(staged) == [1, 2, 3, 7]
+
+
+def test_an_update_finishes_a_stopped_rebuild(spark, staged):
+    raw = raw_frame(spark, [*HELD, trip("2024-05-07", fare_amount=7.0, stamp=SECOND_LOAD)])
+    update_staging(staged, raw)
+    with stopped_at(Table, "drop_partitions"):
+        build_staging(staged, raw)
+    update_staging(staged, raw)
+    assert fares(staged) == [1, 2, 3, 7]
+
+
+@pytest.mark.parametrize(
+    "amend", [apply_corrections, partial(backfill_months, months=[date(2024, 6, 1)])], ids=["corrections", "backfill"]
+)
+def test_amending_staging_does_not_hide_a_waiting_load(spark, warehouse, amend):
+    adopt(warehouse, raw_frame(spark, HELD))
+    load_raw(warehouse, [raw_frame(spark, [trip("2024-05-07", fare_amount=7.0)])], SECOND_LOAD)
+    amend(warehouse, raw_frame(spark, [trip(JUNE, fare_amount=8.0)]), moment=THIRD_LOAD)
+    assert fares(warehouse) == [1, 3, 7, 8]
+
+
+def test_the_preview_of_a_rebuild_shows_what_would_come_and_go(spark, staged):
+    raw = raw_frame(spark, HELD)
+    assert preview_rebuild(staged, raw).isEmpty()
+    apply_corrections(staged, raw_frame(spark, [trip(JUNE, fare_amount=8.0)]), SECOND_LOAD)
+    assert bag(preview_rebuild(staged, raw), "fare_amount", "surplus") == {(2, 1): 1, (8, -1): 1}
+
+
 def test_corrections_replace_held_rows_and_set_conflicts_aside(spark, staged):
     fixed = trip(MAY, fare_amount=10.0, passenger_count=None)
     batch = raw_frame(spark, [fixed, fixed, trip(JUNE), trip(JUNE, extra=1.0), trip(vendorid=None)])

@@ -1,16 +1,18 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flagfall.quality.not_null import DataTestError, require_not_null
 from flagfall.schema import PICKUP
 from flagfall.sources.files import Files
 from flagfall.sources.run_log import RunLog
 from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from flagfall.sources.table import Partition
+from flagfall.sources.table import Partition, Table
 from flagfall.sources.warehouse import FINAL, RAW, STAGING, Warehouse, layer_namespace
 from tests.comparing import bag, values
-from tests.faults import reopened
+from tests.faults import reopened, stopped_at
 from tests.rows import exploding, raw_frame, trip
 
 MAY, JUNE = "2024-05-06 08:00", "2024-06-06 08:00"
@@ -42,6 +44,31 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
         assert bag(table.read()) == bag(rows)
 
 
+def test_rows_that_fail_their_audit_are_not_published(spark, warehouse):
+    table = warehouse.raw
+    table.write(raw_frame(spark, [trip(fare_amount=1.0)]))
+    other_columns = raw_frame(spark, [trip(fare_amount=None)]).select(PICKUP, "fare_amount")
+    with pytest.raises(DataTestError):
+        table.replace(other_columns, audit=lambda rows: require_not_null(rows, ["fare_amount"]))
+    assert fares(table) == fares(reopened(warehouse).raw) == [1.0]
+
+
+def test_no_later_session_finds_a_write_that_the_catalog_never_saw(spark, warehouse):
+    warehouse.raw.write(raw_frame(spark, [trip(fare_amount=1.0)]), "a")
+    with stopped_at(Table, "partitions"):
+        warehouse.raw.write(raw_frame(spark, [trip(fare_amount=2.0)]), "b")
+    assert fares(warehouse.raw) == fares(reopened(warehouse).raw) == [1.0]
+
+
+def test_withdrawing_keeps_undecided_rows_and_the_files_of_other_partitions(spark, warehouse):
+    table = warehouse.raw
+    table.write(raw_frame(spark, [trip(MAY, fare_amount=-1.0), trip(MAY, fare_amount=None), trip(JUNE)]))
+    before = set(table.read().inputFiles())
+    table.withdraw(F.col("fare_amount") < 0)
+    assert fares(table) == [None, 10.0]
+    assert ["=202406" in path for path in before & set(table.read().inputFiles())] == [True]
+
+
 def test_replace_removes_months_that_the_new_rows_lack(spark, warehouse):
     table = warehouse.raw
     table.write(raw_frame(spark, [trip(MAY, fare_amount=1.0), trip(JUNE, fare_amount=2.0)]))
