@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flagfall.functions.columns import quoted
+from flagfall.functions.columns import one_row_each, quoted, record
 from flagfall.functions.numbers import whole
 from flagfall.functions.parsing import from_epoch_micros, parse_time
 
@@ -61,13 +61,19 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     if [(name, field.dataType) for name, field in found.items()] == [(f.name.lower(), f.dataType) for f in schema]:
         return rows.toDF(*schema.names)
 
-    def fill(target: T.StructField) -> Column:
-        source = found.get(target.name.lower())
-        if source is None:
-            return F.lit(None).cast(target.dataType)
-        return convert(quoted(source.name), source.dataType, target.dataType)
-
-    return rows.select(*map(fill, schema)).toDF(*schema.names)
+    plain, parsed = {}, {}
+    for target in schema:
+        if source := found.get(target.name.lower()):
+            is_text_time = (source.dataType, target.dataType) == (T.StringType(), T.TimestampNTZType())
+            value = convert(quoted(source.name), source.dataType, target.dataType)
+            (parsed if is_text_time else plain)[target.name] = value
+        else:
+            plain[target.name] = F.lit(None).cast(target.dataType)
+    if not parsed:
+        return rows.select(*plain.values()).toDF(*plain)
+    # The optimizer would repeat the parsing in every filter on the times, but cannot move one past a generator.
+    converted = rows.select(*plain.values(), one_row_each(record(**parsed))).toDF(*plain, *parsed)
+    return converted.select(*map(quoted, schema.names))
 
 
 def union_aligned(frames: Iterable[DataFrame], schema: T.StructType) -> DataFrame:

@@ -58,7 +58,10 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def mark_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``reason``: why an upsert cannot apply the row (``null_key``, ``conflict``), or null if it can."""
-    shared = rows.where(all_present(key)).groupBy(*key).count().where(F.col("count") > 1)
+    """Add ``reason``: why an upsert cannot apply the row (``null_key``, ``conflict``), or null if it can.
+
+    Neither side of the join filters out null keys, so that both can read one and the same shuffle of ``rows``.
+    """
+    shared = rows.groupBy(*key).count().where(F.col("count") > 1)
     reason = F.when(~all_present(key), "null_key").when(F.col("count").isNotNull(), "conflict")
-    return lookup_join(rows, shared, key, "left").withColumn("reason", reason).drop("count")
+    return lookup_join(rows, shared, key, "left", nulls_match=True).withColumn("reason", reason).drop("count")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from flagfall.functions.clock import SECOND_MICROS, clock_micros
 from flagfall.functions.columns import all_present
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.proximity import with_proximity_group, without_loners
-from flagfall.schema import DETAIL_COLUMNS, DROPOFF, PICKUP, RAW_KEY, ROUTE, STAMP
+from flagfall.schema import DETAIL_COLUMNS, DROPOFF, PICKUP, RAW_KEY, ROUTE, STAMP, TRIP_COLUMNS
 from flagfall.sources.scratch import materialize
 
+# Columns that could widen the trip key, from those that a correction hardly ever changes to those it often does.
+KEY_EXTENSIONS = ("pulocationid", "dolocationid", "trip_distance", "total_amount")
+
 
 def with_repeated_key(raw: DataFrame) -> DataFrame:
     """The rows whose full trip key occurs at least twice, found from the key columns alone."""
@@ -35,6 +40,26 @@ def duplicate_key_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def trip_key_candidates(raw: DataFrame, extensions: Sequence[str] = KEY_EXTENSIONS) -> DataFrame:
+    """How ambiguous the trip key is, and how ambiguous it would stay with one more of ``extensions`` at a time.
+
+    ``ambiguous_keys`` hold several versions, and ``surplus_versions`` are those beyond one per key. Versions
+    that differ in their zones are likely different trips, which the merges take for one.
+    """
+    added = len(extensions) - F.bit_count(F.grouping_id())
+    candidates = [[*RAW_KEY, *extensions[:count]] for count in range(len(extensions) + 1)]
+    versions = F.col("versions")
+    return (
+        with_repeated_key(raw)
+        .select(*TRIP_COLUMNS)
+        .distinct()
+        .groupingSets(candidates, *RAW_KEY, *extensions)
+        .agg(F.lit([",".join(key) for key in candidates])[added].alias("key_columns"), F.count("*").alias("versions"))
+        .groupBy("key_columns")
+        .agg(F.count_if(versions > 1).alias("ambiguous_keys"), F.sum(versions - 1).alias("surplus_versions"))
+    )
+
+
 def resent_trip_groups(trips: DataFrame, max_shift_seconds: int = 10) -> DataFrame:
     """Groups of records on one route whose pickups and dropoffs both lie within the shift of each other.
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +48,22 @@ def schema_union_report(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """The one schema that fits all layouts, and how many layouts, files and values each column has."""
     merged = union_schema(rows.schema for rows in layouts.values())
 
-    def usage(name: str) -> Column:
-        return record(
-            column_name=F.lit(name.lower()),
-            merged_type=F.lit(merged[name.lower()].dataType.simpleString()),
-            filled_rows=F.count(quoted(name)),
-        )
+    def usage(layout: str, rows: DataFrame) -> DataFrame:
+        columns = [
+            record(
+                layout=F.lit(layout),
+                column_name=F.lit(name.lower()),
+                merged_type=F.lit(merged[name.lower()].dataType.simpleString()),
+                filled_rows=F.count(quoted(name)),
+            )
+            for name in rows.drop(FILE_NAME).columns
+        ]
+        # An aggregate over no rows still gives one, so a layout without any file keeps its columns.
+        declared = rows.limit(0).agg(one_row_each(*columns))
+        return rows.groupBy(FILE_NAME).agg(one_row_each(*columns)).unionByName(declared, allowMissingColumns=True)
 
-    per_file = [
-        rows.groupBy(F.lit(layout).alias("layout"), FILE_NAME).agg(
-            one_row_each(*map(usage, rows.drop(FILE_NAME).columns))
-        )
-        for layout, rows in layouts.items()
-    ]
     return (
-        reduce(DataFrame.union, per_file)
+        reduce(DataFrame.union, starmap(usage, layouts.items()))
         .groupBy("column_name", "merged_type")
         .agg(
             F.count_distinct("layout").cast("int").alias("layouts"),

@@ -14,6 +14,7 @@ from flagfall.quality import (
     continuity,
     duplicates,
     expectations,
+    freshness,
     landed_files,
     layers,
     loads,
@@ -122,6 +123,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_key_report(Dataset(spark, data_dir).raw())
 
 
+def trip_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys would still be ambiguous if the trip key took in zones, distance and total."""
+    return duplicates.trip_key_candidates(Dataset(spark, data_dir).raw())
+
+
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were recorded several times with slightly shifted clocks."""
     return duplicates.resent_trip_groups(Dataset(spark, data_dir).trips())
@@ -134,6 +140,11 @@ def coverage_gaps(
     return continuity.coverage_gaps(Dataset(spark, data_dir).trips(), first_day, last_day)
 
 
+def vendor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each vendor is still delivering, and its worst silence so far."""
+    return freshness.vendor_freshness(Dataset(spark, data_dir).trips())
+
+
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of trips moved from each month to the next."""
     return continuity.monthly_drift(Dataset(spark, data_dir).trips())

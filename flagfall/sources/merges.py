@@ -58,12 +58,14 @@ def _merge(
         disputes = table.rows_per_month(contested)
         outdated = [] if first_wins else [partition for partition in rivals if partition.month in disputes]
         if sum(disputes.values()) > MAX_BROADCAST_KEYS:
-            kept = regrouped(without_outranked(with_held(incoming, outdated), contested, key, rank))
-        else:
-            kept = with_held(incoming if clustered else regrouped(incoming), outdated)
-            if disputes:
-                kept = without_outranked(kept, F.broadcast(contested), key, rank)
-        return table.rewrite(outdated, kept)
+            kept = without_outranked(with_held(incoming, outdated), contested, key, rank)
+            return table.rewrite(outdated, regrouped(kept))
+
+        def winners(among: DataFrame) -> DataFrame:
+            return without_outranked(among, F.broadcast(contested), key, rank) if disputes else among
+
+        kept = winners(incoming) if clustered else regrouped(winners(incoming))
+        return table.rewrite(outdated, kept.unionByName(winners(table.scan(outdated))) if outdated else kept)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, nulls_match: bool = False) -> None:

@@ -25,6 +25,8 @@ from flagfall.sources.files import Files
 
 MONTH = "part_month"
 BATCH = "part_batch"
+# Faulty clocks can name thousands of months. Times outside these years share a partition with the missing ones.
+FIRST_YEAR, LAST_YEAR = 2009, 2059
 NO_MONTH = 0
 # The batch of rows that are a table's whole state rather than one of a sequence of deliveries.
 CURRENT = "current"
@@ -51,6 +53,8 @@ class Partition(NamedTuple):
 
 def month_code(day: date) -> int:
     """The partition value of a day's month, such as 202411."""
+    if not FIRST_YEAR <= day.year <= LAST_YEAR:
+        raise ValueError(f"only the months of {FIRST_YEAR} to {LAST_YEAR} have partitions of their own")
     return day.year * 100 + day.month
 
 
@@ -73,7 +77,7 @@ def checked_label(label: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one writer at a time. ``time_column`` decides a row's month, which is 0 without a time."""
+    """A stored table with one writer at a time. ``time_column`` decides a row's month."""
 
     spark: SparkSession
     name: str
@@ -133,7 +137,7 @@ class Table:
         return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH, BATCH)
 
     def rows_per_month(self, rows: DataFrame) -> dict[int, int]:
-        """How many of ``rows`` belong in each month code; the calendar keeps this short."""
+        """How many of ``rows`` belong in each month code, of which there are a few hundred at most."""
         return dict(rows.groupBy(self._month.alias(MONTH)).count().collect())
 
     def place(self, rows: DataFrame, batch: str) -> DataFrame:
@@ -219,7 +223,8 @@ class Table:
         if self.time_column is None:
             return F.lit(NO_MONTH)
         day = day_of(self.time_column)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
+        code = F.year(day) * 100 + F.month(day)
+        return F.when(code.between(FIRST_YEAR * 100, LAST_YEAR * 100 + 12), code).otherwise(NO_MONTH)
 
     def _arranged(self, rows: DataFrame, batch: str, clustered: bool) -> DataFrame:
         placed = self.place(rows, batch)

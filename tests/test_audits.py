@@ -7,10 +7,13 @@ from decimal import Decimal
 from flagfall.operators.differences import differing_rows
 from flagfall.plans.repair import repaired_trips
 from flagfall.quality.cleaning_effects import cleaning_rule_impact
+from flagfall.quality.duplicates import trip_key_candidates
 from flagfall.quality.expectations import expectation_report
+from flagfall.quality.freshness import vendor_freshness
+from flagfall.quality.landed_files import schema_union_report
 from flagfall.schema import DROPOFF, PICKUP
-from tests.comparing import bag
-from tests.rows import raw_frame, trip, trips_frame
+from tests.comparing import bag, values
+from tests.rows import at, raw_frame, trip, trips_frame
 
 
 def test_a_rule_regains_only_the_rows_that_break_no_other(spark):
@@ -33,6 +36,30 @@ def test_expectations_warn_up_to_the_tolerated_share_and_pass_nulls(spark):
     ]
 
 
+def test_a_layout_without_files_still_brings_its_columns(spark):
+    layouts = {
+        "old": spark.sql("SELECT 'a' AS file_name, 1 AS Fee, 'x' AS note").limit(0),
+        "new": spark.sql("SELECT 'b' AS file_name, 1.5D AS fee"),
+    }
+    assert sorted(bag(schema_union_report(layouts))) == [("fee", "double", 2, 1, 1), ("note", "string", 1, 0, 0)]
+
+
+def test_each_column_added_to_the_key_separates_the_versions_that_differ_in_it(spark):
+    rows = [trip(), trip(), trip(pulocationid=None), trip(trip_distance=9.0), trip(extra=1.0), trip(vendorid=None)]
+    assert values(trip_key_candidates(raw_frame(spark, rows)), "surplus_versions") == [1, 1, 2, 2, 3]
+
+
+def test_a_vendor_is_silent_only_while_others_deliver(spark):
+    hours = {1: [8, 9, 10, 20], 2: [8, 20], 3: [8, 9]}
+    rows = [trip(f"2024-05-06 {hour:02d}:00", vendorid=vendor) for vendor in hours for hour in hours[vendor]]
+    report = vendor_freshness(trips_frame(spark, [*rows, trip("2036-01-01", vendorid=3)]), tolerated_trips=0.5)
+    assert sorted(bag(report, "vendor_id", "silent_from", "silent_until", "missed_trips", "status")) == [
+        (1, None, None, 0, "fresh"),
+        (2, at("2024-05-06 08:00"), at("2024-05-06 20:00"), 1, "interrupted"),
+        (3, at("2024-05-06 09:00"), None, 1, "stale"),
+    ]
+
+
 def test_only_paid_trips_with_one_fault_on_a_known_route_are_repaired(spark):
     sound = [trip(seconds=300 * miles, trip_distance=float(miles)) for miles in range(1, 6)]
     repairable = [trip(trip_distance=0.0), trip(seconds=0)]

@@ -1,3 +1,4 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from flagfall.schema import PICKUP
 from flagfall.sources.files import Files
 from flagfall.sources.run_log import RunLog
 from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from flagfall.sources.table import Partition, Table
+from flagfall.sources.table import NO_MONTH, Partition, Table, month_code
 from flagfall.sources.warehouse import FINAL, RAW, STAGING, Warehouse, layer_namespace
 from tests.comparing import bag, values
 from tests.faults import reopened, stopped_at
@@ -31,6 +32,14 @@ def test_a_batch_overwrites_only_itself(spark, warehouse):
     assert sorted(table.partitions()) == [Partition(0, "a"), Partition(202405, "a"), Partition(202405, "b")]
 
 
+def test_far_off_dates_share_one_partition(spark, warehouse):
+    warehouse.raw.write(raw_frame(spark, [trip(f"{year}-05-06") for year in (1970, 2008, 2060, 9999)] + [trip(None)]))
+    assert [partition.month for partition in warehouse.raw.partitions()] == [NO_MONTH]
+    assert warehouse.raw.read().count() == 5
+    with pytest.raises(ValueError, match="partitions of their own"):
+        month_code(date(1970, 5, 1))
+
+
 def test_a_failed_write_changes_nothing(spark, warehouse):
     table, rows = warehouse.raw, raw_frame(spark, [trip(MAY), trip(JUNE)])
     with pytest.raises(Exception, match="made-up fault"):
