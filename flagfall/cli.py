@@ -117,7 +117,9 @@ def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job handle the files of raw rows that have arrived since it last ran."""
-    drain(STREAMS[args.job](_warehouse(spark, args), file_stream(spark, args.source, RAW_SCHEMA)))
+    job = STREAMS[args.job]
+    raw = file_stream(spark, args.source, RAW_SCHEMA, aggregates.STATE_PARTITIONS.get(job))
+    drain(job(_warehouse(spark, args), raw))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -86,13 +86,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     first_step = chances.where(F.col("src").isNull()).select("dst", "chance", "chance")
     leaving_start = edges.sparkSession.range(1).select(F.lit(None), F.lit(0.0), F.lit(-1.0))
     state = first_step.union(leaving_start).toDF("node", "mass", "change")
+    leaves, arrives = F.col("node").eqNullSafe(F.col("src")), F.col("dst").alias("node")
+    carried = [F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("mass", "change")]
     while True:
         for _ in range(_STEPS_PER_PASS):
-            state = (
-                state.join(chances, F.col("node").eqNullSafe(F.col("src")))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(*[F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("mass", "change")])
-            )
+            state = state.join(chances, leaves).groupBy(arrives).agg(*carried)
         state = materialize(state, "walk")
         change, jumped = state.agg(sum_or_zero(F.abs("change")), sum_or_zero("mass", F.col("node").isNull())).first()
         if change * damping / (1 - damping) < tolerance:

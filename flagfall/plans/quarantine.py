@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from flagfall.functions.columns import all_present
 from flagfall.operators.cleaning import conform, rejected_trips, to_staging
-from flagfall.plans.staging import build_staging
+from flagfall.plans.staging import build_staging, replace_staging
 from flagfall.quality.not_null import failed_columns, require_not_null
 from flagfall.schema import NOT_NULL_COLUMNS, PICKUP
 from flagfall.session import concurrently
@@ -30,5 +30,5 @@ def publish_tested(warehouse: Warehouse, raw: DataFrame) -> Table:
     candidates, passes = to_staging(conform(raw)), all_present(NOT_NULL_COLUMNS)
     quarantine = warehouse.table(STAGING, "failed_trips", PICKUP)
     quarantine.replace(candidates.where(~passes).withColumn("failed_columns", failed_columns()))
-    warehouse.staging.replace(candidates.where(passes), clustered=True, audit=require_not_null)
+    replace_staging(warehouse, candidates.where(passes), audit=require_not_null)
     return quarantine

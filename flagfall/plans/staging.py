@@ -6,7 +6,7 @@ The jobs read the warehouse's raw table unless they are handed ``raw`` rows that
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -36,14 +36,19 @@ def _all_valid_rows(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
     return to_staging(read_raw(warehouse) if raw is None else conform(raw))
 
 
-def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
-    """Rebuild staging from all raw rows, in one pass and without a shuffle.
+def replace_staging(warehouse: Warehouse, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
+    """Make the cleaned ``rows`` the staging table, if they pass the ``audit``.
 
-    This takes the place of an update that stopped. If the rebuild stops, the next update finishes it.
+    This takes the place of an update that stopped. If it stops itself, the next update rebuilds the table.
     """
     with RunLog(warehouse, _JOB, afresh=True) as log:
         log.remember(_START, lambda: _FROM_SCRATCH)
-        warehouse.staging.replace(_all_valid_rows(warehouse, raw), clustered=True)
+        warehouse.staging.replace(rows, clustered=True, audit=audit)
+
+
+def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
+    """Rebuild staging from all raw rows, in one pass and without a shuffle."""
+    replace_staging(warehouse, _all_valid_rows(warehouse, raw))
 
 
 def preview_rebuild(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:

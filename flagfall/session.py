@@ -24,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _JOBS_AT_ONCE = 8
 
 
@@ -33,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def narrowed_session(spark: SparkSession, max_partitions: int) -> SparkSession:
+    """A second session with the same catalog and settings, whose shuffles have at most ``max_partitions``."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max_partitions))
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that one's last tasks leave no core idle; return their results.
 

@@ -88,8 +88,8 @@ class LandingFolder:
     def deliver(self, *layouts: DataFrame) -> None:
         """Land each layout's rows as one monthly file per value of ``file_name``, which is not itself stored.
 
-        Files appear only once they are complete. One whose name is no monthly name or is already taken
-        goes to a subfolder under an escaped name, so nothing is ever replaced.
+        Files appear only once they are complete. One whose name is already taken goes to a subfolder, so
+        nothing is ever replaced. So does one that has no monthly name, under a hash that any file system takes.
         """
         for upload in concurrently(self.spark, *[partial(self._upload, rows) for rows in layouts]):
             for entry in self._files.children(f"{self.path}/_{upload}"):
@@ -102,7 +102,9 @@ class LandingFolder:
     def _upload(self, rows: DataFrame) -> str:
         """Write the rows to a folder that its underscore hides from readers."""
         upload = f"upload-{unique_suffix()}"
-        rows.write.partitionBy(FILE_NAME).parquet(f"{self.path}/_{upload}")
+        is_monthly = F.col(FILE_NAME).rlike(rf"\A{_MONTHLY_NAME}\z")
+        safe_name = F.when(is_monthly, F.col(FILE_NAME)).otherwise(F.sha2(FILE_NAME, 256))
+        rows.withColumn(FILE_NAME, safe_name).write.partitionBy(FILE_NAME).parquet(f"{self.path}/_{upload}")
         return upload
 
     def _walk(self, folder: str) -> Iterator[LandedFile]:

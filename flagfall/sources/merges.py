@@ -105,9 +105,13 @@ def update_figures(table: Table, figures: DataFrame, key: Sequence[str], months:
 
     A caller who knows those ``months`` saves a pass over the figures by naming them.
     """
+    rows = figures.withColumn("is_held", F.lit(False))
     if table.exists():
         held = table.read(table.rows_per_month(figures) if months is None and table.time_column else months)
-        both = figures.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
-        position = F.row_number().over(Window.partitionBy(*key).orderBy("is_held"))
-        figures = both.withColumn("position", position).where(F.col("position") == 1).drop("is_held", "position")
-    table.write(figures)
+        rows = rows.unionByName(held.withColumn("is_held", F.lit(True)))
+    if table.time_column:
+        # One shuffle by ranges of time both brings each key's rows together and gives each task few months.
+        rows = rows.repartitionByRange(table.time_column)
+    position = F.row_number().over(Window.partitionBy(*key).orderBy("is_held"))
+    newest = rows.withColumn("position", position).where(F.col("position") == 1).drop("is_held", "position")
+    table.write(newest, clustered=True)

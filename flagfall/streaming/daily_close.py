@@ -6,23 +6,21 @@ years ahead would close every day at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import day_of, wall_clock
-from flagfall.functions.metrics import trip_day
+from flagfall.functions.clock import clock_micros, day_of
+from flagfall.functions.metrics import total_revenue, total_trips, trip_day
 from flagfall.functions.numbers import sum_or_zero
 from flagfall.operators.cleaning import conform, valid_trips
 from flagfall.operators.loads import load_ts
 from flagfall.schema import PICKUP, STAMP
-from flagfall.session import concurrently
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
 from flagfall.streaming.runner import batch_sink
 
 GRACE_DAYS = 7
-_FIGURES = ("on_time_trips", "late_trips", "on_time_revenue", "late_revenue")
 
 
 def postings_table(warehouse: Warehouse) -> Table:
@@ -37,30 +35,35 @@ def late_table(warehouse: Warehouse) -> Table:
 
 def daily_figures(warehouse: Warehouse) -> DataFrame:
     """On-time and late trips and revenue of every day, closed or still open."""
-    return postings_table(warehouse).read().groupBy("trip_day").agg(*[F.sum(name).alias(name) for name in _FIGURES])
-
+    late = F.col("is_late")
+    return (
+        postings_table(warehouse)
+        .read()
+        .groupBy("trip_day")
+        .agg(
+            sum_or_zero("total_trips", ~late).alias("on_time_trips"),
+            sum_or_zero("total_trips", late).alias("late_trips"),
+            sum_or_zero("total_revenue", ~late).alias("on_time_revenue"),
+            sum_or_zero("total_revenue", late).alias("late_revenue"),
+        )
+    )
 
-def _credible_pickup() -> Column:
-    """The pickup, unless it is later than the load that brought it."""
-    return F.when(F.col(PICKUP) <= F.col(STAMP), F.col(PICKUP))
 
+def _new_postings(trips: DataFrame, postings: Table) -> DataFrame:
+    """The batch's figures per day and load, with the load's ``clock``: the latest pickup of all loads before it.
 
-def _clock(postings: Table, trips: DataFrame) -> Column:
-    """For each of ``trips``, the latest credible pickup of all loads before its own."""
-    progress = trips.select(load_ts(), _credible_pickup().alias("latest_pickup"), F.lit(True).alias("in_batch"))
-    if postings.exists():
-        progress = progress.union(postings.read().select("load_ts", "latest_pickup", F.lit(False)))
-    # This window sees one row per load.
-    earlier_loads = Window.orderBy("load_ts").rowsBetween(Window.unboundedPreceding, -1)
-    loads = (
-        progress.groupBy("load_ts")
-        .agg(F.max("latest_pickup").alias("latest_pickup"), F.bool_or("in_batch").alias("in_batch"))
-        .withColumn("clock", F.max("latest_pickup").over(earlier_loads))
-        .where(F.col("in_batch") & F.col("clock").isNotNull())
-        .collect()
+    A pickup that is later than its own load cannot be true and does not move the clock.
+    """
+    figures = trips.groupBy(trip_day(), load_ts()).agg(
+        total_trips(),
+        total_revenue(),
+        F.max(F.when(F.col(PICKUP) <= F.col(STAMP), F.col(PICKUP))).alias("latest_pickup"),
     )
-    clock_of_load = F.create_map(*[wall_clock(time) for load in loads for time in (load.load_ts, load.clock)])
-    return F.try_element_at(clock_of_load.cast("map<timestamp_ntz, timestamp_ntz>"), STAMP)
+    if postings.exists():
+        figures = figures.unionByName(postings.read().select("load_ts", "latest_pickup"), allowMissingColumns=True)
+    # This window sees one row per day and load.
+    earlier_loads = Window.orderBy(clock_micros("load_ts")).rangeBetween(Window.unboundedPreceding, -1)
+    return figures.withColumn("clock", F.max("latest_pickup").over(earlier_loads)).where(F.col("trip_day").isNotNull())
 
 
 def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAYS) -> DataStreamWriter:
@@ -69,18 +72,11 @@ def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAY
     Loads must arrive in stamp order; a batch may hold several of them, or part of one.
     """
     postings, late_trips = postings_table(warehouse), late_table(warehouse)
+    is_late = (F.datediff(day_of("clock"), "trip_day") > grace_days).eqNullSafe(True)
+    was_posted_there = (day_of(PICKUP) == F.col("trip_day")) & (F.col(STAMP) == F.col("load_ts"))
 
     def post(trips: DataFrame, batch: str) -> None:
-        late = (F.datediff(day_of(_clock(postings, trips)), day_of(PICKUP)) > grace_days).eqNullSafe(True)
-        figures = trips.groupBy(trip_day(), load_ts()).agg(
-            F.count_if(~late).alias("on_time_trips"),
-            F.count_if(late).alias("late_trips"),
-            sum_or_zero("total_amount", ~late).alias("on_time_revenue"),
-            sum_or_zero("total_amount", late).alias("late_revenue"),
-            F.max(_credible_pickup()).alias("latest_pickup"),
-        )
-        concurrently(
-            warehouse.spark, lambda: postings.write(figures, batch), lambda: late_trips.write(trips.where(late), batch)
-        )
+        written = postings.write(_new_postings(trips, postings).withColumn("is_late", is_late), batch)
+        late_trips.write(trips.join(postings.scan(written).where("is_late"), was_posted_there, "left_semi"), batch)
 
     return batch_sink(warehouse, "close", valid_trips(conform(raw)), post)

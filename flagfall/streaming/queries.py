@@ -27,7 +27,7 @@ DELIVERIES = 3
 
 def _replay_raw(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
     raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
-    replay(warehouse, job, raw, load_group(raw, DELIVERIES))
+    replay(warehouse, job, raw, load_group(raw, DELIVERIES), state_partitions=aggregates.STATE_PARTITIONS.get(job))
     return warehouse
 
 

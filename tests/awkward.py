@@ -103,7 +103,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7, size: int = 1200) -> str:
 
     monthly = "yellow_tripdata_{}.parquet".format
     counts = ("passenger_count", "ratecodeid")
-    current = landed(monthly("2025-02"), monthly("2025-03"), "_odd/name [1]*.PARQUET")
+    current = landed(monthly("2025-02"), monthly("2025-03"), "_odd/name [1]*.PARQUET" * 20)
     current = [row | {name: row[name] and int(row[name]) for name in counts} for row in current]
     _write_landed(folder / "landed_trips.parquet", current, dict.fromkeys(counts, pa.int64()))
 

@@ -4,13 +4,15 @@ import pytest
 
 from flagfall.crosscheck import sql_for
 from flagfall.registry import ready_made_queries
+from flagfall.session import concurrently
 from tests.comparing import assert_matches_sql
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = QUERIES[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+@pytest.mark.parametrize("query", list(QUERIES.values()), ids=list(QUERIES))
+def test_query_matches_its_sql(spark, small_tables, awkward_tables, query):
+    def compare(data_dir):
+        assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+
+    concurrently(spark, lambda: compare(small_tables), lambda: compare(awkward_tables))

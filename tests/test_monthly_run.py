@@ -57,7 +57,7 @@ def test_an_empty_landing_folder_loads_nothing(spark, filled, tmp_path):
     [
         ("load.json", THIRD_LOAD),
         ("start.json", SECOND_LOAD),
-        ("staging/run1/done.json", SECOND_LOAD),
+        ("staging/run2/done.json", SECOND_LOAD),
         ("monthly/run1/done.json", SECOND_LOAD),
     ],
 )
