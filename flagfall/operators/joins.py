@@ -1,12 +1,18 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows, and broadcast only what was counted."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.clock import month_of
+
+# A key takes under a hundred bytes in a hash table. More keys than this are shuffled, not broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -22,3 +28,23 @@ def lookup_join(
     for name, alias in aliases.items():
         conditions.append(F.col(name).eqNullSafe(F.col(alias)) if nulls_match else F.col(name) == F.col(alias))
     return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+
+
+def crowded_months(keys_per_month: Mapping[int, int]) -> list[int]:
+    """The fewest months that must be left out for the keys of all other months to fit one broadcast."""
+    months = sorted(keys_per_month, key=keys_per_month.get)
+    totals = accumulate(keys_per_month[month] for month in months)
+    return [month for month, total in zip(months, totals) if total > MAX_BROADCAST_KEYS]
+
+
+def possible_matches(held: DataFrame, batch: DataFrame, time_column: str) -> DataFrame:
+    """Narrow ``held`` down, without shuffling it, to a part that has all rows whose time occurs in ``batch``.
+
+    A batch fills a few months and strays into many. The crowded months are kept whole. Of the others, only
+    the batch's very times are kept, so that a handful of late trips does not cost a month of held ones.
+    """
+    month = F.unix_date(month_of(time_column))
+    crowded = crowded_months(dict(batch.where(month.isNotNull()).groupBy(month).count().collect()))
+    slot = F.xxhash64(month, F.when(~month.isin(crowded), F.col(time_column)))
+    slots = batch.select(slot.alias("_slot")).distinct()
+    return held.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")

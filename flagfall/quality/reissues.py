@@ -16,6 +16,7 @@ from flagfall.functions.clock import month_of
 from flagfall.functions.columns import all_present, names_where, one_row_each, record
 from flagfall.functions.metrics import trip_day
 from flagfall.functions.numbers import sum_or_zero
+from flagfall.operators.joins import possible_matches
 from flagfall.schema import DETAIL_COLUMNS, DROPOFF, FILE_NAME, PICKUP, RAW_KEY, TRIP_COLUMNS
 from flagfall.sources.landing import file_names, monthly_file_name
 
@@ -32,10 +33,8 @@ def _is_held() -> Column:
 
 
 def _could_match(raw: DataFrame, landed: DataFrame) -> DataFrame:
-    """The raw rows with a full key in a month that ``landed`` has trips in; the calendar bounds those."""
-    month = F.unix_date(month_of(PICKUP))
-    months = [value for (value,) in landed.where(all_present(RAW_KEY)).select(month).distinct().collect()]
-    return raw.where(all_present(RAW_KEY) & month.isin(months))
+    """The raw rows that may share a full key with a landed row."""
+    return possible_matches(raw.where(all_present(RAW_KEY)), landed.where(all_present(RAW_KEY)), PICKUP)
 
 
 def _outcomes_per_key(raw: DataFrame, landed: DataFrame, files: Sequence[str]) -> DataFrame:

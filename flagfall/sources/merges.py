@@ -8,18 +8,17 @@ a null in the key, which makes retries and replayed stream batches safe.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import all_present
+from flagfall.operators.joins import crowded_months, possible_matches
 from flagfall.operators.merge import contested_keys, new_records, without_outranked
 from flagfall.sources.scratch import materialized
 from flagfall.sources.table import BATCH, MONTH, Partition, Table, regrouped
 
-# A contested key takes under a hundred bytes in a hash table. More keys than this are shuffled, not broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def _rivals(table: Table, rows: DataFrame, batch: str) -> list[Partition]:
     """The partitions that other batches stored in the months of ``rows``."""
@@ -42,7 +41,7 @@ def _merge(
     """Of each key's held and new rows, keep the new, the first or the latest. Returns the partitions written.
 
     A first pass over the key columns alone finds the keys that lose rows, which are usually few. Held rows
-    are rewritten only in the months of such keys, and are not shuffled as long as the keys can be broadcast.
+    are rewritten only in the months of such keys, and are shuffled only in months with too many to broadcast.
     """
     can_match = F.lit(True) if nulls_match else all_present(key)
     rivals = _rivals(table, rows.where(can_match), batch)
@@ -57,15 +56,22 @@ def _merge(
     with materialized(contested_keys(with_held(incoming, rivals).where(can_match), key, rank), "keys") as contested:
         disputes = table.rows_per_month(contested)
         outdated = [] if first_wins else [partition for partition in rivals if partition.month in disputes]
-        if sum(disputes.values()) > MAX_BROADCAST_KEYS:
-            kept = without_outranked(with_held(incoming, outdated), contested, key, rank)
-            return table.rewrite(outdated, regrouped(kept))
+        crowded = crowded_months(disputes)
+        is_crowded = table.in_months(crowded)
 
         def winners(among: DataFrame) -> DataFrame:
-            return without_outranked(among, F.broadcast(contested), key, rank) if disputes else among
+            if len(crowded) == len(disputes):
+                return among
+            return without_outranked(among, F.broadcast(contested.where(~is_crowded)), key, rank)
 
-        kept = winners(incoming) if clustered else regrouped(winners(incoming))
-        return table.rewrite(outdated, kept.unionByName(winners(table.scan(outdated))) if outdated else kept)
+        arriving = winners(incoming.where(~is_crowded))
+        kept = [arriving if clustered else regrouped(arriving)]
+        if calm := [partition for partition in outdated if partition.month not in crowded]:
+            kept.append(winners(table.scan(calm)))
+        if crowded:
+            disputed = with_held(incoming, outdated).where(F.col(MONTH).isin(crowded))
+            kept.append(regrouped(without_outranked(disputed, contested, key, rank)))
+        return table.rewrite(outdated, reduce(DataFrame.unionByName, kept))
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, nulls_match: bool = False) -> None:
@@ -97,6 +103,8 @@ def append_new_records(table: Table, rows: DataFrame, batch: str) -> None:
     """Add each distinct row once, unless the table already holds one that is equal in all columns."""
     rivals = _rivals(table, rows, batch)
     held = table.scan(rivals).drop(MONTH, BATCH) if rivals else rows.limit(0)
+    if rivals and table.time_column:
+        held = possible_matches(held, rows, table.time_column)
     table.write(new_records(rows, held), batch)
 
 

@@ -140,6 +140,10 @@ class Table:
         """How many of ``rows`` belong in each month code, of which there are a few hundred at most."""
         return dict(rows.groupBy(self._month.alias(MONTH)).count().collect())
 
+    def in_months(self, months: Collection[int]) -> Column:
+        """Whether a row belongs in one of the month codes; never null."""
+        return self._month.isin(*months)
+
     def place(self, rows: DataFrame, batch: str) -> DataFrame:
         """``rows`` with the partition columns that they would be stored under."""
         return rows.withColumns({MONTH: self._month, BATCH: F.lit(checked_label(batch))})
@@ -177,7 +181,7 @@ class Table:
         Other batches go once the new rows are in place; after a stop in between, call this again.
         """
         if months is not None:
-            rows = rows.where(self._month.isin(*months))
+            rows = rows.where(self.in_months(months))
         keeps_columns = self.exists() and (months is not None or self.read().dtypes == rows.dtypes)
         schema = self.schema if keeps_columns else rows.schema
         folder = self._store(self._arranged(rows, CURRENT, clustered), schema)

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.operators import joins
 from flagfall.operators.merge import contested_keys, without_outranked
-from flagfall.schema import RAW_KEY, STAMP
-from flagfall.sources import merges
+from flagfall.schema import PICKUP, RAW_KEY, STAMP
 from flagfall.sources.merges import append_new_records, append_unseen, update_figures, upsert
 from flagfall.sources.table import Partition, Table
 from flagfall.sources.warehouse import FINAL
@@ -51,14 +51,23 @@ def fares(table):
         (upsert, {"latest_by": STAMP}, [3, 4, 10, 30, 50, 50]),
     ],
 )
-@pytest.mark.parametrize("broadcast_limit", [merges.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_KEYS, 1, 0], ids=["broadcast", "mixed", "shuffled"])
 def test_merging_a_batch_again_changes_nothing(table, batch, monkeypatch, broadcast_limit, merge, options, expected):
-    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     for _ in range(2):
         merge(table, batch, RAW_KEY, "new", **options)
         assert fares(table) == expected
 
 
+@pytest.mark.parametrize(("broadcast_limit", "expected"), [(3, [1, 3, 6]), (1, [1, 2, 3, 6]), (0, [1, 2, 3, 4, 6])])
+def test_months_beyond_the_broadcast_limit_are_kept_whole(spark, monkeypatch, broadcast_limit, expected):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    pickups = [EARLY, "2024-05-20", JUNE, "2024-06-20", "2024-07-20", None]
+    held = raw_frame(spark, [trip(pickup, fare_amount=float(fare)) for fare, pickup in enumerate(pickups, 1)])
+    arrivals = raw_frame(spark, [trip(EARLY), trip(LATE), trip(JUNE), trip(None)])
+    assert values(joins.possible_matches(held, arrivals, PICKUP), "fare_amount") == expected
+
+
 def test_only_records_that_differ_somewhere_are_new(spark, table):
     unseen = [trip(EARLY, fare_amount=5.0), trip(None, fare_amount=6.0)]
     rows = [trip(EARLY, fare_amount=3.0, vendorid=None), *unseen * 2]
