@@ -122,6 +122,19 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     drain(job(_warehouse(spark, args), raw))
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to raw the landed files that this command has not yet seen. They must all have one layout."""
+    landed = ingest.landing_stream(LandingFolder(spark, args.landing), spark.read.parquet(args.layout).schema)
+    drain(ingest.ingest_files(_warehouse(spark, args), landed, args.load_time))
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of replaced and dropped rows, one per line, for a retention job."""
+    for table in _warehouse(spark, args).register_tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read one of the standing reports."""
     warehouse = _warehouse(spark, args)
@@ -185,6 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     add(compact, stored)
     add(rollback, stored).add_argument("stamp", type=datetime.fromisoformat, help="the load's time")
     add(stream, stored, source).add_argument("job", choices=STREAMS)
+    add(follow, loading).add_argument("--layout", required=True, help="a Parquet file that has the files' schema")
+    add(unused, stored)
     add(report, stored, result).add_argument("view", choices=VIEWS)
     add(sql, stored, result).add_argument("statement")
     querying = add(query, result)

@@ -12,7 +12,7 @@ from flagfall.functions.clock import load_time
 from flagfall.operators.alignment import align, common_type, union_aligned, union_schema
 from flagfall.operators.cleaning import conform, stamped
 from flagfall.operators.loads import high_water_mark, stamped_after
-from flagfall.schema import DROPOFF, PICKUP, RAW_KEY, STAMP, STAMP_FIELD
+from flagfall.schema import DROPOFF, PICKUP, RAW_COMMENTS, RAW_KEY, STAMP, STAMP_FIELD
 from flagfall.sources.merges import append_unseen
 from flagfall.sources.scratch import unique_suffix
 from flagfall.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def parse_raw_batch(batch: str) -> tuple[datetime, str]:
 
 
 def raw_schema_for(schemas: Iterable[T.StructType]) -> T.StructType:
-    """The columns that raw needs for files of these schemas.
+    """The columns that raw needs for files of these schemas, the known ones with their descriptions.
 
     Numbers get 64 bits and the trip's times are times even if delivered as text, so that a later
     file in a wider type never forces a rewrite of the table.
@@ -42,7 +42,10 @@ def raw_schema_for(schemas: Iterable[T.StructType]) -> T.StructType:
         numeric = isinstance(field.dataType, T.NumericType)
         return common_type(field.dataType, T.LongType()) if numeric else field.dataType
 
-    return T.StructType([T.StructField(field.name, stored_type(field)) for field in union_schema(schemas)])
+    schema = T.StructType()
+    for field in union_schema(schemas):
+        schema.add(field.name, stored_type(field), metadata=RAW_COMMENTS.get(field.name))
+    return schema
 
 
 def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:

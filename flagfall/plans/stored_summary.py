@@ -37,9 +37,10 @@ def refresh_daily_summary(warehouse: Warehouse, trips: DataFrame, run: str) -> N
     months = {partition.month for partition in written}
 
     day = midnight_of(PICKUP)
-    touched_days = ledger.scan(written).select(day.alias("touched")).distinct()
+    # The calendar bounds this broadcast.
+    touched_days = F.broadcast(ledger.scan(written).select(day.alias("touched")).distinct())
     figures = (
-        _latest_entries(ledger.read(months))
+        _latest_entries(ledger.read(months).join(touched_days, day == F.col("touched"), "left_semi"))
         .groupBy(day.alias("trip_date"))
         .agg(
             F.sum("total_trips").alias("total_trips"),
@@ -47,6 +48,5 @@ def refresh_daily_summary(warehouse: Warehouse, trips: DataFrame, run: str) -> N
             F.sum("total_revenue").alias("total_revenue"),
             F.max("last_load").alias("last_load"),
         )
-        .join(touched_days, F.col("trip_date") == F.col("touched"), "left_semi")
     )
     update_figures(summary_table(warehouse), figures, ["trip_date"], months)

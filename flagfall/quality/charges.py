@@ -12,7 +12,7 @@ from flagfall.functions.metrics import pickup_month, total_trips
 from flagfall.functions.numbers import cents, dollars, sum_or_zero
 from flagfall.operators.cleaning import is_valid, typed
 from flagfall.operators.zones import AIRPORT, CONGESTION, touches, with_zone_kinds
-from flagfall.schema import CHARGES, DROPOFF, PICKUP, STAMP, TRIP_KEY
+from flagfall.schema import CHARGES, STAMP, TRIP_KEY
 
 
 class Levy(NamedTuple):

@@ -98,7 +98,7 @@ STAGING_COLUMNS = (
     StagingColumn("fare_amount", _DOUBLE, "FLOAT", "Dollars on the meter before any addition."),
     StagingColumn("improvement_surcharge", _DOUBLE, "FLOAT", "Dollars of the flat levy due on every trip."),
     StagingColumn("mta_tax", _DOUBLE, "FLOAT", "Dollars of transit tax."),
-    StagingColumn("passenger_count", _BIGINT, "INT", "People on board as keyed in, rounded whole."),
+    StagingColumn("passenger_count", _BIGINT, "INT", "People on board, as keyed in by hand."),
     StagingColumn("payment_type", _BIGINT, "INT", "0 app, 1 card, 2 cash, 3 no charge, 4 dispute."),
     StagingColumn("store_and_fwd_flag", _STRING, "STRING", "Y if the vehicle was offline and sent the record later."),
     StagingColumn("tip_amount", _DOUBLE, "FLOAT", "Dollars tipped; tips in cash are not recorded."),
@@ -113,6 +113,9 @@ STAGING_COLUMNS = (
 )
 STAGING_SCHEMA = T.StructType([column.field() for column in STAGING_COLUMNS])
 
+# A trip column means the same in raw as in staging, so it carries the same comment.
+RAW_COMMENTS = {name: STAGING_SCHEMA[STAGING_NAMES.get(name, name)].metadata for name in TRIP_COLUMNS}
+
 # Staging columns under a not-null test. The other eight may be null by design.
 NOT_NULL_COLUMNS = (
     "pu_location_id",

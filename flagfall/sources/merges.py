@@ -27,6 +27,10 @@ def _rivals(table: Table, rows: DataFrame, batch: str) -> list[Partition]:
     return [partition for partition in others if partition.month in months]
 
 
+def _with_held(table: Table, incoming: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
+    return incoming.unionByName(table.scan(partitions)) if partitions else incoming
+
+
 def _merge(
     table: Table,
     rows: DataFrame,
@@ -48,28 +52,26 @@ def _merge(
     if not rivals and not latest_by:
         return table.write(rows, batch, clustered=clustered)
     incoming, is_new = table.place(rows, batch), F.col(BATCH) == batch
-    rank = F.col(latest_by) if latest_by else ~is_new if first_wins else is_new
-
-    def with_held(new: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
-        return new.unionByName(table.scan(partitions)) if partitions else new
-
-    with materialized(contested_keys(with_held(incoming, rivals).where(can_match), key, rank), "keys") as contested:
+    by_arrival = ~is_new if first_wins else is_new
+    rank = F.col(latest_by) if latest_by else by_arrival
+    candidates = _with_held(table, incoming, rivals).where(can_match)
+    with materialized(contested_keys(candidates, key, rank), "keys") as contested:
         disputes = table.rows_per_month(contested)
         outdated = [] if first_wins else [partition for partition in rivals if partition.month in disputes]
         crowded = crowded_months(disputes)
-        is_crowded = table.in_months(crowded)
+        is_calm = ~table.in_months(crowded)
 
-        def winners(among: DataFrame) -> DataFrame:
+        def winners_by_broadcast(among: DataFrame) -> DataFrame:
             if len(crowded) == len(disputes):
                 return among
-            return without_outranked(among, F.broadcast(contested.where(~is_crowded)), key, rank)
+            return without_outranked(among, F.broadcast(contested.where(is_calm)), key, rank)
 
-        arriving = winners(incoming.where(~is_crowded))
+        arriving = winners_by_broadcast(incoming.where(is_calm))
         kept = [arriving if clustered else regrouped(arriving)]
         if calm := [partition for partition in outdated if partition.month not in crowded]:
-            kept.append(winners(table.scan(calm)))
+            kept.append(winners_by_broadcast(table.scan(calm)))
         if crowded:
-            disputed = with_held(incoming, outdated).where(F.col(MONTH).isin(crowded))
+            disputed = _with_held(table, incoming, outdated).where(F.col(MONTH).isin(crowded))
             kept.append(regrouped(without_outranked(disputed, contested, key, rank)))
         return table.rewrite(outdated, reduce(DataFrame.unionByName, kept))
 

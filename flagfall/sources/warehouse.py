@@ -68,14 +68,14 @@ class Warehouse:
         """The valid trips, typed and with duration, speed and tip ratio."""
         return self.table(STAGING, "trips", PICKUP)
 
-    def register_tables(self) -> list[str]:
-        """Make every stored table known to a catalog that does not outlast its session, and return their names."""
+    def register_tables(self) -> list[Table]:
+        """Make every stored table known to a catalog that does not outlast its session, and return them for reading."""
         tables = (
             self.table(layer, path.rpartition("/")[2])
             for layer in (RAW, STAGING, FINAL)
             for path in Files(self.spark).glob(self.folder(layer), "[a-z]*")
         )
-        return [table.name for table in tables if table.exists()]
+        return [table for table in tables if table.exists()]
 
     def define_view(self, name: str, query: str) -> None:
         """Define or redefine a view in the final layer."""

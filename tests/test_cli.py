@@ -54,6 +54,16 @@ def test_a_migrated_warehouse_is_streamed_into_queried_and_rolled_back(flagfall,
     assert answer("preview") == []
 
 
+def test_followed_files_are_loaded_once_and_replaced_folders_are_listed(flagfall, tmp_path, capsys):
+    landed = tmp_path / "landing" / "a.parquet"
+    write_file(landed, [trip(vendorid=None)])
+    for month in ("06", "07"):
+        assert flagfall("follow", "--layout", str(landed), landing="landing", month=month) == 0
+    assert flagfall("compact") == flagfall("unused") == 0
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert pq.read_table(folder.removeprefix("file:"))["file_name"].to_pylist() == ["a.parquet"]
+
+
 def test_missing_inputs_end_with_a_message(flagfall, capsys):
     assert flagfall("transform") == flagfall("run", landing="nowhere", month="06") == 1
     errors = capsys.readouterr().err

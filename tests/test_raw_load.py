@@ -44,6 +44,7 @@ def test_the_first_load_takes_its_columns_from_all_files(warehouse, landing, tmp
     assert bag(stored, "vendorid", PICKUP, DROPOFF, "fare_amount", STAMP) == {
         (2, at("2024-06-06 08:00"), at("2024-06-06 08:20"), None, FIRST_LOAD): 1
     }
+    assert [field.name for field in warehouse.raw.schema if "comment" not in field.metadata] == ["note", STAMP]
 
 
 @pytest.mark.parametrize("evolve", [False, True])
