@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 
 from flagfall import crosscheck
 
-TABLES = ("raw_trips", "landed_trips", "landed_legacy", "landed_text", "file_listing", "zones")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
