@@ -1,7 +1,7 @@
 """Binary files that tasks write to a shared folder and map into memory.
 
-Every task attempt writes under new names and returns them in a manifest that Spark commits. A file that a lost or
-repeated attempt left behind is in no manifest, and is therefore never read.
+Every task attempt writes under new names. It then either lists them in a manifest that Spark commits, or renames the
+finished file. What a lost attempt leaves behind is therefore never read.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from flagfall.sources.files import Files
+from flagfall.sources.scratch import unique_suffix
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
@@ -37,6 +38,15 @@ def create(path: str) -> BinaryIO:
     return system.open_output_stream(name, compression=None)
 
 
+def publish(path: str, data: bytes) -> None:
+    """Let a file appear whole. Every attempt of the task must bring the same ``data``."""
+    unfinished = f".{unique_suffix()}.partial"
+    with create(path + unfinished) as file:
+        file.write(data)
+    system, name = _locate(path)
+    system.move(name + unfinished, name)
+
+
 def mapped(path: str) -> memoryview:
     """A file's bytes: mapped if its folder is mounted, fetched if it lies in a remote store."""
     system, name = _locate(path)

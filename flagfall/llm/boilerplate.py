@@ -69,9 +69,13 @@ def widespread_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", keep_first: bool = False
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    keep_first: bool = False,
+    counter: str = "n_lines_removed",
 ) -> DataFrame:
-    """Every row of ``docs`` without the lines that ``min_sites`` or more sites carry, and its ``n_lines_removed``.
+    """Every row of ``docs`` without the lines that ``min_sites`` or more sites carry, and their number in ``counter``.
 
     Lines end at a line feed and are compared without surrounding blanks, tabs and carriage returns. With
     ``keep_first``, the document with the smallest id keeps each such line, so that a text which is mirrored on many
@@ -79,7 +83,7 @@ def remove_boilerplate(
 
     Blank lines stay. A null text stays null, and a text that loses every line becomes empty. All null sites count as
     one site. Repeated rows are all kept and treated alike; a null id comes first. Other columns pass through, except
-    that one named ``n_lines_removed`` is replaced.
+    that one named like the ``counter`` is replaced.
     """
     widespread = materialize(widespread_lines(docs, min_sites, site).select("line_hash"), "boilerplate")
     found = _line_hashes(docs, doc_key()).join(broadcast_if_few(widespread), "line_hash", "left_semi")
@@ -96,6 +100,6 @@ def remove_boilerplate(
     return (
         docs.join(broadcast_if_few(per_document, occurrences), doc_key() == F.col(key), "left")
         .withColumn(lines, F.when(F.col(cuts).isNotNull(), _lines()))
-        .withColumns({"text": F.coalesce(cleaned, "text"), "n_lines_removed": F.coalesce(F.array_size(cuts), F.lit(0))})
+        .withColumns({"text": F.coalesce(cleaned, "text"), counter: F.coalesce(F.array_size(cuts), F.lit(0))})
         .drop(key, cuts, lines)
     )

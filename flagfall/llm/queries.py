@@ -2,17 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.llm import boilerplate, bpe, decontamination
+from flagfall.llm import boilerplate, bpe, decontamination, neighbours, simhash
+from flagfall.llm.language_model import TrigramModel
 from flagfall.llm.token_store import TokenStore
+from flagfall.llm.toxicity import THRESHOLD, ToxicityModel
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.scratch import scratch_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in this fold by the checksum of its id. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of the corpus, from which a seventh is held out."""
+    docs, held_out = Dataset(spark, data_dir).table("documents"), _in_fold(2, 7)
+    model = TrigramModel.train(docs.where(~held_out), scratch_folder(spark, "trigram-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.lexicon.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model for which a third of the labels is held out."""
+    tables, held_out = Dataset(spark, data_dir), _in_fold(1, 3)
+    docs = tables.table("documents").select("doc_id", "text")
+    scored = ToxicityModel.train(docs, tables.table("labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the least id among its near duplicates."""
+    return simhash.near_duplicates(Dataset(spark, data_dir).table("documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str = WORD_TOKENIZER) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     docs = Dataset(spark, data_dir).table("documents").select("doc_id", "text")
@@ -24,6 +61,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str = WOR
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = Dataset(spark, data_dir).table("embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def token_files(spark: SparkSession, data_dir: str, tokenizer_path: str = BYTE_TOKENIZER) -> DataFrame:
     """Write the corpus as token files, and read each document's place, length and checksum back from them."""
     docs = Dataset(spark, data_dir).table("documents")
@@ -39,4 +82,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources carry."""
-    return boilerplate.remove_boilerplate(Dataset(spark, data_dir).table("documents"))
+    cleaned = boilerplate.remove_boilerplate(Dataset(spark, data_dir).table("documents"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))

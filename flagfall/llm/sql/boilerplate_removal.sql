@@ -9,5 +9,6 @@ WITH lines AS (
            count(*) FILTER (widespread) AS removed
     FROM lines JOIN spread USING (content) GROUP BY doc_id
 )
-SELECT doc_id, cleaned.text, lang, source, n_chars, coalesce(removed, 0)::INTEGER AS n_lines_removed
+SELECT doc_id, cleaned.text, lang, source, length(cleaned.text) AS n_chars,
+       coalesce(removed, 0)::INTEGER AS n_lines_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
