@@ -3,6 +3,7 @@
 Three aspects of a trip are each compared with similar trips: its distance with its route's, its pace
 with that of equally long trips at the same hour, and its fare per mile with that of equally long trips at
 the same rate. What is normal is learned as median and quartiles, which the anomalies themselves cannot move.
+A small group of peers leans on the wider group around it, and that on the whole city, so every trip is judged.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from flagfall.sources.warehouse import FINAL, Warehouse
 
 ANOMALY_THRESHOLD = 6.0
 
-_MIN_PEERS = 20
+# The wider group's norm counts as much as this many of a group's own trips.
+_PRIOR_TRIPS = 20
 _BANDS_PER_DOUBLING = 3
+# Longer trips share one band. Pace and fare per mile have levelled off, and a band of meter faults would pass itself.
+_LONG_MILES = 10.0
 # Logarithms are counted in steps of two percent.
 _STEP = 0.02
 # The interquartile range of a normal distribution, in standard deviations.
@@ -32,7 +36,7 @@ _MIN_SPREAD = 0.1
 
 
 class _Aspect(NamedTuple):
-    """A logarithmic measure, compared within ``broad`` and ``narrow`` or, lacking such peers, within ``broad``."""
+    """A logarithmic measure, and what a trip's ``broad`` group and the ``narrow`` one within it have in common."""
 
     value: Column
     broad: Column
@@ -41,7 +45,7 @@ class _Aspect(NamedTuple):
 
 def _aspects() -> dict[str, _Aspect]:
     miles = F.col("trip_distance")
-    band = F.floor(F.log2(miles) * _BANDS_PER_DOUBLING)
+    band = F.floor(F.log2(F.least(miles, F.lit(_LONG_MILES))) * _BANDS_PER_DOUBLING)
     return {
         "distance": _Aspect(F.log(miles), F.col("pu_location_id"), F.col("do_location_id")),
         "duration": _Aspect(F.log((trip_seconds() + 1) / miles), band, F.hour(PICKUP).cast("bigint")),
@@ -49,26 +53,41 @@ def _aspects() -> dict[str, _Aspect]:
     }
 
 
+def _leaning(norms: DataFrame, groups: Column, wider: Column, *around: str) -> DataFrame:
+    """Move the norms of the ``groups`` towards that of the ``wider`` one ``around`` them, the smaller the further."""
+    own_share = F.when(groups, F.col("group_rows") / (F.col("group_rows") + _PRIOR_TRIPS)).otherwise(1.0)
+
+    def blended(name: str) -> Column:
+        theirs = F.max(F.when(wider, F.col(name))).over(Window.partitionBy(*around))
+        return own_share * F.col(name) + (1 - own_share) * theirs
+
+    return norms.withColumns({name: blended(name) for name in ("centre", "spread")})
+
+
 def learn_norms(trips: DataFrame) -> DataFrame:
-    """The ``centre`` and ``spread`` of every peer group; ``narrow`` is null for a whole broad group."""
+    """The ``centre`` and ``spread`` of every group. ``narrow`` is null for a broad one, ``broad`` too for the city."""
     measures = [
         record(aspect=F.lit(name), broad=aspect.broad, narrow=aspect.narrow, value=F.rint(aspect.value / _STEP) * _STEP)
         for name, aspect in _aspects().items()
     ]
     peers = ("aspect", "broad", "narrow")
+    no_group, is_city, is_broad = F.lit(None), F.col("broad").isNull(), F.col("narrow").isNull()
+    levels = [record(broad=b, narrow=n) for b, n in (("broad", "narrow"), ("broad", no_group), (no_group, no_group))]
     histogram = (
         trips.select(one_row_each(*measures))
         .groupBy(*peers, "value")
         .count()
-        .withColumn("narrow", F.explode(F.array_distinct(F.array("narrow", F.lit(None)))))
+        .select("aspect", "value", "count", F.inline(F.array_distinct(F.array(*levels))))
         .groupBy(*peers, "value")
         .agg(F.sum("count").alias("count"))
     )
     spread = F.greatest((F.col("upper") - F.col("lower")) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
     return (
         histogram_quantiles(histogram, peers, "value", lower=25, centre=50, upper=75)
-        .where(F.col("group_rows") >= _MIN_PEERS)
-        .select(*peers, "centre", spread.alias("spread"))
+        .withColumn("spread", spread)
+        .transform(_leaning, is_broad & ~is_city, is_city, "aspect")
+        .transform(_leaning, ~is_broad, is_broad, "aspect", "broad")
+        .select(*peers, "centre", "spread")
     )
 
 
@@ -82,7 +101,7 @@ def store_norms(warehouse: Warehouse, trips: DataFrame) -> Table:
 def _with_deviation(trips: DataFrame, norms: DataFrame, name: str, aspect: _Aspect) -> DataFrame:
     own = norms.where(F.col("aspect") == name).select("broad", "narrow", F.struct("centre", "spread").alias("close"))
     fallback = own.where(F.col("narrow").isNull()).select("broad", F.col("close").alias("wide"))
-    norm = F.coalesce("close", "wide")
+    norm = F.coalesce("close", "wide", fallback.where(F.col("broad").isNull()).select("wide").scalar())
     return (
         trips.withColumns({"broad": aspect.broad, "narrow": aspect.narrow})
         .join(own, ["broad", "narrow"], "left")
@@ -92,7 +111,7 @@ def _with_deviation(trips: DataFrame, norms: DataFrame, name: str, aspect: _Aspe
 
 
 def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Every trip with its signed deviation per aspect, in robust standard deviations (null without peers).
+    """Every trip with its signed deviation per aspect, in robust standard deviations of its narrowest group.
 
     ``anomaly_score`` is the largest of them in size, and ``odd_aspect`` names it once it reaches the threshold.
     """

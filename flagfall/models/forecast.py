@@ -7,6 +7,7 @@ partly delivered day cannot drag down, and is then shared out by each zone's rec
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,17 +19,22 @@ from flagfall.sources.scratch import materialize
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL, Warehouse
 
-_PATTERN_WEEKS = 26
-_LEVEL_WEEKS = 4
-_HALF_LIFE_DAYS = 120
 # A zone's own weekday pattern counts as much as the city's once it rests on this many trips per weekday.
 _PRIOR_TRIPS = 300
 
 
-def _city_forecast(history: DataFrame, start: date, known_since: date) -> DataFrame:
-    """``city_trips`` per ``weekday``: its median over half a year, scaled to the level of the last weeks."""
-    first_day = max(known_since, start - timedelta(weeks=_PATTERN_WEEKS))
-    recent = F.col("trip_day") >= start - timedelta(weeks=_LEVEL_WEEKS)
+class Recency(NamedTuple):
+    """The weeks that give the city's weekday pattern and its level, and how fast a zone's older trips fade."""
+
+    pattern_weeks: int = 26
+    level_weeks: int = 4
+    half_life_days: int = 120
+
+
+def _city_forecast(history: DataFrame, start: date, known_since: date, recency: Recency) -> DataFrame:
+    """``city_trips`` per ``weekday``: its median over the pattern's weeks, scaled to the level of the last ones."""
+    first_day = max(known_since, start - timedelta(weeks=recency.pattern_weeks))
+    recent = F.col("trip_day") >= start - timedelta(weeks=recency.level_weeks)
     days = (
         calendar(history.sparkSession, first_day, start - timedelta(days=1), "trip_day")
         .join(history.groupBy("trip_day").agg(F.sum("trips").alias("trips")), "trip_day", "left")
@@ -40,10 +46,10 @@ def _city_forecast(history: DataFrame, start: date, known_since: date) -> DataFr
     return days.select("weekday", (F.col("usual") * level).alias("city_trips")).distinct()
 
 
-def _zone_shares(history: DataFrame, start: date) -> DataFrame:
+def _zone_shares(history: DataFrame, start: date, half_life_days: int) -> DataFrame:
     """Per zone and ``weekday``, its ``share`` of the city and, as ``baseline_trips``, its trips last week."""
     age = F.datediff(F.lit(start), "trip_day")
-    weighted = F.col("trips") * F.pow(0.5, age / _HALF_LIFE_DAYS)
+    weighted = F.col("trips") * F.pow(0.5, age / half_life_days)
     on_weekday = F.weekday("trip_day") == F.col("weekday")
     seen = (
         history.withColumn("weekday", F.explode(F.lit(list(range(7)))))
@@ -60,7 +66,7 @@ def _zone_shares(history: DataFrame, start: date) -> DataFrame:
     return seen.withColumn("pull", pull).withColumn("share", share_within("pull", "weekday"))
 
 
-def zone_demand_forecast(trips: DataFrame, start: date, days: int = 28) -> DataFrame:
+def zone_demand_forecast(trips: DataFrame, start: date, days: int = 28, recency: Recency = Recency()) -> DataFrame:
     """The forecast for every zone known before ``start``, beside last week's trips and those that came.
 
     Only pickups before ``start`` enter the forecast.
@@ -70,9 +76,9 @@ def zone_demand_forecast(trips: DataFrame, start: date, days: int = 28) -> DataF
     known_since = history.agg(F.min("trip_day")).first()[0] or start
     horizon = calendar(trips.sparkSession, start, start + timedelta(days=days - 1), "trip_day")
     return (
-        _zone_shares(history, start)
+        _zone_shares(history, start, recency.half_life_days)
         .join(horizon.withColumn("weekday", F.weekday("trip_day")), "weekday")
-        .join(_city_forecast(history, start, known_since), "weekday", "left")
+        .join(_city_forecast(history, start, known_since, recency), "weekday", "left")
         .join(daily.where(F.col("trip_day") >= start), ["pu_location_id", "trip_day"], "left")
         .select(
             "pu_location_id",
@@ -84,8 +90,10 @@ def zone_demand_forecast(trips: DataFrame, start: date, days: int = 28) -> DataF
     )
 
 
-def store_forecast(warehouse: Warehouse, trips: DataFrame, start: date, days: int = 28) -> Table:
+def store_forecast(
+    warehouse: Warehouse, trips: DataFrame, start: date, days: int = 28, recency: Recency = Recency()
+) -> Table:
     """Store :func:`zone_demand_forecast` in place of the earlier forecast."""
     table = warehouse.table(FINAL, "zone_demand_forecast")
-    table.replace(zone_demand_forecast(trips, start, days))
+    table.replace(zone_demand_forecast(trips, start, days, recency))
     return table

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +28,13 @@ def fit_on_cells(
     """Fit ``learner`` to trips that were grouped by their features, each cell weighing as many as it holds.
 
     The trips are then read once, and the encoders and the solver's iterations read only the cells.
-    A category that is null or was never seen gets no weight of its own and falls back on the intercept.
+    Null is a category like any other. One that was never seen gets no weight and falls back on the intercept.
     """
-    indexed, encoded = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
+    named, indexed, encoded = ([f"{name}_{form}" for name in categories] for form in ("name", "index", "flags"))
+    naming = ", ".join(f"coalesce('=' || {name}, 'null') AS {alias}" for name, alias in zip(categories, named))
     stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indexed, handleInvalid="keep"),
+        SQLTransformer(statement=f"SELECT *, {naming} FROM __THIS__"),
+        StringIndexer(inputCols=named, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded),
         VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
         learner,

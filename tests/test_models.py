@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.models import anomalies, duration, forecast, profiles, queries, tariff
+from flagfall.models import anomalies, duration, forecast, profiles, queries, tariff, tipping
 from flagfall.schema import PICKUP
 from flagfall.sources.dataset import Dataset
 from tests.comparing import bag, fetch, values
@@ -133,7 +133,7 @@ def test_planted_anomalies_are_found_and_explained(spark):
         usual(2, 2.0, vendorid=12, seconds=86_000),
         usual(2, 2.0, vendorid=13, seconds=0.5),
         usual(2, 2.0, vendorid=14, fare_amount=80.0, ratecodeid=None),
-        usual(2, 70.0, vendorid=15, pulocationid=999),
+        usual(2, 100.0, vendorid=15, pulocationid=999, seconds=300),
     ]
     scored = anomalies.score_trips(trips_frame(spark, [usual() for _ in range(200)] + planted), norms)
     assert bag(scored, "vendor_id", "odd_aspect") == {
@@ -142,8 +142,11 @@ def test_planted_anomalies_are_found_and_explained(spark):
         (12, "duration"): 1,
         (13, "duration"): 1,
         (14, "fare"): 1,
-        (15, None): 1,
+        (15, "duration"): 1,
     }
+    # A trip that is its group's only member must not become its own norm.
+    trips = trips_frame(spark, [usual(2) for _ in range(100)] + planted[-1:])
+    assert values(anomalies.score_trips(trips, anomalies.learn_norms(trips)).where("is_anomaly"), "vendor_id") == [15]
 
 
 def test_few_real_trips_are_anomalies_but_all_day_long_ones_are(spark, medium_tables):
@@ -151,3 +154,12 @@ def test_few_real_trips_are_anomalies_but_all_day_long_ones_are(spark, medium_ta
     assert [(len(scored),)] == fetch("SELECT count(*) FROM trips", medium_tables)
     assert 0 < scored.is_anomaly.mean() < 0.02
     assert scored.is_anomaly[scored.trip_duration > 1200].all()
+    assert scored.is_anomaly[scored.trip_distance > 3 * scored.trip_duration + 10].all()
+    assert scored.filter(like="_deviation").notna().all(axis=None)
+
+
+def test_tips_are_predicted_without_any_rate_code_or_listed_zone(spark, small_tables):
+    trips = trips_frame(spark, [trip(ratecodeid=None, tip_amount=tip) for tip in (0.0, 1.0, 2.0, 3.0)])
+    no_zones = Dataset(spark, small_tables).zones().limit(0)
+    predicted = tipping.predict_tips(tipping.train_tip_model(trips, no_zones), trips, no_zones)
+    assert values(predicted, "tip_probability") == pytest.approx([0.75] * 4, abs=0.01)
