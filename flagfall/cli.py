@@ -15,18 +15,19 @@ from flagfall.plans.compaction import compact_raw
 from flagfall.plans.corrections import MergeConflictError, apply_corrections
 from flagfall.plans.extract import FIRST_MONTH, extract_plan
 from flagfall.plans.monthly import run_monthly
-from flagfall.plans.raw_load import load_raw
+from flagfall.plans.raw_load import load_raw, next_stamp
 from flagfall.plans.rollback import roll_back_load
 from flagfall.plans.staging import adopt, backfill_months, preview_rebuild
-from flagfall.plans.transform import run_transform
+from flagfall.plans.transform import report_on_staging, run_transform
 from flagfall.quality.not_null import DataTestError, require_not_null
 from flagfall.registry import ready_made_queries
-from flagfall.reports.views import VIEWS, define_views
+from flagfall.reports.views import VIEWS, define_views, read_period
 from flagfall.schema import RAW_SCHEMA, TRIP_SCHEMA
 from flagfall.session import build_session
 from flagfall.sources.landing import LandingFolder
-from flagfall.sources.warehouse import FINAL, Warehouse
+from flagfall.sources.warehouse import FINAL, RAW, STAGING, Warehouse
 from flagfall.streaming import aggregates, daily_close, ingest, spells
+from flagfall.streaming.follow import follow_landing
 from flagfall.streaming.runner import drain, file_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -42,6 +43,15 @@ STREAMS = {
     "spells": spells.track_busy_spells,
     "close": daily_close.close_days,
 }
+# The tables that gain partitions with every batch.
+LEDGERS = (
+    (RAW, "distinct_trips"),
+    (STAGING, "charge_ledger"),
+    (STAGING, "refund_ledger"),
+    (STAGING, "summary_ledger"),
+    (STAGING, "late_trips"),
+    (FINAL, "daily_postings"),
+)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -118,14 +128,27 @@ def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job handle the files of raw rows that have arrived since it last ran."""
     job = STREAMS[args.job]
-    raw = file_stream(spark, args.source, RAW_SCHEMA, aggregates.STATE_PARTITIONS.get(job))
+    raw = file_stream(spark, args.source, RAW_SCHEMA, args.state_partitions or aggregates.STATE_PARTITIONS.get(job))
     drain(job(_warehouse(spark, args), raw))
 
 
-def follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append to raw the landed files that this command has not yet seen. They must all have one layout."""
-    landed = ingest.landing_stream(LandingFolder(spark, args.landing), spark.read.parquet(args.layout).schema)
-    drain(ingest.ingest_files(_warehouse(spark, args), landed, args.load_time))
+def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry the landed files that this command has not yet seen into raw and staging, whatever their layouts."""
+    warehouse, landing = _warehouse(spark, args), LandingFolder(spark, args.landing)
+    drain(follow_landing(warehouse, landing, lambda _: next_stamp(warehouse, args.load_time)))
+    return report_on_staging(warehouse)
+
+
+def fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the many batches of the tables that streams and summaries only append to."""
+    warehouse = _warehouse(spark, args)
+    for layer, name in LEDGERS:
+        warehouse.table(layer, name).fold()
+
+
+def split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """From now on store staging's days apart, so that a corrected trip rewrites its day and not its month."""
+    _warehouse(spark, args).split_staging_by_day()
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,10 +159,8 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read one of the standing reports."""
-    warehouse = _warehouse(spark, args)
-    define_views(warehouse)
-    return warehouse.view(args.view)
+    """Read one of the standing reports, over all days or a period."""
+    return read_period(_warehouse(spark, args), args.view, args.first_day, args.last_day)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -197,10 +218,17 @@ def _parser() -> argparse.ArgumentParser:
     add(backfill, loading, result).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     add(compact, stored)
     add(rollback, stored).add_argument("stamp", type=datetime.fromisoformat, help="the load's time")
-    add(stream, stored, source).add_argument("job", choices=STREAMS)
-    add(follow, loading).add_argument("--layout", required=True, help="a Parquet file that has the files' schema")
+    streaming = add(stream, stored, source)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("--state-partitions", type=int, metavar="N", help="most tasks for a new checkpoint's state")
+    add(follow, loading, result)
+    add(fold, stored)
+    add(split, stored)
     add(unused, stored)
-    add(report, stored, result).add_argument("view", choices=VIEWS)
+    reporting = add(report, stored, result)
+    reporting.add_argument("view", choices=VIEWS)
+    for end in ("--first-day", "--last-day"):
+        reporting.add_argument(end, type=date.fromisoformat, metavar="YYYY-MM-DD")
     add(sql, stored, result).add_argument("statement")
     querying = add(query, result)
     querying.add_argument("query", choices=sorted(ready_made_queries()), metavar="QUERY", help="one of %(choices)s")

@@ -6,7 +6,7 @@ zone, which shifts times in the hour that summer time skips. Nothing here makes
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +80,21 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_code_of(time: Column | str) -> Column:
+    """The time's year and month as one number, such as 202411."""
+    return F.year(day_of(time)) * 100 + F.month(day_of(time))
+
+
+def on_days(time: Column | str, first_day: date, last_day: date) -> Column:
+    """Whether the time lies on one of these days or between them. The least and the greatest date set no limit."""
+    time, within = as_column(time), F.lit(True)
+    if first_day > date.min:
+        within &= time >= wall_clock(datetime.combine(first_day, datetime.min.time()))
+    if last_day < date.max:
+        within &= time <= wall_clock(datetime.combine(last_day, datetime.max.time()))
+    return within
+
+
 def months_apart(start: Column | str, end: Column | str) -> Column:
     """Calendar months from start to end, ignoring the days."""
     first, last = day_of(start), day_of(end)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import one_row_each, record
 from flagfall.functions.numbers import int_div, sum_or_zero
 from flagfall.operators.joins import lookup_join
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import Passes, materialize
 
 _STEPS_PER_PASS = 10
 # A path's length and hops are packed into one integer, whose minimum is the shortest path with fewest hops.
@@ -88,10 +88,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     state = first_step.union(leaving_start).toDF("node", "mass", "change")
     leaves, arrives = F.col("node").eqNullSafe(F.col("src")), F.col("dst").alias("node")
     carried = [F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("mass", "change")]
+    store = Passes("walk")
     while True:
         for _ in range(_STEPS_PER_PASS):
             state = state.join(chances, leaves).groupBy(arrives).agg(*carried)
-        state = materialize(state, "walk")
+        state = store(state)
         change, jumped = state.agg(sum_or_zero(F.abs("change")), sum_or_zero("mass", F.col("node").isNull())).first()
         if change * damping / (1 - damping) < tolerance:
             score = F.coalesce("mass", F.lit(0.0)) + F.lit(jumped) / max(node_count, 1)
@@ -107,7 +108,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     cost, hops = F.col("cost"), F.col("cost") % _HOP_RANGE
     different = F.col("src") != F.col("dst")
     direct = edges.where(different).select("src", "dst", (F.col("length") * _HOP_RANGE + 1).alias("cost"))
-    best, covered = materialize(direct, "paths"), 1
+    store = Passes("paths")
+    best, covered = store(direct), 1
     # The join's output is far larger than its input, so the input's size must not decide the parallelism.
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     while not (frontier := best.where(hops == covered)).isEmpty():
@@ -118,6 +120,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .select("src", "dst", F.col("cost_before") + cost)
             .where(different)
         )
-        best = materialize(best.union(longer).groupBy("src", "dst").agg(F.min(cost).alias("cost")), "paths")
+        best = store(best.union(longer).groupBy("src", "dst").agg(F.min(cost).alias("cost")))
         covered *= 2
     return best.select("src", "dst", int_div(cost, _HOP_RANGE).alias("length"), hops.cast("int").alias("hops"))

@@ -30,6 +30,12 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def broadcast_if_few(rows: DataFrame, entries: int | None = None) -> DataFrame:
+    """Have narrow, stored ``rows`` broadcast if they hold few ``entries`` (by default one each); else leave them."""
+    entries = rows.count() if entries is None else entries
+    return F.broadcast(rows) if entries <= MAX_BROADCAST_KEYS else rows
+
+
 def crowded_months(keys_per_month: Mapping[int, int]) -> list[int]:
     """The fewest months that must be left out for the keys of all other months to fit one broadcast."""
     months = sorted(keys_per_month, key=keys_per_month.get)
@@ -37,6 +43,11 @@ def crowded_months(keys_per_month: Mapping[int, int]) -> list[int]:
     return [month for month, total in zip(months, totals) if total > MAX_BROADCAST_KEYS]
 
 
+def at_times_of(held: DataFrame, few: DataFrame, time_column: str) -> DataFrame:
+    """The ``held`` rows whose time occurs among the ``few``, which the caller has counted."""
+    return held.join(F.broadcast(few.select(time_column)), time_column, "left_semi")
+
+
 def possible_matches(held: DataFrame, batch: DataFrame, time_column: str) -> DataFrame:
     """Narrow ``held`` down, without shuffling it, to a part that has all rows whose time occurs in ``batch``.
 

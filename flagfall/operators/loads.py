@@ -32,8 +32,13 @@ def stamped_at(moment: datetime) -> Column:
     return (F.col(STAMP) >= wall_clock(second)) & (F.col(STAMP) < wall_clock(second + timedelta(seconds=1)))
 
 
-def load_group(raw: DataFrame, groups: int) -> Column:
-    """Numbers from 0 that split the loads, in stamp order, into at most ``groups`` parts of similar size."""
-    shares = [part / groups for part in range(1, groups)]
-    borders = raw.agg(F.percentile_approx(STAMP, shares, accuracy=100)).first()[0] if shares else None
-    return sum(((F.col(STAMP) > wall_clock(border)).cast("int") for border in sorted(set(borders or []))), F.lit(0))
+def load_group(raw: DataFrame, groups: int, *, whole_loads: bool = True) -> Column:
+    """Numbers from 0 that split the loads, in stamp order, into ``groups`` parts with equally many loads.
+
+    With fewer loads than that, each is a part. Without ``whole_loads``, the rows are then dealt by their hash instead.
+    """
+    stamps = sorted(stamp for (stamp,) in raw.select(STAMP).dropna().distinct().collect())
+    if len(stamps) < groups and not whole_loads:
+        return F.pmod(F.xxhash64(*raw.columns), groups)
+    firsts = {len(stamps) * part // groups for part in range(groups)} - {0}
+    return sum(((F.col(STAMP) >= wall_clock(stamps[first])).cast("int") for first in firsts), F.lit(0))

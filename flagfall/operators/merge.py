@@ -10,22 +10,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import all_present, quoted
-from flagfall.operators.joins import lookup_join
+from flagfall.functions.columns import all_present, quoted, record
+from flagfall.operators.joins import broadcast_if_few, lookup_join
+from flagfall.sources.scratch import materialize
 
 
-def contested_keys(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-    """The keys whose rows differ in ``rank``, each with its ``top_rank``. Here a null is a value like any other."""
-    return (
-        rows.groupBy(*key)
-        .agg(F.max(rank).alias("top_rank"), F.min(rank).alias("bottom_rank"))
-        .where(F.col("bottom_rank") < F.col("top_rank"))
-        .drop("bottom_rank")
-    )
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The full keys that occur at least twice, found from the key columns alone and ready to be joined."""
+    repeated = rows.where(all_present(key)).groupBy(*key).count().where(F.col("count") > 1).drop("count")
+    return broadcast_if_few(materialize(repeated, "repeated-keys"))
+
+
+def split_by_repetition(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that share their key with no other, and the rest. Most are of the first kind and need no grouping."""
+    repeated = repeated_keys(rows, key)
+    return lookup_join(rows, repeated, key, "left_anti"), lookup_join(rows, repeated, key, "left_semi")
+
+
+def contested_keys(rows: DataFrame, key: Sequence[str], rank: Column, origin: str | None = None) -> DataFrame:
+    """The keys whose rows differ in ``rank``, each with its ``top_rank``. Here a null is a value like any other.
+
+    With ``origin``, ``losers`` lists that column's values among the key's outranked rows.
+    """
+    figures = [F.max(rank).alias("top_rank"), F.min(rank).alias("bottom_rank")]
+    if origin:
+        entries = F.collect_set(record(rank=rank, origin=origin))
+        figures.append(F.filter(entries, lambda entry: entry["rank"] < F.max(rank))["origin"].alias("losers"))
+    return rows.groupBy(*key).agg(*figures).where(F.col("bottom_rank") < F.col("top_rank")).drop("bottom_rank")
+
+
+def outranked(rows: DataFrame, contested: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
+    """The rows for whose key :func:`contested_keys` found a higher rank."""
+    return lookup_join(rows, contested, key, nulls_match=True).where(rank < F.col("top_rank")).drop("top_rank")
 
 
 def without_outranked(rows: DataFrame, contested: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-    """Drop the rows for whose key :func:`contested_keys` found a higher rank."""
+    """The rows that are not :func:`outranked`."""
     ranked = lookup_join(rows, contested, key, "left", nulls_match=True)
     return ranked.where(F.coalesce(rank >= F.col("top_rank"), F.lit(True))).drop("top_rank")
 
@@ -47,14 +67,13 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     Ties fall to the remaining columns, which makes the choice independent of the input order.
     """
     rest = [name for name in rows.columns if name not in (*key, *order)]
-    keyed = (
-        rows.where(all_present(key))
-        .groupBy(F.xxhash64(*key), *key)
+    single, repeated = split_by_repetition(rows, key)
+    chosen = (
+        repeated.groupBy(F.xxhash64(*key), *key)
         .agg(F.max(F.struct(*order, *rest)).alias("kept"), F.count("*").alias("copies"))
         .select(*key, "kept.*", "copies")
     )
-    unkeyed = rows.where(~all_present(key)).withColumn("copies", F.lit(1).cast("bigint"))
-    return unkeyed.unionByName(keyed)
+    return single.withColumn("copies", F.lit(1).cast("bigint")).unionByName(chosen)
 
 
 def mark_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

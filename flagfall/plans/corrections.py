@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.cleaning import conform, is_valid, stamped, to_staging
 from flagfall.operators.merge import greatest_per_key, mark_conflicts
-from flagfall.plans.staging import stage_waiting_loads
+from flagfall.plans.staging import merge_into_staging, stage_waiting_loads
 from flagfall.schema import PICKUP, RAW_KEY, ROUTE, STAMP, TRIP_KEY
 from flagfall.session import concurrently
-from flagfall.sources.merges import append_new_records, upsert
+from flagfall.sources.merges import append_new_records
 from flagfall.sources.scratch import materialized, unique_suffix
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import STAGING, Warehouse
@@ -40,7 +40,7 @@ def apply_corrections(
         concurrently(
             warehouse.spark,
             lambda: append_new_records(set_aside, batch.where(reason.isNotNull()), name),
-            lambda: upsert(warehouse.staging, to_staging(batch.where(reason.isNull())), TRIP_KEY, name),
+            lambda: merge_into_staging(warehouse, to_staging(batch.where(reason.isNull())), name),
         )
     return set_aside
 

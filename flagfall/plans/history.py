@@ -1,7 +1,7 @@
 """What upserts overwrite: earlier versions of a trip, and earlier figures of a day.
 
-Both first reduce the rows to one per trip key and load. A window over a key therefore never holds more
-rows than there are loads, however often the key is repeated.
+Most keys occur once, and their rows pass straight through. The others are first reduced to one row per load.
+A window over a key therefore never holds more rows than there are loads, however often the key is repeated.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.metrics import trip_day
 from flagfall.functions.numbers import cents, dollars, sum_or_zero
 from flagfall.operators.loads import load_ts
+from flagfall.operators.merge import split_by_repetition
 from flagfall.schema import PICKUP, STAMP, TRIP_KEY
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import STAGING, Warehouse
@@ -23,9 +24,10 @@ STATE = ("total_amount", "fare_amount", "tip_amount", "trip_distance")
 def trip_versions(trips: DataFrame) -> DataFrame:
     """One row per stretch of loads in which a trip's amounts stayed the same (a type 2 history)."""
     by_load = Window.partitionBy(*TRIP_KEY).orderBy(STAMP)
+    single, repeated = split_by_repetition(trips.where(F.col("vendor_id").isNotNull()), TRIP_KEY)
+    only_versions = single.select(*TRIP_KEY, F.lit(1).alias("version_no"), *STATE, F.col(STAMP).alias("valid_from"))
     return (
-        trips.where(F.col("vendor_id").isNotNull())
-        .groupBy(*TRIP_KEY, STAMP)
+        repeated.groupBy(*TRIP_KEY, STAMP)
         .agg(F.max(F.struct(*STATE)).alias("state"))
         .withColumn("unchanged", F.col("state").eqNullSafe(F.lag("state").over(by_load)))
         .where(~F.col("unchanged"))
@@ -36,6 +38,7 @@ def trip_versions(trips: DataFrame) -> DataFrame:
             F.col(STAMP).alias("valid_from"),
             F.lead(STAMP).over(by_load).alias("valid_to"),
         )
+        .unionByName(only_versions, allowMissingColumns=True)
         .withColumn("is_current", F.col("valid_to").isNull())
     )
 
@@ -57,13 +60,14 @@ def daily_restatements(trips: DataFrame) -> DataFrame:
     by_revision = Window.partitionBy("trip_day").orderBy("load_ts")
 
     def change(figure: str):
-        replaced = F.when(F.col("vendor_id").isNull(), 0).otherwise(F.lag(figure, default=0).over(by_load))
-        return (F.col(figure) - replaced).alias(figure)
+        return (F.col(figure) - F.lag(figure, default=0).over(by_load)).alias(figure)
 
+    single, repeated = split_by_repetition(trips, TRIP_KEY)
     return (
-        trips.groupBy(*TRIP_KEY, load_ts())
+        repeated.groupBy(*TRIP_KEY, load_ts())
         .agg(F.count("*").alias("trips"), sum_or_zero(cents("total_amount")).alias("revenue"))
         .select(trip_day(), "load_ts", change("trips"), change("revenue"))
+        .union(single.select(trip_day(), load_ts(), F.lit(1), F.zeroifnull(cents("total_amount"))))
         .groupBy("trip_day", "load_ts")
         .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
         .select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -15,6 +15,7 @@ from flagfall.operators.loads import high_water_mark, stamped_after
 from flagfall.schema import DROPOFF, PICKUP, RAW_COMMENTS, RAW_KEY, STAMP, STAMP_FIELD
 from flagfall.sources.merges import append_unseen
 from flagfall.sources.scratch import unique_suffix
+from flagfall.sources.table import Partition
 from flagfall.sources.warehouse import Warehouse
 
 
@@ -29,6 +30,23 @@ def parse_raw_batch(batch: str) -> tuple[datetime, str]:
     return datetime.fromisoformat(latest_stamp), run
 
 
+def partitions_of(warehouse: Warehouse, run: str) -> list[Partition]:
+    """The partitions of raw that ``run`` wrote."""
+    return [partition for partition in warehouse.raw.partitions() if parse_raw_batch(partition.batch)[1] == run]
+
+
+def partitions_after(warehouse: Warehouse, mark: datetime) -> list[Partition]:
+    """The partitions of raw that can hold a stamp later than ``mark``."""
+    warehouse.raw.require()
+    return [partition for partition in warehouse.raw.partitions() if parse_raw_batch(partition.batch)[0] > mark]
+
+
+def next_stamp(warehouse: Warehouse, moment: datetime | None = None) -> datetime:
+    """The stamp for a load at ``moment``, put off if need be until a second after raw's latest load."""
+    loads = [parse_raw_batch(partition.batch)[0] for partition in warehouse.raw.partitions()]
+    return max([load_time(moment), *(stamp + timedelta(seconds=1) for stamp in loads)])
+
+
 def raw_schema_for(schemas: Iterable[T.StructType]) -> T.StructType:
     """The columns that raw needs for files of these schemas, the known ones with their descriptions.
 
@@ -62,8 +80,7 @@ def read_raw(warehouse: Warehouse, after: datetime | None = None) -> DataFrame:
     raw = warehouse.raw
     if after is None:
         return conform(raw.read())
-    later = [partition for partition in raw.partitions() if parse_raw_batch(partition.batch)[0] > after]
-    return stamped_after(conform(raw.scan(later)), after)
+    return stamped_after(conform(raw.scan(partitions_after(warehouse, after))), after)
 
 
 def prepare_load(warehouse: Warehouse, layouts: Sequence[DataFrame], *, evolve: bool = False) -> DataFrame:
@@ -86,7 +103,7 @@ def append_load(warehouse: Warehouse, landed: DataFrame, moment: datetime | None
     Whatever an earlier attempt of the same ``run`` wrote is withdrawn first, so a retry doubles nothing.
     """
     raw, stamp = warehouse.raw, load_time(moment)
-    raw.drop_partitions([partition for partition in raw.partitions() if parse_raw_batch(partition.batch)[1] == run])
+    raw.drop_partitions(partitions_of(warehouse, run))
     append_unseen(raw, stamped(landed, stamp), RAW_KEY, raw_batch(stamp, run))
 
 

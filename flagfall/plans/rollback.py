@@ -6,40 +6,36 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import load_time, wall_clock
-from flagfall.functions.columns import all_present
-from flagfall.operators.cleaning import conform, to_staging
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.loads import stamped_at
-from flagfall.schema import STAMP, TRIP_KEY
+from flagfall.schema import TRIP_KEY
+from flagfall.sources.merges import rivals_of
 from flagfall.sources.scratch import materialized, unique_suffix
+from flagfall.sources.table import BATCH, MONTH
 from flagfall.sources.warehouse import Warehouse
 
 
-def _restore_replaced_rows(warehouse: Warehouse, stamp: datetime) -> None:
-    """Give each key that staging holds from this load alone the valid raw rows of its latest earlier load."""
-    staging = warehouse.staging
+def _restore_displaced_rows(warehouse: Warehouse, stamp: datetime) -> None:
+    """Give each key that staging holds from this load alone the rows that were last taken from it."""
+    staging, batch = warehouse.staging, f"rollback-{unique_suffix()}"
     months = staging.rows_per_month(staging.read().where(stamped_at(stamp)))
-    earlier = to_staging(conform(warehouse.raw.read(months))).where(F.col(STAMP) < wall_clock(load_time(stamp)))
-    predecessors = (
-        staging.read(months)
-        .select(*TRIP_KEY, stamped_at(stamp).alias("withdrawn"))
-        .unionByName(earlier.select(*TRIP_KEY, STAMP), allowMissingColumns=True)
-        .where(all_present(TRIP_KEY))
-        .groupBy(*TRIP_KEY)
-        .agg(F.when(F.bool_and("withdrawn"), F.max(STAMP)).alias(STAMP))
-        .where(F.col(STAMP).isNotNull())
-    )
-    with materialized(predecessors, "predecessors") as wanted:
-        staging.write(lookup_join(earlier, wanted, [*TRIP_KEY, STAMP], "left_semi"), f"rollback-{unique_suffix()}")
+    displaced = warehouse.displaced.scan().where(F.col(MONTH).isin(*months) & ~stamped_at(stamp))
+    entries = displaced.select(*TRIP_KEY, BATCH, F.lit(None).cast("boolean").alias("withdrawn"))
+    for held in rivals_of(staging, displaced, batch):
+        entries = entries.union(held.select(*TRIP_KEY, F.lit(None), stamped_at(stamp)))
+    last_merge = F.when(F.bool_and("withdrawn"), F.max(BATCH)).alias(BATCH)
+    with materialized(entries.groupBy(*TRIP_KEY).agg(last_merge).dropna(), "predecessors") as wanted:
+        staging.write(lookup_join(displaced, wanted, [*TRIP_KEY, BATCH], "left_semi").drop(MONTH, BATCH), batch)
 
 
 def roll_back_load(warehouse: Warehouse, stamp: datetime) -> None:
-    """Take the rows of one load out of staging and raw, and bring back the trips that they had replaced.
+    """Take the rows of one load out of staging and raw, and bring back exactly the rows that they had replaced.
 
     Only partitions that hold rows of the load are rewritten. Every step can be repeated, so after a stop
     it is enough to call this again. The monthly run takes the load's files again once they are reissued.
     """
-    _restore_replaced_rows(warehouse, stamp)
-    for table in (warehouse.staging, warehouse.raw):
+    warehouse.staging.require()
+    if warehouse.displaced.exists():
+        _restore_displaced_rows(warehouse, stamp)
+    for table in (warehouse.displaced, warehouse.staging, warehouse.raw):
         table.withdraw(stamped_at(stamp))

@@ -7,22 +7,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.clock import clock_seconds, month_code_of
 from flagfall.functions.metrics import pickup_month
 from flagfall.operators.cleaning import conform, stamped, to_staging
 from flagfall.operators.differences import differing_rows
-from flagfall.operators.loads import high_water_mark, stamped_after
-from flagfall.plans.raw_load import import_raw, read_raw
+from flagfall.operators.loads import stamped_after
+from flagfall.plans.raw_load import import_raw, partitions_after, partitions_of, read_raw
 from flagfall.schema import PICKUP, STAMP, TRIP_KEY
 from flagfall.session import concurrently
 from flagfall.sources.merges import upsert
 from flagfall.sources.run_log import RunLog
 from flagfall.sources.scratch import materialize
-from flagfall.sources.table import Table, month_code
+from flagfall.sources.table import BATCH, MONTH, Table, month_code
 from flagfall.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +45,7 @@ def replace_staging(warehouse: Warehouse, rows: DataFrame, audit: Callable[[Data
     with RunLog(warehouse, _JOB, afresh=True) as log:
         log.remember(_START, lambda: _FROM_SCRATCH)
         warehouse.staging.replace(rows, clustered=True, audit=audit)
+        warehouse.displaced.drop()
 
 
 def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
@@ -66,10 +68,28 @@ def adopt(warehouse: Warehouse, raw: DataFrame) -> None:
     concurrently(warehouse.spark, lambda: import_raw(warehouse, raw), lambda: build_staging(warehouse, raw))
 
 
+def latest_stamp(table: Table) -> datetime | None:
+    """The latest stamp in a stored table, to the second. Only what was written since the last call is opened."""
+
+    def per_partition(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(MONTH, BATCH).agg(clock_seconds(F.max(STAMP)).alias("latest"))
+
+    seconds = [summary["latest"] for summary in table.summaries("stamps", per_partition)]
+    return max((datetime.min + timedelta(seconds=count) for count in seconds if count is not None), default=None)
+
+
+def merge_into_staging(
+    warehouse: Warehouse, trips: DataFrame, batch: str, *, latest_by: str | None = None, clustered: bool = False
+) -> None:
+    """Upsert cleaned rows by trip key, and keep the rows that they replace for a rollback."""
+    staging, displaced = warehouse.staging, warehouse.displaced
+    upsert(staging, trips, TRIP_KEY, batch, latest_by=latest_by, clustered=clustered, displaced=displaced)
+
+
 def _starting_point(staging: Table) -> str:
     if not staging.exists():
         return _FROM_SCRATCH
-    mark = high_water_mark(staging.read())
+    mark = latest_stamp(staging)
     return mark.isoformat() if mark else _EMPTY
 
 
@@ -88,8 +108,15 @@ def update_staging(warehouse: Warehouse, raw: DataFrame | None = None, *, refill
             logger.warning("%s is empty and stays so until it is rebuilt", warehouse.staging.name)
         else:
             mark = datetime.fromisoformat(start)
-            newer = read_raw(warehouse, after=mark) if raw is None else stamped_after(conform(raw), mark)
-            upsert(warehouse.staging, to_staging(newer), TRIP_KEY, log.name, clustered=True)
+            if raw is not None or partitions_after(warehouse, mark):
+                newer = read_raw(warehouse, after=mark) if raw is None else stamped_after(conform(raw), mark)
+                merge_into_staging(warehouse, to_staging(newer), log.name, clustered=True)
+
+
+def stage_load(warehouse: Warehouse, run: str) -> None:
+    """Upsert the valid rows that one ``run`` appended to raw, whatever their stamp. This may be repeated."""
+    trips = to_staging(conform(warehouse.raw.scan(partitions_of(warehouse, run))))
+    merge_into_staging(warehouse, trips, run, clustered=True)
 
 
 def stage_waiting_loads(warehouse: Warehouse) -> None:
@@ -103,12 +130,14 @@ def backfill_months(
 ) -> DataFrame:
     """Replace the given pickup months of staging by the valid ``landed`` rows picked up in them.
 
-    No file of another month is touched. Returns each month's rows before and after, from the stored table.
+    No row of another month changes. Returns each month's rows before and after, from the stored table.
     """
     stage_waiting_loads(warehouse)
     staging = warehouse.staging
     before = materialize(staging.read().groupBy(pickup_month()).agg(F.count("*").alias("rows_before")), "backfill")
-    staging.replace(to_staging(stamped(conform(landed), moment)), {month_code(month) for month in months})
+    codes = {month_code(month) for month in months}
+    staging.replace(to_staging(stamped(conform(landed), moment)), codes)
+    warehouse.displaced.withdraw(month_code_of(PICKUP).isin(*codes))
     after = (
         staging.read()
         .groupBy(pickup_month())

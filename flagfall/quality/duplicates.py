@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import SECOND_MICROS, clock_micros
-from flagfall.functions.columns import all_present
 from flagfall.operators.joins import lookup_join
+from flagfall.operators.merge import repeated_keys
 from flagfall.operators.proximity import with_proximity_group, without_loners
 from flagfall.schema import DETAIL_COLUMNS, DROPOFF, PICKUP, RAW_KEY, ROUTE, STAMP, TRIP_COLUMNS
 from flagfall.sources.scratch import materialize
@@ -20,8 +20,7 @@ KEY_EXTENSIONS = ("pulocationid", "dolocationid", "trip_distance", "total_amount
 
 def with_repeated_key(raw: DataFrame) -> DataFrame:
     """The rows whose full trip key occurs at least twice, found from the key columns alone."""
-    repeated = raw.where(all_present(RAW_KEY)).groupBy(*RAW_KEY).count().where(F.col("count") > 1).drop("count")
-    return lookup_join(raw, materialize(repeated, "repeated-keys"), RAW_KEY, "left_semi")
+    return lookup_join(raw, repeated_keys(raw, RAW_KEY), RAW_KEY, "left_semi")
 
 
 def duplicate_key_report(raw: DataFrame) -> DataFrame:
@@ -48,13 +47,17 @@ def trip_key_candidates(raw: DataFrame, extensions: Sequence[str] = KEY_EXTENSIO
     """
     added = len(extensions) - F.bit_count(F.grouping_id())
     candidates = [[*RAW_KEY, *extensions[:count]] for count in range(len(extensions) + 1)]
-    versions = F.col("versions")
+    versions, names = F.col("versions"), F.lit([",".join(key) for key in candidates])
+    # A key with one version counts for nothing, but gives its candidate a row.
+    unambiguous = raw.sparkSession.tvf.explode(names).withColumn("versions", F.lit(1))
     return (
         with_repeated_key(raw)
         .select(*TRIP_COLUMNS)
         .distinct()
         .groupingSets(candidates, *RAW_KEY, *extensions)
-        .agg(F.lit([",".join(key) for key in candidates])[added].alias("key_columns"), F.count("*").alias("versions"))
+        .agg(names[added].alias("key_columns"), F.count("*").alias("versions"))
+        .select("key_columns", "versions")
+        .union(unambiguous)
         .groupBy("key_columns")
         .agg(F.count_if(versions > 1).alias("ambiguous_keys"), F.sum(versions - 1).alias("surplus_versions"))
     )

@@ -9,6 +9,7 @@ from flagfall.functions.clock import HOUR_SECONDS, clock_seconds
 from flagfall.functions.columns import record
 from flagfall.functions.numbers import int_div
 from flagfall.schema import PICKUP, STAMP
+from flagfall.sources.scratch import materialize
 
 
 def _silences(trips: DataFrame) -> DataFrame:
@@ -23,15 +24,17 @@ def _silences(trips: DataFrame) -> DataFrame:
         F.max(PICKUP).alias("last_pickup"),
         F.max(STAMP).alias("last_load"),
     )
-    # These windows see one row per vendor and clock hour.
-    latest_first, vendor = Window.orderBy(F.desc("hour")), Window.partitionBy("vendor_id")
-    from_here_on = F.sum("trips").over(latest_first)
-    later = from_here_on - F.sum("trips").over(latest_first.rangeBetween(Window.currentRow, Window.currentRow))
+    hours = materialize(hours, "vendor-hours")
+    # The city's windows see one row per clock hour.
+    from_here_on, vendor = F.sum(F.sum("trips")).over(Window.orderBy(F.desc("hour"))), Window.partitionBy("vendor_id")
+    city = hours.groupBy("hour").agg(
+        from_here_on.alias("from_here_on"),
+        (from_here_on - F.sum("trips")).alias("later"),
+        F.sum(F.sum("trips")).over(Window.partitionBy()).alias("all_trips"),
+    )
     others_meanwhile = F.col("later") - F.lead("from_here_on", default=0).over(vendor.orderBy("hour"))
     own = F.sum("trips").over(vendor)
-    return hours.withColumns(
-        {"from_here_on": from_here_on, "later": later, "all_trips": F.sum("trips").over(Window.partitionBy())}
-    ).withColumns(
+    return hours.join(city, "hour").withColumns(
         {
             "next_pickup": F.lead("first_pickup").over(vendor.orderBy("hour")),
             "missed_trips": F.zeroifnull(others_meanwhile * F.try_divide(own, F.col("all_trips") - own)),

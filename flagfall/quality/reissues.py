@@ -5,22 +5,17 @@ A version is a distinct combination of the 20 trip columns, in which null equals
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_of
-from flagfall.functions.columns import all_present, names_where, one_row_each, record
+from flagfall.functions.columns import all_present, names_where
 from flagfall.functions.metrics import trip_day
-from flagfall.functions.numbers import sum_or_zero
 from flagfall.operators.joins import possible_matches
 from flagfall.schema import DETAIL_COLUMNS, DROPOFF, FILE_NAME, PICKUP, RAW_KEY, TRIP_COLUMNS
-from flagfall.sources.landing import file_names, monthly_file_name
-
-_FILES_PER_PASS = 16
+from flagfall.sources.landing import monthly_file_name
 
 
 def _side_by_side(raw: DataFrame, landed: DataFrame) -> DataFrame:
@@ -37,45 +32,25 @@ def _could_match(raw: DataFrame, landed: DataFrame) -> DataFrame:
     return possible_matches(raw.where(all_present(RAW_KEY)), landed.where(all_present(RAW_KEY)), PICKUP)
 
 
-def _outcomes_per_key(raw: DataFrame, landed: DataFrame, files: Sequence[str]) -> DataFrame:
-    """For each of the files, trip key and outcome, the landed ``row_count``.
-
-    Each file's copies of a version are counted in a column of their own, so that whole rows are shuffled
-    only once and neither a join nor a window is needed.
-    """
-    landed = landed.where(F.col(FILE_NAME).isin(files))
-    counters = {f"file_{position}": name for position, name in enumerate(files)}
-    keyed = all_present(RAW_KEY)
-    otherwise = F.when(~keyed, "null_key").when(F.bool_or("held"), "changed").otherwise("new")
-    outcomes = [
-        record(file_name=F.lit(name), outcome=outcome, row_count=sum_or_zero(counter, among))
-        for counter, name in counters.items()
-        for outcome, among in ((F.lit("unchanged"), F.col("held")), (otherwise, ~F.col("held")))
-    ]
-    return (
-        _side_by_side(_could_match(raw, landed), landed)
-        .groupBy(*TRIP_COLUMNS)
-        .agg(
-            F.bool_or(_is_held()).alias("held"),
-            *[F.count_if(F.col(FILE_NAME) == name).alias(counter) for counter, name in counters.items()],
-        )
-        .groupBy(*RAW_KEY)
-        .agg(one_row_each(*outcomes))
-        .where(F.col("row_count") > 0)
-    )
-
-
 def merge_preview(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """What loading each file would do, in rows and keys per ``outcome``.
 
     ``null_key`` and ``new`` rows would be added. ``unchanged`` rows are in raw already. ``changed`` rows
     differ from every held row of their key, and the insert-only load would drop them all the same.
     """
-    # Without any file, a pass over a name that matches nothing still gives the result its columns.
-    files = file_names(landed) or [""]
-    passes = (files[first : first + _FILES_PER_PASS] for first in range(0, len(files), _FILES_PER_PASS))
+    # The windows see a version once per file and a key twice, however many rows they have.
+    held = F.col("held")
+    otherwise = F.when(~all_present(RAW_KEY), "null_key").when(F.col("key_held"), "changed").otherwise("new")
     return (
-        reduce(DataFrame.union, (_outcomes_per_key(raw, landed, some) for some in passes))
+        _side_by_side(_could_match(raw, landed), landed)
+        .groupBy(*TRIP_COLUMNS, FILE_NAME)
+        .count()
+        .withColumn("held", F.bool_or(_is_held()).over(Window.partitionBy(*TRIP_COLUMNS)))
+        .groupBy(*RAW_KEY, FILE_NAME, held)
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("key_held", F.bool_or(held).over(Window.partitionBy(*RAW_KEY)))
+        .where(~_is_held())
+        .withColumn("outcome", F.when(held, "unchanged").otherwise(otherwise))
         .groupBy(FILE_NAME, "outcome")
         .agg(F.sum("row_count").alias("row_count"), F.count_if(all_present(RAW_KEY)).alias("key_count"))
     )

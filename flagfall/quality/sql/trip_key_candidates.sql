@@ -8,6 +8,7 @@ WITH versions AS (
     )
     GROUP BY added, {raw_key}, if(added >= 1, pulocationid, NULL), if(added >= 2, dolocationid, NULL),
              if(added >= 3, trip_distance, NULL), if(added >= 4, total_amount, NULL)
+    UNION ALL SELECT unnest(range(5)), 1
 )
 SELECT array_to_string([
            'vendorid', 'tpep_pickup_datetime', 'tpep_dropoff_datetime',

@@ -14,21 +14,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import all_present
-from flagfall.operators.joins import crowded_months, possible_matches
-from flagfall.operators.merge import contested_keys, new_records, without_outranked
+from flagfall.operators.joins import at_times_of, crowded_months
+from flagfall.operators.merge import contested_keys, new_records, outranked, without_outranked
 from flagfall.sources.scratch import materialized
-from flagfall.sources.table import BATCH, MONTH, Partition, Table, regrouped
+from flagfall.sources.table import BATCH, MONTH, NO_MONTH, Partition, Table, regrouped, written_by
 
 
-def _rivals(table: Table, rows: DataFrame, batch: str) -> list[Partition]:
-    """The partitions that other batches stored in the months of ``rows``."""
+def rivals_of(table: Table, rows: DataFrame, batch: str, *, nulls_match: bool = False) -> list[DataFrame]:
+    """Parts of what other batches stored, which between them hold every row that has the time of one of ``rows``.
+
+    Only the months that ``rows`` crowd are taken whole. The others are narrowed by a broadcast of the very times,
+    so that a late trip does not bring its month into a shuffle.
+    """
     others = [partition for partition in table.partitions() if partition.batch != batch]
     months = table.rows_per_month(rows) if others else {}
-    return [partition for partition in others if partition.month in months]
+    whole = [*crowded_months(months), *([NO_MONTH] if nulls_match else [])]
+    parts = []
+    if crowded := [partition for partition in others if partition.month in months and partition.month in whole]:
+        parts.append(table.scan(crowded))
+    if calm := [partition for partition in others if partition.month in months and partition.month not in whole]:
+        parts.append(at_times_of(table.scan(calm), rows.where(~table.in_months(whole)), table.time_column))
+    return parts
 
 
-def _with_held(table: Table, incoming: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
-    return incoming.unionByName(table.scan(partitions)) if partitions else incoming
+def _keep_displaced(store: Table, losers: DataFrame, key: Sequence[str], batch: str) -> None:
+    """Add a merge's ``losers`` to ``store``, under a batch name that sorts after those of all earlier merges.
+
+    A stopped attempt may have taken some of them out of their table already, so what it recorded is kept.
+    """
+    partitions = store.partitions()
+    if own := [partition for partition in partitions if partition.batch.partition("-")[2] == batch]:
+        recorded = store.scan(own).drop(MONTH, BATCH)
+        store.write(recorded.unionByName(losers.join(recorded, list(key), "left_anti")), own[0].batch)
+    else:
+        merges = max((int(partition.batch.partition("-")[0]) for partition in partitions), default=0)
+        store.write(losers, f"{merges + 1:08d}-{batch}")
 
 
 def _merge(
@@ -41,38 +61,45 @@ def _merge(
     latest_by: str | None = None,
     nulls_match: bool = False,
     clustered: bool = False,
+    displaced: Table | None = None,
 ) -> set[Partition]:
     """Of each key's held and new rows, keep the new, the first or the latest. Returns the partitions written.
 
-    A first pass over the key columns alone finds the keys that lose rows, which are usually few. Held rows
-    are rewritten only in the months of such keys, and are shuffled only in months with too many to broadcast.
+    A first pass over the key columns alone finds the keys that lose rows, which are usually few. Only partitions
+    with a losing row are rewritten, and they are shuffled only in months with too many such keys to broadcast.
     """
     can_match = F.lit(True) if nulls_match else all_present(key)
-    rivals = _rivals(table, rows.where(can_match), batch)
+    rivals = rivals_of(table, rows.where(can_match), batch, nulls_match=nulls_match)
     if not rivals and not latest_by:
         return table.write(rows, batch, clustered=clustered)
-    incoming, is_new = table.place(rows, batch), F.col(BATCH) == batch
+    incoming, is_new = table.place(rows, batch), written_by(batch)
     by_arrival = ~is_new if first_wins else is_new
     rank = F.col(latest_by) if latest_by else by_arrival
-    candidates = _with_held(table, incoming, rivals).where(can_match)
-    with materialized(contested_keys(candidates, key, rank), "keys") as contested:
-        disputes = table.rows_per_month(contested)
-        outdated = [] if first_wins else [partition for partition in rivals if partition.month in disputes]
-        crowded = crowded_months(disputes)
-        is_calm = ~table.in_months(crowded)
-
-        def winners_by_broadcast(among: DataFrame) -> DataFrame:
-            if len(crowded) == len(disputes):
-                return among
-            return without_outranked(among, F.broadcast(contested.where(is_calm)), key, rank)
-
-        arriving = winners_by_broadcast(incoming.where(is_calm))
-        kept = [arriving if clustered else regrouped(arriving)]
+    candidates = reduce(DataFrame.unionByName, rivals, incoming).where(can_match)
+    with materialized(contested_keys(candidates, key, rank, None if first_wins else BATCH), "keys") as contested:
+        losers = F.array() if first_wins else F.array_distinct(F.flatten(F.collect_set("losers")))
+        disputes = table.per_month(contested).agg(F.count("*"), losers).collect()
+        losing = (Partition(month, label) for month, _, labels in disputes for label in labels)
+        outdated = [partition for partition in losing if partition.batch != batch]
+        crowded = crowded_months({month: keys for month, keys, _ in disputes})
+        is_calm, contested = ~table.in_months(crowded), contested.drop("losers")
+        few = F.broadcast(contested.where(is_calm))
+
+        arriving = incoming.where(is_calm)
+        if len(crowded) < len(disputes) and (first_wins or latest_by):
+            arriving = without_outranked(arriving, few, key, rank)
+        kept, lost = [arriving if clustered else regrouped(arriving)], []
         if calm := [partition for partition in outdated if partition.month not in crowded]:
-            kept.append(winners_by_broadcast(table.scan(calm)))
+            kept.append(without_outranked(table.scan(calm), few, key, rank))
+            lost.append(outranked(table.scan(calm), few, key, rank))
         if crowded:
-            disputed = _with_held(table, incoming, outdated).where(F.col(MONTH).isin(crowded))
+            disputed = incoming.where(~is_calm)
+            if busy := [partition for partition in outdated if partition.month in crowded]:
+                disputed = disputed.unionByName(table.scan(busy))
+                lost.append(outranked(table.scan(busy), contested, key, rank))
             kept.append(regrouped(without_outranked(disputed, contested, key, rank)))
+        if displaced and lost:
+            _keep_displaced(displaced, reduce(DataFrame.unionByName, lost).drop(MONTH, BATCH), key, batch)
         return table.rewrite(outdated, reduce(DataFrame.unionByName, kept))
 
 
@@ -92,22 +119,20 @@ def upsert(
     *,
     latest_by: str | None = None,
     clustered: bool = False,
+    displaced: Table | None = None,
 ) -> set[Partition]:
     """Let ``rows`` replace all held rows of their keys, add the others, and return the partitions written.
 
     With ``latest_by``, a key keeps the rows with the greatest value in that column, held or new.
-    ``clustered`` is as for :meth:`Table.write`.
+    The held rows that go are first added to ``displaced``. ``clustered`` is as for :meth:`Table.write`.
     """
-    return _merge(table, rows, key, batch, latest_by=latest_by, clustered=clustered)
+    return _merge(table, rows, key, batch, latest_by=latest_by, clustered=clustered, displaced=displaced)
 
 
 def append_new_records(table: Table, rows: DataFrame, batch: str) -> None:
     """Add each distinct row once, unless the table already holds one that is equal in all columns."""
-    rivals = _rivals(table, rows, batch)
-    held = table.scan(rivals).drop(MONTH, BATCH) if rivals else rows.limit(0)
-    if rivals and table.time_column:
-        held = possible_matches(held, rows, table.time_column)
-    table.write(new_records(rows, held), batch)
+    rivals = (part.drop(MONTH, BATCH) for part in rivals_of(table, rows, batch, nulls_match=True))
+    table.write(new_records(rows, reduce(DataFrame.unionByName, rivals, rows.limit(0))), batch)
 
 
 def update_figures(table: Table, figures: DataFrame, key: Sequence[str], months: Collection[int] | None = None) -> None:

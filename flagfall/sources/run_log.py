@@ -29,7 +29,7 @@ class RunLog:
         self._files = Files(warehouse.spark)
         self._folder = f"{warehouse.root}/runs/{job}"
         self._run_id = checked_label(run_id) if run_id else self._open_run(afresh)
-        self.name = f"{job}-{self._run_id}"
+        self.name, self.folder = f"{job}-{self._run_id}", f"{self._folder}/{self._run_id}"
 
     def __enter__(self) -> RunLog:
         return self
@@ -38,10 +38,13 @@ class RunLog:
         if error is None:
             self.once(_LAST_STEP, lambda: None)
 
+    def has_finished(self, step: str) -> bool:
+        return self._files.exists(self._marker(self._run_id, step))
+
     def remember(self, step: str, compute: Callable[[], Any]) -> Any:
         """The value that the first attempt to get here computed. It must fit JSON."""
         marker = self._marker(self._run_id, step)
-        if self._files.exists(marker):
+        if self.has_finished(step):
             logger.info("%s: %s (finished earlier)", self.name, step)
         else:
             logger.info("%s: %s", self.name, step)
@@ -64,6 +67,10 @@ class RunLog:
         """What each run of this job that finished ``step`` remembers of it."""
         return [json.loads(self._files.read_text(path)) for path in self._files.glob(self._folder, f"*/{step}.json")]
 
+    def times_finished(self, step: str) -> int:
+        """How many runs of this job have finished ``step``."""
+        return len(self._files.glob(self._folder, f"*/{step}.json"))
+
     def _marker(self, run_id: str, step: str) -> str:
         return f"{self._folder}/{run_id}/{step}.json"
 

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +38,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new scratch folder that is removed again after the block."""
-    folder = scratch_folder(spark, purpose)
+def _own_folder(spark: SparkSession, folder: str) -> Iterator[str]:
     try:
         yield folder
     finally:
         Files(spark).remove_own(folder)
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new scratch folder that is removed again after the block."""
+    return _own_folder(spark, scratch_folder(spark, purpose))
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(Files.literal(folder))
@@ -66,3 +69,25 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """:func:`materialize` for rows that nothing reads after the block, which then removes their folder."""
     with working_folder(rows.sparkSession, purpose) as folder:
         yield _written(rows, folder)
+
+
+@contextmanager
+def work_table(rows: DataFrame, run_folder: str) -> Iterator[DataFrame]:
+    """:func:`materialized` within a run's own folder, where its retry finds and clears what a killed attempt left."""
+    with _own_folder(rows.sparkSession, f"{run_folder}/_work") as folder:
+        Files(rows.sparkSession).remove_own(folder)
+        yield _written(rows, folder)
+
+
+class Passes:
+    """:func:`materialize` for an iteration in which each result is read only to make the next, and then removed."""
+
+    def __init__(self, purpose: str):
+        self._purpose, self._folder = purpose, None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        finished, self._folder = self._folder, scratch_folder(rows.sparkSession, self._purpose)
+        stored = _written(rows, self._folder)
+        if finished:
+            Files(rows.sparkSession).remove_own(finished)
+        return stored

@@ -9,18 +9,19 @@ So a write that fails changes nothing, running queries keep their files, and no
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flagfall.functions.clock import day_of
+from flagfall.functions.clock import day_of, month_code_of, on_days
 from flagfall.sources.files import Files
 
 MONTH = "part_month"
@@ -34,33 +35,50 @@ CURRENT = "current"
 _PARTITION_FIELDS = (T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.StringType()))
 _WRITE = "write-"
 # Markers by which a session without a lasting metastore finds the table's partitions again.
-_PUBLISHED, _DROPPED = "_PUBLISHED", "_DROPPED"
+# A whole write holds all of the table, so that no earlier one counts.
+_PUBLISHED, _DROPPED, _WHOLE = "_PUBLISHED", "_DROPPED", "_WHOLE"
+_FOLDED = "folded"
+# In a table that is split by day, this and the day of the month follow the batch's name.
+_DAY_MARK = "@"
 
 
 class Partition(NamedTuple):
+    """A month code and the value of ``part_batch``."""
+
     month: int
-    batch: str
+    label: str
 
     @classmethod
     def parse(cls, path: str) -> Partition:
         """The partition that a folder or a line of ``SHOW PARTITIONS`` names."""
-        month, batch = re.search(f"{MONTH}=([^/]+)/{BATCH}=([^/]+)$", path).groups()
-        return cls(int(month), batch)
+        month, label = re.search(f"{MONTH}=([^/]+)/{BATCH}=([^/]+)$", path).groups()
+        return cls(int(month), label)
+
+    @property
+    def batch(self) -> str:
+        return self.label.partition(_DAY_MARK)[0]
 
     def clause(self) -> str:
-        return f"PARTITION ({MONTH} = {self.month}, {BATCH} = {sql_text(self.batch)})"
+        return f"PARTITION ({MONTH} = {self.month}, {BATCH} = {sql_text(self.label)})"
 
 
 def month_code(day: date) -> int:
-    """The partition value of a day's month, such as 202411."""
-    if not FIRST_YEAR <= day.year <= LAST_YEAR:
-        raise ValueError(f"only the months of {FIRST_YEAR} to {LAST_YEAR} have partitions of their own")
+    """The code of a day's month, such as 202411."""
     return day.year * 100 + day.month
 
 
+def written_by(batch: str) -> Column:
+    """Whether a row with its partition columns belongs to ``batch``."""
+    return F.substring_index(BATCH, _DAY_MARK, 1) == batch
+
+
+def _is_far_off(month: int) -> bool:
+    return not FIRST_YEAR <= month // 100 <= LAST_YEAR
+
+
 def regrouped(placed: DataFrame) -> DataFrame:
-    """Rows shuffled by month, with large months split over many tasks, so that they make few and even files."""
-    return placed.hint("rebalance", MONTH)
+    """Rows shuffled by partition, with large ones split over many tasks, so that they make few and even files."""
+    return placed.hint("rebalance", MONTH, BATCH)
 
 
 def sql_text(value: str) -> str:
@@ -77,12 +95,16 @@ def checked_label(label: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one writer at a time. ``time_column`` decides a row's month."""
+    """A stored table with one writer at a time. ``time_column`` decides a row's month.
+
+    ``by_day`` gives each day of a batch its own partition, so that replacing a row rewrites a day and not a month.
+    """
 
     spark: SparkSession
     name: str
     location: str
     time_column: str | None = None
+    by_day: bool = False
 
     def exists(self) -> bool:
         """Whether the table exists. One that lies in its folder but is new to the catalog is registered."""
@@ -91,8 +113,7 @@ class Table:
         found = self._live_folders()
         if found:
             newest = max(found.values())
-            self._register(self.spark.read.parquet(Files.literal(newest)).schema)
-            self._point_at(found)
+            self._register(self.spark.read.parquet(Files.literal(newest)).schema, found)
         return bool(found)
 
     def require(self) -> str:
@@ -104,7 +125,7 @@ class Table:
     def create(self, schema: T.StructType) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._register(schema)
+            self._register(schema, {})
 
     @property
     def schema(self) -> T.StructType:
@@ -136,9 +157,35 @@ class Table:
         rows = self.scan()
         return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH, BATCH)
 
+    def between(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The rows of these days and all between them. Only the months that can hold such rows are opened."""
+        first_day, last_day = first_day or date.min, last_day or date.max
+        ends = month_code(first_day), month_code(last_day)
+        can_hold = F.col(MONTH).between(*ends)
+        if any(map(_is_far_off, ends)):
+            can_hold |= F.col(MONTH) == NO_MONTH
+        return self.scan().where(can_hold & on_days(self.time_column, first_day, last_day)).drop(MONTH, BATCH)
+
+    def summaries(self, name: str, summarize: Callable[[DataFrame], DataFrame]) -> list[dict[str, Any]]:
+        """One row of JSON values per partition, which ``summarize`` makes by grouping on the partition columns.
+
+        Folders never change, so the rows are kept under ``name``, and only what was written since is ever opened.
+        """
+        in_use, kept = self._folders_in_use(), self._files.glob(self.location, f"_summaries/{name}-*.json")
+        known = json.loads(self._files.read_text(kept[-1])) if kept else {}
+        if unread := {Partition.parse(folder): folder for folder in in_use - known.keys()}:
+            for row in summarize(self.scan(unread)).collect():
+                known[unread[row[MONTH], row[BATCH]]] = row.asDict()
+            current = json.dumps({folder: known[folder] for folder in in_use})
+            self._files.write_text(f"{self.location}/_summaries/{name}-{len(kept):08d}.json", current)
+        return [known[folder] for folder in in_use]
+
+    def per_month(self, rows: DataFrame) -> GroupedData:
+        """``rows`` grouped by the month code that they belong in, of which there are a few hundred at most."""
+        return rows.groupBy(self._month.alias(MONTH))
+
     def rows_per_month(self, rows: DataFrame) -> dict[int, int]:
-        """How many of ``rows`` belong in each month code, of which there are a few hundred at most."""
-        return dict(rows.groupBy(self._month.alias(MONTH)).count().collect())
+        return dict(self.per_month(rows).count().collect())
 
     def in_months(self, months: Collection[int]) -> Column:
         """Whether a row belongs in one of the month codes; never null."""
@@ -146,7 +193,10 @@ class Table:
 
     def place(self, rows: DataFrame, batch: str) -> DataFrame:
         """``rows`` with the partition columns that they would be stored under."""
-        return rows.withColumns({MONTH: self._month, BATCH: F.lit(checked_label(batch))})
+        label = F.lit(checked_label(batch))
+        if self.by_day:
+            label = F.concat_ws(_DAY_MARK, label, F.dayofmonth(day_of(self.time_column)))
+        return rows.withColumns({MONTH: self._month, BATCH: label})
 
     def overwrite_partitions(self, placed: DataFrame) -> set[Partition]:
         """Replace exactly the partitions that occur in ``placed`` and return them. A first write creates the table."""
@@ -175,27 +225,62 @@ class Table:
         clustered: bool = False,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Make ``rows`` the table's content and columns, or only the content of the given month codes.
+        """Make ``rows`` the table's content and columns, or only the content of the given months of any year.
 
         ``audit`` sees the written rows before any reader does, and can raise an error to keep the old ones.
         Other batches go once the new rows are in place; after a stop in between, call this again.
         """
-        if months is not None:
-            rows = rows.where(self.in_months(months))
         keeps_columns = self.exists() and (months is not None or self.read().dtypes == rows.dtypes)
-        schema = self.schema if keeps_columns else rows.schema
-        folder = self._store(self._arranged(rows, CURRENT, clustered), schema)
+        schema, outdated = self.schema if keeps_columns else rows.schema, set(self.partitions())
+        if months is None:
+            placed = self._arranged(rows, CURRENT, clustered)
+        else:
+            chosen = month_code_of(self.time_column).isin(*months).eqNullSafe(True)
+            placed = self._arranged(rows.where(chosen), CURRENT, clustered)
+            codes = {NO_MONTH if _is_far_off(month) else month for month in months}
+            outdated = {partition for partition in outdated if partition.month in codes}
+            if shared := [partition for partition in outdated if partition.month == NO_MONTH]:
+                placed = placed.unionByName(self.scan(shared).where(~chosen))
+        folder = self._store(placed, schema)
         if audit:
             audit(self.spark.read.schema(schema).parquet(Files.literal(folder)))
-        if not keeps_columns:
-            self.drop()
-        outdated = {partition for partition in self.partitions() if months is None or partition.month in months}
+        if keeps_columns:
+            self.drop_partitions(outdated - self._publish(folder, schema))
+            if months is None:
+                self._files.touch(f"{folder}/{_WHOLE}")
+        else:
+            self._swap_in(folder, schema)
+
+    def amend(self, batch: str, months: Collection[int], rows: DataFrame) -> None:
+        """Replace the month codes by ``rows`` that were made from them, and do so only once for each ``batch``.
+
+        The rows are stored under the batch's name before any is published. If the latest batch comes again, it
+        publishes those, and does not add itself to figures that may already contain it.
+        """
+        schema, folder = self.schema if self.exists() else rows.schema, self._folder(self._last_write())
+        receipt = f"_BATCH-{checked_label(batch)}"
+        if not self._files.exists(f"{folder}/{receipt}"):
+            folder = self._store(regrouped(self.place(rows, CURRENT)), schema)
+            self._files.write_text(f"{folder}/{receipt}", json.dumps(list(months)))
+        replaced = json.loads(self._files.read_text(f"{folder}/{receipt}"))
+        outdated = {partition for partition in self.partitions() if partition.month in replaced}
         self.drop_partitions(outdated - self._publish(folder, schema))
 
-    def withdraw(self, unwanted: Column) -> None:
+    def fold(self) -> None:
+        """Join all batches into one, except the one written last, which may still come again."""
+        if folders := self._live_folders():
+            newest = max(folders.values()).rsplit("/", 2)[0]
+            last = {partition.label for partition, folder in folders.items() if folder.startswith(newest)}
+            label = F.when(F.col(BATCH).isin(*last), F.col(BATCH)).otherwise(_FOLDED)
+            self._swap_in(self._store(regrouped(self.scan().withColumn(BATCH, label)), self.schema), self.schema)
+
+    def partitions_with(self, condition: Column, among: Collection[Partition] | None = None) -> list[Partition]:
+        """The partitions that hold a row which meets the condition."""
+        return [Partition(*row) for row in self.scan(among).where(condition).select(MONTH, BATCH).distinct().collect()]
+
+    def withdraw(self, unwanted: Column, among: Collection[Partition] | None = None) -> None:
         """Take out the rows that meet the condition, rewriting only the partitions that hold one."""
-        affected = [Partition(*row) for row in self.scan().where(unwanted).select(MONTH, BATCH).distinct().collect()]
-        if affected:
+        if self.exists() and (affected := self.partitions_with(unwanted, among)):
             self.rewrite(affected, self.scan(affected).where(~unwanted.eqNullSafe(True)))
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
@@ -214,7 +299,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and dropped partitions, which a retention job may delete while nothing writes."""
-        in_use = {"/".join(path.split("/")[-4:-1]) for path in self.scan().inputFiles()}
+        in_use = self._folders_in_use()
         folders = self._files.glob(self.location, f"{_WRITE}*/{MONTH}=*/{BATCH}=*")
         return [folder for folder in folders if folder.removeprefix(f"{self.location}/") not in in_use]
 
@@ -226,8 +311,7 @@ class Table:
     def _month(self) -> Column:
         if self.time_column is None:
             return F.lit(NO_MONTH)
-        day = day_of(self.time_column)
-        code = F.year(day) * 100 + F.month(day)
+        code = month_code_of(self.time_column)
         return F.when(code.between(FIRST_YEAR * 100, LAST_YEAR * 100 + 12), code).otherwise(NO_MONTH)
 
     def _arranged(self, rows: DataFrame, batch: str, clustered: bool) -> DataFrame:
@@ -236,7 +320,7 @@ class Table:
 
     def _store(self, placed: DataFrame, schema: T.StructType) -> str:
         """Write the rows to a new folder that no reader knows of yet, and return it."""
-        folder = self._next_folder()
+        folder = self._folder(self._last_write() + 1)
         placed.to(T.StructType([*schema, *_PARTITION_FIELDS])).write.partitionBy(MONTH, BATCH).parquet(folder)
         return folder
 
@@ -247,31 +331,59 @@ class Table:
         self._files.touch(f"{folder}/{_PUBLISHED}")
         return set(written)
 
-    def _register(self, schema: T.StructType) -> None:
+    def _swap_in(self, folder: str, schema: T.StructType) -> None:
+        """Make ``folder`` the whole table. Until it is published, :meth:`exists` finds the earlier folders."""
+        self._files.touch(f"{folder}/{_WHOLE}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._files.touch(f"{folder}/{_PUBLISHED}")
+        self._register(schema, self._folders_in(folder))
+
+    def _register(self, schema: T.StructType, folders: Mapping[Partition, str]) -> None:
         columns = T.StructType([*schema, *_PARTITION_FIELDS]).toNullable().toDDL()
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet "
             f"PARTITIONED BY ({MONTH}, {BATCH}) LOCATION {sql_text(self.location)}"
         )
+        try:
+            self._add(folders)
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            raise
+
+    def _add(self, folders: Mapping[Partition, str]) -> None:
+        if clauses := [f"{partition.clause()} LOCATION {sql_text(folder)}" for partition, folder in folders.items()]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
 
     def _point_at(self, folders: Mapping[Partition, str]) -> None:
         held = set(self.partitions())
-        if new := [f"{p.clause()} LOCATION {sql_text(folder)}" for p, folder in folders.items() if p not in held]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
+        self._add({partition: folder for partition, folder in folders.items() if partition not in held})
         for partition in held & folders.keys():
             self.spark.sql(f"ALTER TABLE {self.name} {partition.clause()} SET LOCATION {sql_text(folders[partition])}")
 
-    def _next_folder(self) -> str:
-        numbers = [int(path.rpartition(_WRITE)[2]) for path in self._files.glob(self.location, f"{_WRITE}*")]
-        return f"{self.location}/{_WRITE}{max(numbers, default=0) + 1:08d}"
+    def _last_write(self) -> int:
+        writes = self._files.glob(self.location, f"{_WRITE}*")
+        return max((int(path.rpartition(_WRITE)[2]) for path in writes), default=0)
+
+    def _folder(self, write: int) -> str:
+        return f"{self.location}/{_WRITE}{write:08d}"
+
+    def _writes_marked(self, marker: str) -> list[str]:
+        return [path.removesuffix(f"/{marker}") for path in self._files.glob(self.location, f"{_WRITE}*/{marker}")]
+
+    def _folders_in_use(self) -> set[str]:
+        """The folders that the catalog points at, as paths within the table's."""
+        return {"/".join(path.split("/")[-4:-1]) for path in self.scan().inputFiles()}
 
     def _folders_in(self, write: str) -> dict[Partition, str]:
         return {Partition.parse(folder): folder for folder in self._files.glob(write, f"{MONTH}=*/{BATCH}=*")}
 
     def _live_folders(self) -> dict[Partition, str]:
         """Each partition's folder in the latest published write that has it, unless it was dropped since."""
-        latest: dict[Partition, str] = {}
-        for marker in self._files.glob(self.location, f"{_WRITE}*/{_PUBLISHED}"):
-            latest |= self._folders_in(marker.removesuffix(f"/{_PUBLISHED}"))
-        dropped = set(self._files.glob(self.location, f"{_WRITE}*/{MONTH}=*/{BATCH}=*/{_DROPPED}"))
-        return {partition: folder for partition, folder in latest.items() if f"{folder}/{_DROPPED}" not in dropped}
+        published = self._writes_marked(_PUBLISHED)
+        start = max(set(published).intersection(self._writes_marked(_WHOLE)), default="")
+        live: dict[Partition, str] = {}
+        for write in (write for write in published if write >= start):
+            live |= self._folders_in(write)
+            for marker in self._files.glob(write, f"{MONTH}=*/{BATCH}=*/{_DROPPED}"):
+                del live[Partition.parse(marker.removesuffix(f"/{_DROPPED}"))]
+        return live

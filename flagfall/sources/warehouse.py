@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from flagfall.sources.table import Table, sql_text
 RAW, STAGING, FINAL = "raw", "staging", "final"
 DEFAULT_NAMESPACE = "RAW"
 
+_BY_DAY = "_STAGING_BY_DAY"
+
 
 def layer_namespace(layer: str | None, default: str = DEFAULT_NAMESPACE) -> str:
     """A layer's namespace is its name in upper case; whatever names no layer goes to the default."""
@@ -31,6 +34,7 @@ class Warehouse:
         self.root = Files(spark).absolute(root)
         self.name = name
         self._opened: set[str] = set()
+        self._by_day = Files(spark).exists(f"{self.root}/{_BY_DAY}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -66,7 +70,17 @@ class Warehouse:
     @property
     def staging(self) -> Table:
         """The valid trips, typed and with duration, speed and tip ratio."""
-        return self.table(STAGING, "trips", PICKUP)
+        return replace(self.table(STAGING, "trips", PICKUP), by_day=self._by_day)
+
+    @property
+    def displaced(self) -> Table:
+        """The rows that upserts took out of staging, for a rollback to put back."""
+        return self.table(STAGING, "displaced_trips", PICKUP)
+
+    def split_staging_by_day(self) -> None:
+        """From now on, store staging's days apart. That pays once a day fills a file; call it between runs."""
+        Files(self.spark).touch(f"{self.root}/{_BY_DAY}")
+        self._by_day = True
 
     def register_tables(self) -> list[Table]:
         """Make every stored table known to a catalog that does not outlast its session, and return them for reading."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import clock_micros, day_of
+from flagfall.functions.clock import day_of
 from flagfall.functions.metrics import total_revenue, total_trips, trip_day
 from flagfall.functions.numbers import sum_or_zero
 from flagfall.operators.cleaning import conform, valid_trips
@@ -59,11 +59,13 @@ def _new_postings(trips: DataFrame, postings: Table) -> DataFrame:
         total_revenue(),
         F.max(F.when(F.col(PICKUP) <= F.col(STAMP), F.col(PICKUP))).alias("latest_pickup"),
     )
+    loads = figures.select("load_ts", "latest_pickup")
     if postings.exists():
-        figures = figures.unionByName(postings.read().select("load_ts", "latest_pickup"), allowMissingColumns=True)
-    # This window sees one row per day and load.
-    earlier_loads = Window.orderBy(clock_micros("load_ts")).rangeBetween(Window.unboundedPreceding, -1)
-    return figures.withColumn("clock", F.max("latest_pickup").over(earlier_loads)).where(F.col("trip_day").isNotNull())
+        loads = loads.union(postings.read().select(loads.columns))
+    # This window sees one row per load.
+    earlier_loads = Window.orderBy("load_ts").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = loads.groupBy("load_ts").agg(F.max(F.max("latest_pickup")).over(earlier_loads).alias("clock"))
+    return figures.join(clocks, "load_ts", "left")
 
 
 def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAYS) -> DataStreamWriter:

@@ -6,7 +6,7 @@ and returns what the job has stored by the end.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import clock_seconds
 from flagfall.operators.loads import load_group
 from flagfall.plans.raw_load import import_raw
+from flagfall.plans.staging import adopt
+from flagfall.plans.transform import report_on_staging
 from flagfall.schema import FILE_NAME, RAW_SCHEMA, STAMP
 from flagfall.sources.dataset import AS_OF, CURRENT_LAYOUT, Dataset
 from flagfall.sources.landing import file_names
 from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming import aggregates, daily_close, ingest, spells
-from flagfall.streaming.replay import StreamJob, replay
+from flagfall.streaming.follow import follow_landing
+from flagfall.streaming.replay import StreamJob, replay, replay_landing
 
 DELIVERIES = 3
 
 
-def _replay_raw(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
+def _replay_raw(spark: SparkSession, data_dir: str, job: StreamJob, state_partitions: int | None = None) -> Warehouse:
     raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
-    replay(warehouse, job, raw, load_group(raw, DELIVERIES), state_partitions=aggregates.STATE_PARTITIONS.get(job))
+    delivery = load_group(raw, DELIVERIES, whole_loads=False)
+    replay(warehouse, job, raw, delivery, state_partitions=state_partitions or aggregates.STATE_PARTITIONS.get(job))
     return warehouse
 
 
@@ -41,6 +45,16 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str, moment: datetime = AS_
     return warehouse.raw.read().where(F.col(FILE_NAME).isNotNull()).select(FILE_NAME, *RAW_SCHEMA.names)
 
 
+def stream_elt_run(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
+    """The staging table after the files of all layouts have landed one by one, stamped a minute apart."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    adopt(warehouse, data.raw())
+    job = partial(follow_landing, stamp=lambda earlier_files: moment + timedelta(minutes=earlier_files))
+    replay_landing(warehouse, job, list(data.layouts().values()))
+    report_on_staging(warehouse)
+    return warehouse.staging.read()
+
+
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after all raw rows have streamed through it, the latest load winning."""
     return _replay_raw(spark, data_dir, ingest.upsert_staging).staging.read()
@@ -56,9 +70,9 @@ def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.refund_table(_replay_raw(spark, data_dir, ingest.match_refunds)).read()
 
 
-def stream_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_tables(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The rows of the daily and the hourly live report, told apart by ``report``."""
-    warehouse = _replay_raw(spark, data_dir, aggregates.keep_reports)
+    warehouse = _replay_raw(spark, data_dir, aggregates.keep_reports, state_partitions)
     daily, hourly = (
         aggregates.report_table(warehouse, report).read().withColumn("report", F.lit(report))
         for report in aggregates.LIVE_REPORTS
@@ -68,9 +82,9 @@ def stream_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Reject and test-failure counts per load and vendor."""
-    return aggregates.quality_table(_replay_raw(spark, data_dir, aggregates.monitor_quality)).read()
+    return aggregates.quality_table(_replay_raw(spark, data_dir, aggregates.monitor_quality, state_partitions)).read()
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import clock_seconds
+from flagfall.functions.clock import clock_seconds, day_of, month_of
 from flagfall.functions.metrics import total_revenue, total_trips
 from flagfall.functions.numbers import int_div
 from flagfall.operators.cleaning import conform, valid_trips
 from flagfall.schema import PICKUP
+from flagfall.sources.scratch import materialized
 from flagfall.sources.table import Table
-from flagfall.sources.warehouse import FINAL, STAGING, Warehouse
+from flagfall.sources.warehouse import FINAL, Warehouse
 from flagfall.streaming.runner import batch_sink
 
 MAX_GAP_SECONDS = 1800
 
 
 def spells_table(warehouse: Warehouse) -> Table:
-    """One row per zone and spell."""
-    return warehouse.table(FINAL, "busy_spells")
+    """One row per zone and spell, in the month of its end, where the next pickups will look for it."""
+    return warehouse.table(FINAL, "busy_spells", "spell_end")
 
 
 def pickup_slots(trips: DataFrame, max_gap: int) -> DataFrame:
@@ -55,16 +56,32 @@ def join_spells(spells: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
+def _months_within_reach(table: Table, slots: DataFrame, max_gap: int) -> set[int]:
+    """The months with a stored spell that the slots may join. No spell that ended before them all is read."""
+    reach = slots.groupBy("pu_location_id", month_of("spell_start")).agg(
+        F.timestamp_add("SECOND", F.lit(-max_gap), F.min("spell_start")).alias("earliest"),
+        F.timestamp_add("SECOND", F.lit(max_gap), F.max("spell_end")).alias("latest"),
+    )
+    first_day = reach.agg(F.greatest(day_of(F.min("earliest")), F.expr("DATE '0001-01-01'"))).first()[0]
+    near = (F.col("spell_end") >= F.col("earliest")) & (F.col("spell_start") <= F.col("latest"))
+    return set(table.rows_per_month(table.between(first_day).join(reach, "pu_location_id").where(near)))
+
+
 def track_busy_spells(warehouse: Warehouse, raw: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataStreamWriter:
     """Keep the spells in which a zone's pickups follow each other within ``max_gap`` seconds.
 
-    A late pickup may bridge two stored spells, which the joined one then replaces.
+    A late pickup may bridge two stored spells, which the joined one then replaces. A batch rewrites only
+    the months of its own pickups and of the spells within their reach.
     """
-    slots = warehouse.table(STAGING, "pickup_slots")
+    table = spells_table(warehouse)
 
     def track(rows: DataFrame, batch: str) -> None:
-        slots.write(pickup_slots(rows, max_gap), batch)
-        spells_table(warehouse).write(join_spells(slots.read(), max_gap))
+        with materialized(pickup_slots(rows, max_gap), "slots") as spells:
+            months = set(table.rows_per_month(spells))
+            if months and table.exists():
+                months |= _months_within_reach(table, spells, max_gap)
+                spells = spells.unionByName(table.read(months))
+            table.amend(batch, months, join_spells(spells, max_gap))
 
     pickups = valid_trips(conform(raw)).select("pu_location_id", PICKUP, "total_amount")
     return batch_sink(warehouse, "spells", pickups, track)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flagfall import crosscheck
+from flagfall.sources.table import Partition
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -35,6 +36,11 @@ def values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).orderBy(column).collect()]
 
 
+def partitions_read(rows: DataFrame) -> set[Partition]:
+    """The stored partitions whose files the optimized plan opens."""
+    return {Partition.parse(path.rpartition("/")[0]) for path in rows.inputFiles()}
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -90,3 +90,7 @@ def test_differences_equal_those_of_the_counted_rows(spark):
     surplus = bag(new)
     surplus.subtract(bag(old))
     assert bag(differing_rows(new, old, PICKUP)) == Counter((*row, count) for row, count in surplus.items() if count)
+
+
+def test_every_key_candidate_is_reported_when_no_key_repeats(spark):
+    assert bag(trip_key_candidates(raw_frame(spark, [trip()])), "ambiguous_keys", "surplus_versions") == {(0, 0): 5}

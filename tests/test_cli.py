@@ -49,6 +49,7 @@ def test_a_migrated_warehouse_is_streamed_into_queried_and_rolled_back(flagfall,
     write_file(source / "a.parquet", [trip(), trip("2024-06-01", stamp=SECOND_LOAD)], RAW_LAYOUT)
     assert flagfall("migrate", "--source", str(source)) == flagfall("stream", "quality", "--source", str(source)) == 0
     assert answer("sql", "SELECT sum(row_count) AS seen FROM live_quality") == [{"seen": 2}]
+    assert len(answer("report", "daily_summary", "--first-day", "2024-06-01")) == 1
     assert flagfall("rollback", SECOND_LOAD.isoformat()) == 0
     assert answer("sql", "SELECT trip_hour FROM hourly_patterns") == [{"trip_hour": 8}]
     assert answer("preview") == []
@@ -58,8 +59,9 @@ def test_followed_files_are_loaded_once_and_replaced_folders_are_listed(flagfall
     landed = tmp_path / "landing" / "a.parquet"
     write_file(landed, [trip(vendorid=None)])
     for month in ("06", "07"):
-        assert flagfall("follow", "--layout", str(landed), landing="landing", month=month) == 0
-    assert flagfall("compact") == flagfall("unused") == 0
+        assert flagfall("follow", landing="landing", month=month) == 0
+    assert "not_null_vendor_id" in capsys.readouterr().out
+    assert flagfall("compact") == flagfall("fold") == flagfall("split") == flagfall("unused") == 0
     (folder,) = capsys.readouterr().out.splitlines()
     assert pq.read_table(folder.removeprefix("file:"))["file_name"].to_pylist() == ["a.parquet"]
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from flagfall.operators import joins
 from flagfall.operators.merge import contested_keys, without_outranked
 from flagfall.schema import PICKUP, RAW_KEY, STAMP
-from flagfall.sources.merges import append_new_records, append_unseen, update_figures, upsert
+from flagfall.sources.merges import append_new_records, append_unseen, rivals_of, update_figures, upsert
 from flagfall.sources.table import Partition, Table
 from flagfall.sources.warehouse import FINAL
 from tests.comparing import bag, values
@@ -83,11 +83,20 @@ def test_new_figures_replace_those_of_their_keys_even_a_null_one(spark, warehous
     assert set(bag(table.read()).items()) == {(row, 1) for row in [(1, 10), (2, 21), (None, 31), (4, 41)]}
 
 
-def test_an_upsert_rewrites_only_months_that_lose_a_row(spark, table):
-    june = [Partition(202406, "held")]
-    before = table.scan(june).select("_metadata.file_path").collect()
-    upsert(table, raw_frame(spark, [trip(EARLY), trip("2024-06-07 08:00")]), RAW_KEY, "new")
-    assert table.scan(june).select("_metadata.file_path").collect() == before
+def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, table):
+    table.write(raw_frame(spark, [trip(LATE)]), "other")
+    spared = [Partition(202406, "held"), Partition(202405, "other")]
+    before = set(table.scan(spared).inputFiles())
+    arrivals = [trip(day, stamp=SECOND_LOAD) for day in (EARLY, JUNE, "2024-06-07 08:00")]
+    upsert(table, raw_frame(spark, arrivals), RAW_KEY, "new", latest_by=STAMP)
+    assert set(table.scan(spared).inputFiles()) == before
+
+
+def test_a_late_trip_meets_only_the_held_rows_of_its_very_time(spark, table):
+    table.write(raw_frame(spark, [trip(f"2024-05-{day}") for day in range(10, 30)]), "month")
+    (rivals,) = rivals_of(table, raw_frame(spark, [trip(EARLY)]), "late")
+    assert len(rivals.collect()) == 3
+    assert "Exchange hashpartitioning" not in rivals._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_failed_upsert_leaves_the_held_rows(table, batch):

@@ -5,7 +5,6 @@ from flagfall.plans.staging import adopt
 from flagfall.schema import STAMP
 from flagfall.sources.files import Files
 from flagfall.sources.landing import LandingFolder
-from flagfall.sources.scratch import shared_folder
 from flagfall.sources.table import Table
 from flagfall.sources.warehouse import FINAL
 from tests.comparing import bag, values
@@ -37,7 +36,7 @@ def assert_loaded_once(warehouse, stamp):
     staged = {(1, FIRST_LOAD): 1, (3, stamp): 1, (4, stamp): 1}
     assert bag(warehouse.staging.read(), "fare_amount", STAMP) == staged
     assert bag(warehouse.raw.read(), "fare_amount", STAMP) == staged | {(-5, stamp): 1}
-    assert Files(warehouse.spark).glob(shared_folder(warehouse.spark), "flagfall/load-*") == []
+    assert Files(warehouse.spark).glob(warehouse.root, "runs/monthly/*/_work") == []
 
 
 def test_a_first_run_builds_all_layers_and_failed_tests_block_nothing(spark, warehouse, landing):
@@ -68,13 +67,24 @@ def test_a_new_process_finishes_a_run_that_stopped_after_any_step(filled, landin
     assert_loaded_once(reopened(filled), stamp)
 
 
-def test_rows_copied_by_a_stopped_attempt_are_not_loaded(filled, landing):
-    with stopped_at(Table, "overwrite_partitions"):
+def test_the_work_table_of_a_killed_attempt_is_neither_loaded_nor_left(spark, filled, landing, monkeypatch):
+    with monkeypatch.context() as killed, stopped_at(Table, "overwrite_partitions"):
+        killed.setattr(Files, "remove_own", lambda files, folder: None)
         run_monthly(filled, landing, SECOND_LOAD)
+    assert Files(spark).glob(filled.root, "runs/monthly/*/_work")
     run_monthly(reopened(filled), landing, THIRD_LOAD)
     assert_loaded_once(reopened(filled), THIRD_LOAD)
 
 
+def test_a_file_that_lands_after_a_failed_run_is_loaded_by_the_next(filled, landing, tmp_path):
+    with stopped_at(Table, "summaries"):
+        run_monthly(filled, landing, SECOND_LOAD)
+    write_file(tmp_path / "yellow_tripdata_2024-07.parquet", [trip("2024-07-01", fare_amount=6.0)])
+    run_monthly(filled, landing, THIRD_LOAD)
+    staged = [(1, FIRST_LOAD), (3, SECOND_LOAD), (4, SECOND_LOAD), (6, THIRD_LOAD)]
+    assert bag(filled.staging.read(), "fare_amount", STAMP) == dict.fromkeys(staged, 1)
+
+
 def test_a_later_run_reads_only_new_and_reissued_files(filled, landing, tmp_path):
     def fares_after_run(day, **options):
         run_monthly(filled, landing, THIRD_LOAD.replace(day=day), **options)

@@ -1,10 +1,12 @@
 import pytest
 
+from flagfall.operators import joins
+from flagfall.plans.corrections import apply_corrections
 from flagfall.plans.raw_load import import_raw, load_raw
 from flagfall.plans.rollback import roll_back_load
 from flagfall.plans.staging import adopt, build_staging, update_staging
 from flagfall.sources.table import Table
-from tests.comparing import values
+from tests.comparing import bag, values
 from tests.faults import stopped_at
 from tests.rows import SECOND_LOAD, THIRD_LOAD, raw_frame, trip
 
@@ -36,7 +38,7 @@ def test_replaced_trips_come_back_once_wherever_the_rollback_stops(spark, wareho
         with stopped_at(Table, stop, after=True):
             roll_back_load(warehouse, THIRD_LOAD)
     roll_back_load(warehouse, THIRD_LOAD)
-    assert (fares(warehouse.raw), fares(warehouse.staging)) == ([1, 2, 2, 3], [2, 2, 3])
+    assert (fares(warehouse.raw), fares(warehouse.staging)) == ([1, 2, 2, 3], [1, 2, 2, 3])
 
 
 def test_a_load_that_was_taken_back_makes_way_for_its_corrected_file(spark, warehouse):
@@ -45,3 +47,28 @@ def test_a_load_that_was_taken_back_makes_way_for_its_corrected_file(spark, ware
     load_raw(warehouse, [raw_frame(spark, [trip(JUNE, fare_amount=4.0)])], THIRD_LOAD)
     update_staging(warehouse)
     assert fares(warehouse.raw) == fares(warehouse.staging) == [1, 4]
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "shuffled"])
+def test_staging_returns_to_its_snapshot_even_if_the_update_was_stopped(spark, warehouse, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    build_staging(warehouse, raw_frame(spark, [*SOUND, trip(JUNE, fare_amount=4.0)]))
+    apply_corrections(warehouse, raw_frame(spark, [trip(JUNE, fare_amount=5.0)]), SECOND_LOAD.replace(day=9))
+    snapshot = bag(warehouse.staging.read())
+    with stopped_at(Table, "drop_partitions"):
+        update_staging(warehouse, raw_frame(spark, FAULTY))
+    update_staging(warehouse, raw_frame(spark, FAULTY))
+    assert fares(warehouse.staging) == [3, 20, 30, 40]
+    roll_back_load(warehouse, THIRD_LOAD)
+    assert bag(warehouse.staging.read()) == snapshot
+
+
+@pytest.mark.parametrize(
+    "steps", [{THIRD_LOAD: [3], SECOND_LOAD: [1]}, {SECOND_LOAD: [4], THIRD_LOAD: [1]}], ids=["backwards", "forwards"]
+)
+def test_loads_can_be_taken_back_in_any_order(spark, warehouse, steps):
+    for version in ({}, {"stamp": SECOND_LOAD, "fare_amount": 3.0}, {"stamp": THIRD_LOAD, "fare_amount": 4.0}):
+        update_staging(warehouse, raw_frame(spark, [trip(**{"fare_amount": 1.0} | version)]))
+    for stamp, left in steps.items():
+        roll_back_load(warehouse, stamp)
+        assert fares(warehouse.staging) == left

@@ -1,5 +1,7 @@
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from flagfall.plans.corrections import MergeConflictError, apply_corrections, store_latest_trips
 from flagfall.plans.quarantine import build_with_rejects, publish_tested
 from flagfall.plans.raw_load import load_raw
-from flagfall.plans.staging import adopt, backfill_months, build_staging, preview_rebuild, update_staging
+from flagfall.plans.staging import adopt, backfill_months, build_staging, latest_stamp, preview_rebuild, update_staging
 from flagfall.plans.stored_summary import refresh_daily_summary, summary_table
+from flagfall.plans.transform import run_transform
 from flagfall.quality.layers import catalog_check
 from flagfall.quality.queries import staging_catalog_check
 from flagfall.schema import STAGING_SCHEMA, STAMP
@@ -116,6 +119,37 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(spark, staged):
         assert (fares(staged), june_files()) == ([2, 8], before)
 
 
+def test_a_month_of_a_far_off_year_is_backfilled_like_any_other(spark, warehouse):
+    days = ["2003-01-05", "2003-02-05", "2099-01-05", MAY]
+    build_staging(warehouse, raw_frame(spark, [trip(day, fare_amount=float(n)) for n, day in enumerate(days)]))
+    for _ in range(2):
+        backfill_months(warehouse, raw_frame(spark, list(map(trip, days))), [date(2003, 1, 1)], SECOND_LOAD)
+        assert fares(warehouse) == [1, 2, 3, 10]
+
+
+def test_a_run_opens_only_what_was_written_since_the_one_before(spark, staged):
+    def made_unreadable(paths):
+        for path in paths:
+            Path(urlparse(path).path).write_text("spoiled for the test")
+
+    built = staged.staging.read().inputFiles()
+    run_transform(staged, raw_frame(spark, [trip("2024-07-01 09:00", stamp=SECOND_LOAD)]))
+    made_unreadable(built)
+    report = run_transform(staged, raw_frame(spark, [trip("2024-08-01 09:30", stamp=THIRD_LOAD, vendorid=None)]))
+    counts = {"staging": 5, "not_null_vendor_id": 2, "daily_summary": 4, "hourly_patterns": 2}
+    assert dict(report.where("row_count > 0").select("node", "row_count").collect()) == counts
+    assert latest_stamp(staged.staging) == THIRD_LOAD
+
+
+def test_a_correction_rewrites_only_its_day_once_staging_is_split(spark, warehouse):
+    warehouse.split_staging_by_day()
+    build_staging(warehouse, raw_frame(spark, [*HELD, trip("2024-05-07", fare_amount=4.0)]))
+    before, later = set(warehouse.staging.read().inputFiles()), reopened(warehouse)
+    apply_corrections(later, raw_frame(spark, [trip(MAY, fare_amount=8.0)]), SECOND_LOAD)
+    assert fares(later) == [2, 3, 4, 8]
+    assert [path.split("/")[-2] for path in before - set(later.staging.read().inputFiles())] == ["part_batch=current@6"]
+
+
 def test_quarantines_and_staging_together_hold_every_row(spark, warehouse):
     raw = raw_frame(spark, [*HELD, trip(fare_amount=-4.0)])
     assert (values(build_with_rejects(warehouse, raw).read(), "fare_amount"), fares(warehouse)) == ([-4], [1, 2, 3])

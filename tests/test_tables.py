@@ -10,9 +10,9 @@ from flagfall.schema import PICKUP
 from flagfall.sources.files import Files
 from flagfall.sources.run_log import RunLog
 from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from flagfall.sources.table import NO_MONTH, Partition, Table, month_code
+from flagfall.sources.table import NO_MONTH, Partition, Table
 from flagfall.sources.warehouse import FINAL, RAW, STAGING, Warehouse, layer_namespace
-from tests.comparing import bag, values
+from tests.comparing import bag, partitions_read, values
 from tests.faults import reopened, stopped_at
 from tests.rows import exploding, raw_frame, trip
 
@@ -36,8 +36,6 @@ def test_far_off_dates_share_one_partition(spark, warehouse):
     warehouse.raw.write(raw_frame(spark, [trip(f"{year}-05-06") for year in (1970, 2008, 2060, 9999)] + [trip(None)]))
     assert [partition.month for partition in warehouse.raw.partitions()] == [NO_MONTH]
     assert warehouse.raw.read().count() == 5
-    with pytest.raises(ValueError, match="partitions of their own"):
-        month_code(date(1970, 5, 1))
 
 
 def test_a_failed_write_changes_nothing(spark, warehouse):
@@ -87,6 +85,40 @@ def test_replace_removes_months_that_the_new_rows_lack(spark, warehouse):
     assert (table.schema.names, fares(table)) == ([PICKUP, "fare_amount"], [4.0])
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "when", "expected"),
+    [(Files, "touch", lambda files, path: path.endswith("_PUBLISHED"), [1.0]), (Table, "_add", None, [2.0])],
+)
+def test_a_stopped_change_of_columns_leaves_the_old_table_or_the_new(spark, warehouse, owner, step, when, expected):
+    warehouse.raw.write(raw_frame(spark, [trip(MAY, fare_amount=1.0)]))
+    with stopped_at(owner, step, when=when):
+        warehouse.raw.replace(raw_frame(spark, [trip(JUNE, fare_amount=2.0)]).select(PICKUP, "fare_amount"))
+    assert fares(warehouse.raw) == fares(reopened(warehouse).raw) == expected
+
+
+def test_a_period_opens_only_the_months_that_can_hold_it(spark, warehouse):
+    days = ["2003-01-01", "2024-04-30 23:59:59.999999", "2024-05-01", "2024-05-02", JUNE, "2099-01-01", None]
+    warehouse.raw.write(raw_frame(spark, [trip(day, fare_amount=float(n)) for n, day in enumerate(days)]))
+    periods = {
+        (date(2024, 5, 1), date(2024, 5, 1)): ([2], {202405}),
+        (None, date(2024, 4, 30)): ([0, 1], {NO_MONTH, 202404}),
+        (date(2024, 5, 2), None): ([3, 4, 5], {NO_MONTH, 202405, 202406}),
+    }
+    for ends, expected in periods.items():
+        rows = warehouse.raw.between(*ends)
+        assert (values(rows, "fare_amount"), {partition.month for partition in partitions_read(rows)}) == expected
+
+
+def test_folding_keeps_every_row_and_lets_the_last_batch_come_again(spark, warehouse):
+    ledger = warehouse.table(STAGING, "ledger", PICKUP)
+    for fare, batch in enumerate("cba"):
+        ledger.write(raw_frame(spark, [trip(fare_amount=float(fare))]), batch)
+    ledger.fold()
+    ledger.write(raw_frame(spark, [trip(fare_amount=2.0)]), "a")
+    assert sorted(partition.batch for partition in ledger.partitions()) == ["a", "folded"]
+    assert fares(ledger) == fares(reopened(warehouse).table(STAGING, "ledger")) == [0, 1, 2]
+
+
 def test_columns_are_added_once_whatever_their_case(spark, warehouse):
     table = warehouse.raw
     table.write(raw_frame(spark, [trip()]))
