@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import DOC_KEY, broadcast_if_few, doc_key, private_name
+from flagfall.llm.corpus import DOC_KEY, doc_key, private_name
+from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.scratch import materialize
 
 MIN_SITES = 5

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import record
-from flagfall.operators import joins
+from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.files import Files
 from flagfall.sources.scratch import materialize, unique_suffix
 
@@ -37,12 +37,6 @@ def private_name() -> str:
     return f"_{unique_suffix()}"
 
 
-def broadcast_if_few(rows: DataFrame, entries: int | None = None) -> DataFrame:
-    """Have narrow, stored ``rows`` broadcast if they hold few ``entries`` (by default one each); else leave them."""
-    entries = rows.count() if entries is None else entries
-    return F.broadcast(rows) if entries <= joins.MAX_BROADCAST_KEYS else rows
-
-
 def among(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose ``doc_key`` is in ``keys``; with ``left_anti``, the others."""
     listed = materialize(keys.select(DOC_KEY).distinct(), "document-keys").toDF(name := private_name())

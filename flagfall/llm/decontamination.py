@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import one_row_each, record
-from flagfall.llm.corpus import DOC_KEY, among, broadcast_if_few, doc_key, spread, text_or_empty
+from flagfall.llm.corpus import DOC_KEY, among, doc_key, spread, text_or_empty
+from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"

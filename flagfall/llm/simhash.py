@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flagfall.llm.corpus import DOC_KEY, among, broadcast_if_few, doc_key, spread
+from flagfall.llm.corpus import DOC_KEY, among, doc_key, spread
 from flagfall.llm.tiles import map_tiles
 from flagfall.llm.workers import block_slices, offsets_of, per_text, ranges, raw_bytes, run_starts, split_words
 from flagfall.operators.graphs import connected_components
+from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.scratch import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 3, 42

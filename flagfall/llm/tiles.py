@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import broadcast_if_few
 from flagfall.llm.workers import Batches, map_batches, whole_groups
+from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.scratch import materialize
 
 TILE_ROWS = 1024

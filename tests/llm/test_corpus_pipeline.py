@@ -27,7 +27,7 @@ def folder(spark, tmp_path_factory):
     texts += [(20, prose(20, 20_000)), (21, f"{prose(20, 20_000)} again"), (22, prose(22)), (22, prose(22))]
     texts += [(23, f"{prose(23)} {QUESTION.format('Mia', 14)}"), (24, None), (25, ""), (None, prose(26))]
     tables = {
-        "documents": ([(n, text, None, n and f"site{n}", None, 1, 2) for n, text in texts], SCHEMA),
+        "documents": ([(n, text, None, f"site{n}" if n else None, None, 1, 2) for n, text in texts], SCHEMA),
         "labels": ([(n, int(n >= 10)) for n in range(17)], "doc_id long, toxic int"),
         "benchmark": ([(0, QUESTION.format("Ann", 8))], "item_id long, text string"),
     }
