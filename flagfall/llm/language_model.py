@@ -19,7 +19,6 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 

@@ -24,7 +24,7 @@ def awkward_texts(count):
     return ["".join(chance.choices(PIECES, k=chance.randrange(14))) for _ in range(count)]
 
 
-def test_awkward_texts_encode_and_decode_as_in_the_library_also_with_a_full_memory(tokenizer_path, library, monkeypatch):
+def test_awkward_texts_are_coded_as_in_the_library_also_with_a_full_memory(tokenizer_path, library, monkeypatch):
     monkeypatch.setattr(chunks, "_REMEMBERED_CHUNKS", 500)
     codec, texts = bpe.Codec(Path(tokenizer_path).read_text(encoding="utf-8")), awkward_texts(8000)
     for part in (texts[:4000], texts[4000:]):

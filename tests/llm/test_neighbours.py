@@ -59,6 +59,7 @@ def test_a_query_gets_all_candidates_if_there_are_few(spark, size):
 
 
 def test_the_query_reaches_its_recall(spark, medium_tables):
-    vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{medium_tables}/embeddings.parquet").to_pylist()}
+    rows = pq.read_table(f"{medium_tables}/embeddings.parquet").to_pylist()
+    vectors = {row["vec_id"]: row["embedding"] for row in rows}
     expected = brute_force(vectors, [n for n in vectors if n % 100 == 0])
     assert recall(queries.embedding_neighbours(spark, medium_tables), expected) >= 0.9
