@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.alignment import union_aligned
+from flagfall.plans.archive import archive_trips
 from flagfall.plans.compaction import compact_raw
 from flagfall.plans.corrections import MergeConflictError, apply_corrections
 from flagfall.plans.extract import FIRST_MONTH, extract_plan
@@ -120,6 +121,11 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_raw(_warehouse(spark, args))
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the trips picked up before a cutoff to the archives of raw and staging."""
+    archive_trips(_warehouse(spark, args), args.cutoff)
+
+
 def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one load out of raw and staging, and bring back the trips that it replaced."""
     roll_back_load(_warehouse(spark, args), args.stamp)
@@ -217,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     add(correct, loading, result).add_argument("--strict", action="store_true", help="refuse conflicting rows")
     add(backfill, loading, result).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     add(compact, stored)
+    add(archive, stored).add_argument("cutoff", type=datetime.fromisoformat, metavar="YYYY-MM-DD")
     add(rollback, stored).add_argument("stamp", type=datetime.fromisoformat, help="the load's time")
     streaming = add(stream, stored, source)
     streaming.add_argument("job", choices=STREAMS)

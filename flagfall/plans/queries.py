@@ -5,33 +5,46 @@ Each works in a new scratch warehouse and returns rows read back from what it st
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
-from flagfall.operators.cleaning import stamped
+from flagfall.operators.cleaning import stamped, to_staging
 from flagfall.operators.loads import high_water_mark, load_group, stamped_at
 from flagfall.plans import history
+from flagfall.plans.archive import archive_report, archive_trips
 from flagfall.plans.compaction import compact_raw
 from flagfall.plans.corrections import apply_corrections, store_latest_trips
 from flagfall.plans.extract import FIRST_MONTH, extract_plan
 from flagfall.plans.monthly import run_monthly
 from flagfall.plans.quarantine import build_with_rejects, publish_tested
-from flagfall.plans.raw_load import import_raw, load_raw
+from flagfall.plans.raw_load import append_load, import_raw, load_raw, prepare_load
 from flagfall.plans.repair import store_repaired_trips
 from flagfall.plans.rollback import roll_back_load
-from flagfall.plans.staging import adopt, backfill_months, build_staging, preview_rebuild, update_staging
+from flagfall.plans.staging import adopt, backfill_months, build_staging, preview_rebuild, stage_load, update_staging
+from flagfall.plans.star import CODES, facts_with_members, publish_star
 from flagfall.plans.stored_summary import refresh_daily_summary, summary_table
 from flagfall.plans.transform import run_transform
 from flagfall.quality.layers import loads_by_layer
-from flagfall.schema import FILE_NAME, ROUTE, STAMP, TRIP_KEY
+from flagfall.reports.views import define_views, read_period
+from flagfall.schema import DROPOFF, FILE_NAME, PICKUP, ROUTE, STAMP, TRIP_KEY
 from flagfall.session import concurrently
 from flagfall.sources.dataset import ALL_LAYOUTS, AS_OF, CURRENT_LAYOUT, LEGACY_LAYOUT, TEXT_LAYOUT, Dataset
 from flagfall.sources.warehouse import Warehouse
 
+# The first and last day of what dashboards typically ask for; None leaves that end open.
+DASHBOARD_PERIODS = {
+    "day": (date(2024, 3, 10), date(2024, 3, 10)),
+    "week": (date(2024, 12, 30), date(2025, 1, 5)),
+    "quarter": (date(2024, 1, 1), date(2024, 3, 31)),
+    "until": (None, date(2023, 10, 31)),
+    "since": (date(2025, 2, 15), None),
+}
+
 
 def monthly_elt_run(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
     """The daily view after the monthly run has taken all landed files into the existing raw and staging tables."""
@@ -194,3 +207,41 @@ def failed_test_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows held back so that the published staging table passes all its tests."""
     held_back = publish_tested(Warehouse.scratch(spark), Dataset(spark, data_dir).raw())
     return held_back.read().select(*TRIP_KEY, STAMP, "total_amount", "failed_columns")
+
+
+def dashboard_period_reads(
+    spark: SparkSession, data_dir: str, periods: Mapping[str, tuple[date | None, date | None]] = DASHBOARD_PERIODS
+) -> DataFrame:
+    """The daily view for each named ``period``, read from only those months of stored staging that it needs."""
+    warehouse = Warehouse.scratch(spark)
+    build_staging(warehouse, Dataset(spark, data_dir).raw())
+    define_views(warehouse)
+    reads = (
+        read_period(warehouse, "daily_summary", *days).select(F.lit(name).alias("period"), "*")
+        for name, days in periods.items()
+    )
+    return reduce(DataFrame.union, reads)
+
+
+def history_archive(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 15), moment: datetime = AS_OF
+) -> DataFrame:
+    """Where each month's rows lie after archiving, loading the legacy files of old months, and archiving again."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    adopt(warehouse, data.raw())
+    archive_trips(warehouse, cutoff)
+    append_load(warehouse, prepare_load(warehouse, [data.table(LEGACY_LAYOUT)]), moment, LEGACY_LAYOUT)
+    stage_load(warehouse, LEGACY_LAYOUT)
+    archive_trips(warehouse, cutoff)
+    return archive_report(warehouse)
+
+
+def trip_star_schema(spark: SparkSession, data_dir: str, earlier_run: datetime = datetime(2025, 1, 15)) -> DataFrame:
+    """Every fact with its members, after the loads before the earlier time were published and then the others."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    is_earlier = F.col(STAMP) < wall_clock(earlier_run)
+    for run, loads in {"first": is_earlier, "second": ~is_earlier}.items():
+        publish_star(warehouse, to_staging(data.raw().where(loads)), data.zones(), run)
+    ends = [f"{end}_{name}" for end in ("pu", "do") for name in ("zone_key", "location_id", "zone_name", "district")]
+    measures, day = (PICKUP, DROPOFF, "trip_distance", "total_amount"), ("day_key", "trip_day", "trip_weekday")
+    return facts_with_members(warehouse).select(*measures, *day, *ends, "codes_key", *CODES)

@@ -16,7 +16,7 @@ from flagfall.schema import DROPOFF, PICKUP, RAW_COMMENTS, RAW_KEY, STAMP, STAMP
 from flagfall.sources.merges import append_unseen
 from flagfall.sources.scratch import unique_suffix
 from flagfall.sources.table import Partition
-from flagfall.sources.warehouse import Warehouse
+from flagfall.sources.warehouse import RAW, Warehouse
 
 
 def raw_batch(latest_stamp: datetime, run: str) -> str:
@@ -98,13 +98,13 @@ def prepare_load(warehouse: Warehouse, layouts: Sequence[DataFrame], *, evolve:
 
 
 def append_load(warehouse: Warehouse, landed: DataFrame, moment: datetime | None, run: str) -> None:
-    """Stamp the prepared rows and append those whose trip key raw does not hold.
+    """Stamp the prepared rows and append those whose trip key neither raw nor its archive holds.
 
     Whatever an earlier attempt of the same ``run`` wrote is withdrawn first, so a retry doubles nothing.
     """
     raw, stamp = warehouse.raw, load_time(moment)
     raw.drop_partitions(partitions_of(warehouse, run))
-    append_unseen(raw, stamped(landed, stamp), RAW_KEY, raw_batch(stamp, run))
+    append_unseen(raw, stamped(landed, stamp), RAW_KEY, raw_batch(stamp, run), also_held=warehouse.archive(RAW))
 
 
 def load_raw(

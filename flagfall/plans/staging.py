@@ -86,10 +86,10 @@ def merge_into_staging(
     upsert(staging, trips, TRIP_KEY, batch, latest_by=latest_by, clustered=clustered, displaced=displaced)
 
 
-def _starting_point(staging: Table) -> str:
-    if not staging.exists():
+def _starting_point(warehouse: Warehouse) -> str:
+    if not warehouse.staging.exists():
         return _FROM_SCRATCH
-    mark = latest_stamp(staging)
+    mark = max(filter(None, map(latest_stamp, warehouse.staged_tables())), default=None)
     return mark.isoformat() if mark else _EMPTY
 
 
@@ -101,7 +101,7 @@ def update_staging(warehouse: Warehouse, raw: DataFrame | None = None, *, refill
     raised the table's latest stamp, and a retry that trusted the table would skip the rest.
     """
     with RunLog(warehouse, _JOB) as log:
-        start = log.remember(_START, lambda: _starting_point(warehouse.staging))
+        start = log.remember(_START, lambda: _starting_point(warehouse))
         if start == _FROM_SCRATCH or (start == _EMPTY and refill_empty):
             build_staging(warehouse, raw)
         elif start == _EMPTY:

@@ -8,7 +8,7 @@ a null in the key, which makes retries and replayed stream batches safe.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def rivals_of(table: Table, rows: DataFrame, batch: str, *, nulls_match: bool =
     """
     others = [partition for partition in table.partitions() if partition.batch != batch]
     months = table.rows_per_month(rows) if others else {}
-    whole = [*crowded_months(months), *([NO_MONTH] if nulls_match else [])]
+    whole = [*crowded_months(months), *([NO_MONTH] if nulls_match or not table.time_column else [])]
     parts = []
     if crowded := [partition for partition in others if partition.month in months and partition.month in whole]:
         parts.append(table.scan(crowded))
@@ -62,6 +62,7 @@ def _merge(
     nulls_match: bool = False,
     clustered: bool = False,
     displaced: Table | None = None,
+    also_held: Table | None = None,
 ) -> set[Partition]:
     """Of each key's held and new rows, keep the new, the first or the latest. Returns the partitions written.
 
@@ -69,13 +70,14 @@ def _merge(
     with a losing row are rewritten, and they are shuffled only in months with too many such keys to broadcast.
     """
     can_match = F.lit(True) if nulls_match else all_present(key)
-    rivals = rivals_of(table, rows.where(can_match), batch, nulls_match=nulls_match)
+    holders, keyed = filter(None, (table, also_held)), rows.where(can_match)
+    rivals = [part for holder in holders for part in rivals_of(holder, keyed, batch, nulls_match=nulls_match)]
     if not rivals and not latest_by:
         return table.write(rows, batch, clustered=clustered)
     incoming, is_new = table.place(rows, batch), written_by(batch)
     by_arrival = ~is_new if first_wins else is_new
     rank = F.col(latest_by) if latest_by else by_arrival
-    candidates = reduce(DataFrame.unionByName, rivals, incoming).where(can_match)
+    candidates = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rivals, incoming).where(can_match)
     with materialized(contested_keys(candidates, key, rank, None if first_wins else BATCH), "keys") as contested:
         losers = F.array() if first_wins else F.array_distinct(F.flatten(F.collect_set("losers")))
         disputes = table.per_month(contested).agg(F.count("*"), losers).collect()
@@ -103,12 +105,20 @@ def _merge(
         return table.rewrite(outdated, reduce(DataFrame.unionByName, kept))
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: str, *, nulls_match: bool = False) -> None:
+def append_unseen(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    batch: str,
+    *,
+    nulls_match: bool = False,
+    also_held: Table | None = None,
+) -> None:
     """Insert-only merge: add the rows whose key the table lacks. The first write wins; no file is rewritten.
 
-    The batch's rows are not compared with each other, so its repeats all go in.
+    Keys in ``also_held`` count as the table's. The batch's rows are not compared with each other, so repeats all go in.
     """
-    _merge(table, rows, key, batch, first_wins=True, nulls_match=nulls_match)
+    _merge(table, rows, key, batch, first_wins=True, nulls_match=nulls_match, also_held=also_held)
 
 
 def upsert(

@@ -77,6 +77,14 @@ class Warehouse:
         """The rows that upserts took out of staging, for a rollback to put back."""
         return self.table(STAGING, "displaced_trips", PICKUP)
 
+    def archive(self, layer: str) -> Table:
+        """The old trips that were moved out of raw or staging."""
+        return self.table(layer, "archived_trips", PICKUP)
+
+    def staged_tables(self) -> list[Table]:
+        """Staging, and its archive if there is one."""
+        return [self.staging, *filter(Table.exists, [self.archive(STAGING)])]
+
     def split_staging_by_day(self) -> None:
         """From now on, store staging's days apart. That pays once a day fills a file; call it between runs."""
         Files(self.spark).touch(f"{self.root}/{_BY_DAY}")

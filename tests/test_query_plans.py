@@ -1,13 +1,18 @@
 """The properties of the physical plans on which the cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from flagfall.models.anomalies import score_trips, store_norms
 from flagfall.operators.cleaning import to_staging
+from flagfall.plans.staging import build_staging
 from flagfall.registry import ready_made_queries
+from flagfall.reports.views import read_period
 from flagfall.sources.dataset import Dataset
+from tests.comparing import partitions_read
+from tests.rows import raw_frame, trip
 
 # The shuffles that each report may take. Only the first can grow with the trips; the others move its totals.
 SHUFFLES = {
@@ -57,6 +62,13 @@ def test_a_view_reads_only_its_columns_and_filters_in_the_scan(spark, small_tabl
     assert "LessThanOrEqual(trip_distance,100.0)" in re.search("PushedFilters: (.*)", plan)[1]
 
 
+def test_the_report_of_one_day_opens_one_month(spark, warehouse, plan_of):
+    build_staging(warehouse, raw_frame(spark, [trip("2024-05-06"), trip("2024-06-06"), trip("2003-01-01")]))
+    report = read_period(warehouse, "daily_summary", date(2024, 5, 6), date(2024, 5, 6))
+    assert "<= 202405" in re.search("PartitionFilters: (.*)", plan_of(report))[1]
+    assert [partition.month for partition in partitions_read(report)] == [202405]
+
+
 def test_cleaning_needs_no_shuffle(spark, small_tables, plan_of):
     assert "Exchange" not in operators(plan_of(to_staging(Dataset(spark, small_tables).raw())))
 

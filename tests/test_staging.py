@@ -147,7 +147,7 @@ def test_a_correction_rewrites_only_its_day_once_staging_is_split(spark, warehou
     before, later = set(warehouse.staging.read().inputFiles()), reopened(warehouse)
     apply_corrections(later, raw_frame(spark, [trip(MAY, fare_amount=8.0)]), SECOND_LOAD)
     assert fares(later) == [2, 3, 4, 8]
-    assert [path.split("/")[-2] for path in before - set(later.staging.read().inputFiles())] == ["part_batch=current@6"]
+    assert {path.split("/")[-2] for path in before - set(later.staging.read().inputFiles())} == {"part_batch=current@6"}
 
 
 def test_quarantines_and_staging_together_hold_every_row(spark, warehouse):
