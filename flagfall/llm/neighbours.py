@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,11 +94,21 @@ def _scan(queries: pa.RecordBatch, k: int, batches: Batches) -> Batches:
         yield _first(pa.concat_batches(found), k)
 
 
-def _route(tree: Broadcast, visits: int, batches: Batches) -> Batches:
+def _visited(tree: KMeansTree, sizes: Mapping[int, int], query: np.ndarray, visits: int, k: int) -> Iterator[int]:
+    """The query's best leaves: ``visits`` of them, and then more until they hold ``k`` vectors beside its own."""
+    held = 0
+    for count, leaf in enumerate(tree.best_bins(query), 1):
+        yield leaf
+        held += sizes.get(leaf, 0)
+        if count >= visits and held > k:
+            return
+
+
+def _route(tree_and_sizes: Broadcast, visits: int, k: int, batches: Batches) -> Batches:
     """Each query once for every ``block`` that it visits, with its ``leaves`` there."""
     for batch in batches:
         for row, query in enumerate(_matrix(batch)):
-            leaves = np.sort(np.fromiter(islice(tree.value.best_bins(query), visits), np.int32))
+            leaves = np.sort(np.fromiter(_visited(*tree_and_sizes.value, query, visits, k), np.int32))
             starts = run_starts(blocks := leaves // _LEAVES_PER_BLOCK)
             copies = batch.take(np.full(len(starts), row)).append_column("block", pa.array(blocks[starts]))
             yield copies.append_column("leaves", pa.ListArray.from_arrays(np.append(starts, len(leaves)), leaves))
@@ -169,10 +179,10 @@ class TreeIndex:
         """Each query's ``k`` nearest in its ``visits`` best leaves: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the exact distance in double precision, and ties go to the smaller id. A vector with the query's
-        own id is no neighbour. An empty index finds nothing.
+        own id is no neighbour. A query gets fewer than ``k`` rows only if the whole index has no more.
         """
-        queries = self._queries(queries)
-        route = partial(_route, queries.sparkSession.sparkContext.broadcast(self.tree), visits)
+        queries, sizes = self._queries(queries), dict(self.filed.groupBy("leaf").count().collect())
+        route = partial(_route, queries.sparkSession.sparkContext.broadcast((self.tree, sizes)), visits, k)
         routed = map_batches(queries, route, f"{queries.schema.toDDL()}, block int, leaves array<int>")
         residents = self.filed.withColumn("block", (F.col("leaf") / _LEAVES_PER_BLOCK).cast("int"))
         rows = residents.unionByName(materialize(routed, "routed-queries"), allowMissingColumns=True)

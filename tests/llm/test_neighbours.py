@@ -38,6 +38,7 @@ def test_calibrated_visits_carry_over_to_other_queries_and_all_leaves_give_the_e
     visits, expected = index.calibrate(asked, sample_size=40), list(brute_force(vectors, range(0, 3000, 20)))
     assert visits < index.tree.leaves / 3
     assert recall(index.search(asked, visits), expected) >= 0.9
+    assert index.search(asked, visits=1, k=50).count() == 150 * 50
     monkeypatch.setattr(tiles, "TILE_ROWS", 100)
     assert tuples(index.search(asked, index.tree.leaves)) == expected
 
