@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ from flagfall.llm.workers import (
     run_starts,
     split_words,
     text_blocks,
-    text_slices,
 )
 from flagfall.sources.scratch import materialized
 
@@ -58,6 +57,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # A feature is considered if toxic texts have it three times as often as clean ones, with p < 0.001 in a G-test.
 _LEAST_LIFT, _LEAST_G = 3, 10.83
 _MAX_SWEEPS, _TOLERANCE = 60, 1e-3
+_SWAPS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -134,10 +134,10 @@ def _swap_products(known: pa.Array, identity_terms: Sequence[Sequence[str]], bat
     for block in text_blocks(batches):
         naming = pc.match_substring_regex(block["text"], rf"(^|\PL)({any_term})(\PL|$)", ignore_case=True)
         products: Counter = Counter()
-        for text in block["text"].filter(naming).to_pylist():
-            sentences = pa.array([side for pair in counterfactuals(text, identity_terms) for side in pair], pa.string())
-            lists = (_feature_lists(sentences[some], known).to_pylist() for some in text_slices(sentences))
-            sets = (set(features) for some in lists for features in some)
+        texts = block["text"].filter(naming).to_pylist()
+        sides = (side for text in texts for pair in counterfactuals(text, identity_terms) for side in pair)
+        while sentences := list(islice(sides, 2 * _SWAPS_AT_ONCE)):
+            sets = map(set, _feature_lists(pa.array(sentences), known).to_pylist())
             for before, after in zip(sets, sets):
                 change = [(feature, 1 if feature in after else -1) for feature in before ^ after]
                 products.update({(row, column): a * b for (row, a), (column, b) in product(change, change)})
