@@ -62,9 +62,10 @@ def widespread_lines(
     certain = n_sites > min_sites + margin
     counted = (
         _sightings(docs, site)
+        .distinct()
         .join(broadcast_if_few(estimates.where(~certain).select("line_hash")), "line_hash", "left_semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
+        .agg(F.count("*").alias("n_sites"), F.lit(True).alias("exact"))
     )
     return estimates.where(certain).withColumn("exact", F.lit(False)).union(counted.where(n_sites >= min_sites))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import one_row_each, record
 from flagfall.llm.corpus import DOC_KEY, among, doc_key, spread, text_or_empty
+from flagfall.operators import joins
 from flagfall.operators.joins import broadcast_if_few
 from flagfall.sources.scratch import materialize
 
@@ -36,6 +37,8 @@ SENTENCE_OPENERS = """after all an and are as at before but by calculate can com
     these they this to was we were what when where which while who why with you""".split()
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{N}%$€£¥°]"
+# The Bloom filter has at most 2**20 blocks of 64 bits, in which a window sets three.
+_FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -117,6 +120,21 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _known_windows(rows: DataFrame, windows: DataFrame, count: int) -> DataFrame:
+    """The ``rows`` whose hash is that of one of the benchmark's ``count`` windows.
+
+    If those are too many to broadcast, a Bloom filter of them is, so that few of the rows have to be shuffled.
+    """
+    hashes = windows.select("window_hash")
+    if count <= joins.MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(hashes), "window_hash", "left_semi")
+    block = F.shiftrightunsigned("window_hash", 64 - _FILTER_BITS)
+    bits = F.expr(" | ".join(f"(1L << int((window_hash >> {6 * probe}) & 63))" for probe in range(3)))
+    blocks = hashes.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
+    may_be_known = (block == F.col("block")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return rows.join(F.broadcast(blocks), may_be_known, "left_semi").join(hashes, "window_hash", "left_semi")
+
+
 def _is_slot(token: Column) -> Column:
     return token["kind"].isin(NUMBER, NAME, UNIT)
 
@@ -167,8 +185,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
     widths = widths or [matching.window]
     # The first pass moves hashes only. Slot values are cut out of just the few documents that have a hit.
-    known = broadcast_if_few(windows.select("window_hash"), count)
-    suspects = among(docs, _document_windows(docs, widths).join(known, "window_hash", "left_semi"))
+    suspects = among(docs, _known_windows(_document_windows(docs, widths), windows, count))
     hits = _document_windows(suspects, widths).join(broadcast_if_few(windows, count * matching.window), "window_hash")
     return (
         _alignments(hits)
