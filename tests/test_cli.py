@@ -62,7 +62,8 @@ def test_followed_files_are_loaded_once_and_replaced_folders_are_listed(flagfall
         assert flagfall("follow", landing="landing", month=month) == 0
     assert "not_null_vendor_id" in capsys.readouterr().out
     assert flagfall("compact") == flagfall("fold") == flagfall("split") == flagfall("unused") == 0
-    (folder,) = capsys.readouterr().out.splitlines()
+    folder, first_test_results = capsys.readouterr().out.splitlines()
+    assert "/staging/test_results/" in first_test_results
     assert pq.read_table(folder.removeprefix("file:"))["file_name"].to_pylist() == ["a.parquet"]
 
 
