@@ -43,6 +43,11 @@ def among(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
     return docs.join(broadcast_if_few(listed), doc_key() == F.col(name), how)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width of a shuffle. Naming it keeps adaptive execution from merging small but costly partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """``docs`` over all cores, if they come from so few and small files that most cores would stand idle."""
     spark, files = docs.sparkSession, docs.inputFiles()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flagfall.llm.corpus import DOC_KEY, among, doc_key, spread
+from flagfall.llm.corpus import DOC_KEY, among, doc_key, shuffle_partitions, spread
 from flagfall.llm.tiles import map_tiles
 from flagfall.llm.workers import block_slices, offsets_of, per_text, ranges, raw_bytes, run_starts, split_words
 from flagfall.operators.graphs import connected_components
@@ -134,7 +134,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     # Copies share a fingerprint, so from here on any number of them is one row. Null ids sort last.
     rank = F.struct(F.col(f"{DOC_KEY}.doc_id").isNull(), DOC_KEY)
     distinct = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("copies"))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(docs.sparkSession)
     distinct = materialize(distinct.repartition(tasks, "fingerprint"), "distinct-fingerprints")
     labels = materialize(fingerprint_classes(distinct, max_distance), "fingerprint-classes")
     shared = (

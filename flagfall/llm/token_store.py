@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from flagfall.llm import blobs
 from flagfall.llm.chunks import ChunkEncoder, share_tokenizer
-from flagfall.llm.corpus import dropping_shuffle_files, text_or_empty
+from flagfall.llm.corpus import dropping_shuffle_files, shuffle_partitions, text_or_empty
 from flagfall.llm.succinct import EliasFano, read_in_turn
 from flagfall.llm.workers import BLOCK_BYTES, Batches, block_slices, cut_bytes, map_batches, offsets_of, text_blocks
 from flagfall.sources.files import Files
@@ -152,5 +152,5 @@ class TokenStore:
 
     def documents(self) -> DataFrame:
         """From the files: ``doc_id``, ``start`` in the store, ``n_tokens``, and the ``ids`` as little-endian uint32."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.spark)
         return map_batches(self.shards().repartition(tasks), _read_shards, from_arrow_schema(_DOCUMENTS))
