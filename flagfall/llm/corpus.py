@@ -43,6 +43,15 @@ def among(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
     return docs.join(broadcast_if_few(listed), doc_key() == F.col(name), how)
 
 
+def hash_sample(rows: DataFrame, size: int, *names: str) -> DataFrame:
+    """At most ``size`` rows, the same in every run: those whose named columns hash lowest.
+
+    A top-k alone would send ``size`` rows from every task to a single one, so all but about twice that go first.
+    """
+    rank, share = F.shiftrightunsigned(F.xxhash64(*names), 1), 2 * size / max(rows.count(), 1)
+    return rows.where(rank < share * 2.0**63).orderBy(rank).limit(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's width of a shuffle. Naming it keeps adaptive execution from merging small but costly partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

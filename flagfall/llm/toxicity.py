@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import spread, text_or_empty
+from flagfall.llm.corpus import hash_sample, spread, text_or_empty
 from flagfall.llm.workers import (
     Batches,
     map_batches,
@@ -147,7 +147,7 @@ def _swap_products(known: pa.Array, identity_terms: Sequence[Sequence[str]], bat
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(limit)
+    chosen = hash_sample(verdicts.join(docs.select("doc_id").distinct(), "doc_id"), limit, "doc_id")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
