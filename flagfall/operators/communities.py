@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import sum_or_zero
 from flagfall.operators.graphs import both_ways
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import Passes, materialize
 
 _LEAST_GAIN = 1e-12
 
@@ -39,13 +39,12 @@ def _ties(edges: DataFrame) -> DataFrame:
     return materialize(ends.select("src", "dst", (F.col("weight") / total).alias("share")).union(loops), "ties")
 
 
-def _assess(ties: DataFrame, members: DataFrame) -> Grouping:
-    pulls = materialize(
+def _assess(ties: DataFrame, members: DataFrame, store: Passes) -> Grouping:
+    pulls = store(
         ties.join(members.select(F.col("node").alias("src"), "community"), "src")
         .join(members.select(F.col("node").alias("dst"), F.col("community").alias("target")), "dst")
         .groupBy(F.col("src").alias("node"), "community", "target")
-        .agg(F.sum("share").alias("share")),
-        "pulls",
+        .agg(F.sum("share").alias("share"))
     )
     inside = sum_or_zero("share", F.col("community") == F.col("target"))
     parts = pulls.groupBy("community").agg((inside - F.sum("share") ** 2).alias("part"))
@@ -87,13 +86,13 @@ def find_communities(edges: DataFrame, start: DataFrame) -> Grouping:
     The result is never worse than the start, nor than one community of all. A start that is no better
     than chance is given up for one community per node.
     """
-    ties = _ties(edges)
-    best = _assess(ties, start)
+    ties, kept, trial = _ties(edges), Passes("pulls"), Passes("pulls")
+    best = _assess(ties, start, kept)
     if best.modularity < _LEAST_GAIN:
-        best = _assess(ties, start.withColumn("community", F.col("node")))
+        best = _assess(ties, start.withColumn("community", F.col("node")), kept)
     while True:
-        attempts = (_assess(ties, regroup(best)) for regroup in (_move_nodes, _merge_communities))
+        attempts = (_assess(ties, regroup(best), trial) for regroup in (_move_nodes, _merge_communities))
         better = next((attempt for attempt in attempts if attempt.modularity > best.modularity + _LEAST_GAIN), None)
         if better is None:
             return best
-        best = better
+        best, kept, trial = better, trial, kept

@@ -5,12 +5,13 @@ A version is a distinct combination of the 20 trip columns, in which null equals
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import month_of
+from flagfall.functions.clock import on_days
 from flagfall.functions.columns import all_present, names_where
 from flagfall.functions.metrics import trip_day
 from flagfall.operators.joins import possible_matches
@@ -88,13 +89,14 @@ def ignored_corrections(raw: DataFrame, landed: DataFrame) -> DataFrame:
 def reissued_month_diff(raw: DataFrame, landed: DataFrame, month: date) -> DataFrame:
     """Rows kept, added and withdrawn per day when a month's file is issued again.
 
-    Copies are counted one by one, and a corrected row is one withdrawn and one added.
+    Copies are counted one by one, and a corrected row is one withdrawn and one added. Of a stored
+    raw table, pass just the month, from :meth:`Table.between`.
     """
-    first_day = F.lit(month.replace(day=1))
+    first_day, last_day = month.replace(day=1), month.replace(day=monthrange(month.year, month.month)[1])
     kept = F.least("old", "new")
     return (
-        _side_by_side(raw, landed.where(F.col(FILE_NAME) == monthly_file_name(first_day)))
-        .where(month_of(PICKUP) == first_day)
+        _side_by_side(raw, landed.where(F.col(FILE_NAME) == monthly_file_name(F.lit(first_day))))
+        .where(on_days(PICKUP, first_day, last_day))
         .groupBy(*TRIP_COLUMNS)
         .agg(F.count_if(_is_held()).alias("old"), F.count_if(~_is_held()).alias("new"))
         .groupBy(trip_day())

@@ -9,7 +9,7 @@ from flagfall.quality.not_null import DataTestError, require_not_null
 from flagfall.schema import PICKUP
 from flagfall.sources.files import Files
 from flagfall.sources.run_log import RunLog
-from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from flagfall.sources.scratch import CHECKPOINT_SETTING, Passes, materialize, shared_folder
 from flagfall.sources.table import NO_MONTH, Partition, Table
 from flagfall.sources.warehouse import FINAL, RAW, STAGING, Warehouse, layer_namespace
 from tests.comparing import bag, partitions_read, values
@@ -180,6 +180,14 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in rows.inputFiles())
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    store, rows = Passes("counting"), spark.range(1)
+    for _ in range(3):
+        rows = store(rows.selectExpr("id + 1 AS id"))
+    assert values(rows, "id") == [3]
+    assert len(Files(spark).glob(shared_folder(spark), "flagfall/counting-*")) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
