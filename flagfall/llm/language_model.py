@@ -219,7 +219,7 @@ class TrigramModel:
             parcels = map_batches(vocabulary.prepare(docs), model._tasks.count_trigrams, "shard long, trigrams binary")
             # Every shard gets a file, so that a missing one is an error and not a lower score.
             parcels = parcels.union(spark.range(shards, numPartitions=1).select("id", F.lit(b"")))
-            delivered = parcels.repartition("shard").sortWithinPartitions("shard")
+            delivered = parcels.repartitionById(shards, F.col("shard").cast("int"))
             size = map_batches(delivered, model._tasks.build_tries, "bytes long").agg(F.sum("bytes")).first()[0]
         settings = {"shards": shards, "smoothing": asdict(smoothing), "trie_bytes": size}
         Files(spark).write_text(f"{folder}/model.json", json.dumps(settings))

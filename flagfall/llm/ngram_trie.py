@@ -16,6 +16,7 @@ from flagfall.llm.succinct import EliasFano, PackedInts, read_in_turn
 from flagfall.llm.workers import offsets_of, run_starts
 
 _LEVEL_PARTS = (EliasFano, EliasFano, PackedInts, PackedInts)
+_PATHS_AT_ONCE = 1 << 14
 
 
 class Level(NamedTuple):
@@ -68,12 +69,22 @@ class NgramTrie:
 
     def sums_along(self, paths: np.ndarray) -> np.ndarray:
         """For each row of word ids, the sum of the values on its path, as far as the trie has that path."""
-        sums, rows, nodes = np.zeros(len(paths), np.int64), np.arange(len(paths)), np.zeros(1, np.int64)
-        for wanted, (pointers, words, codes, lift) in zip(paths.T, self._levels):
-            first_child, end = pointers[np.stack([nodes, nodes + 1])]
+        # Paths with like beginnings are searched together, so each search touches a short stretch of every level.
+        sums, order = np.empty(len(paths), np.int64), np.argsort(paths[:, 0] << 24 | paths[:, 1] & 0xFFFFFF)
+        for start in range(0, len(paths), _PATHS_AT_ONCE):
+            rows = order[start : start + _PATHS_AT_ONCE]
+            sums[rows] = self._descend(paths.take(rows, axis=0))
+        return sums
+
+    def _descend(self, paths: np.ndarray) -> np.ndarray:
+        (sums, nodes), rows = np.zeros((2, len(paths)), np.int64), np.arange(len(paths))
+        for column, (pointers, words, codes, lift) in zip(paths.T, self._levels):
+            # A run of paths that ask one node for one word takes one search.
+            runs = run_starts(nodes, wanted := column[rows])
+            first_child, end = pointers[nodes[runs] + np.array([[0], [1]])]
             # `words` starts with a zero, so entry i is the one before child i, and entry i + 1 is the child's own.
-            entry, equal = words.successors(words[first_child] + wanted[rows] + 1)
-            found = np.flatnonzero(equal & (entry <= end))
-            rows, nodes = rows[found], entry[found] - 1
+            entry, equal = words.successors(words[first_child] + wanted[runs] + 1)
+            children = np.repeat(np.where(equal & (entry <= end), entry - 1, -1), np.diff(runs, append=len(rows)))
+            rows, nodes = rows[children >= 0], children[children >= 0]
             sums[rows] += codes[nodes] - lift[0]
         return sums
