@@ -35,7 +35,7 @@ def _line_hashes(docs: DataFrame, *carried: Column) -> DataFrame:
 
 
 def _sightings(docs: DataFrame, site: str) -> DataFrame:
-    return _line_hashes(docs, F.xxhash64(site).alias("site"))
+    return _line_hashes(docs, F.xxhash64(site).alias("site")).drop("position")
 
 
 def site_sketches(docs: DataFrame, site: str = "source") -> DataFrame:

@@ -11,13 +11,13 @@ SCHEMA = "doc_id long, text string, source string"
 
 def test_a_line_goes_for_its_sites_and_not_for_its_frequency(spark, either_join):
     rows = [(1, "Menu\nfirst\n\nMenu", "a"), (2, "second\n\n  Menu\r", "b"), (3, "Menu\n\nthird\npair", "c")]
-    rows += [(doc_id, "own footer\npair", "a") for doc_id in range(4, 9)]
+    rows += [(doc_id, "own footer\n" * doc_id + "pair", "a") for doc_id in range(4, 9)]
     cleaned = remove_boilerplate(table(spark, rows, SCHEMA), min_sites=3)
     assert tuples(cleaned, "doc_id", "text", "n_lines_removed") == [
         (1, "first\n", 2),
         (2, "second\n", 1),
         (3, "\nthird\npair", 1),
-        *[(doc_id, "own footer\npair", 0) for doc_id in range(4, 9)],
+        *[(doc_id, "own footer\n" * doc_id + "pair", 0) for doc_id in range(4, 9)],
     ]
     assert not runs_python(cleaned)
 
