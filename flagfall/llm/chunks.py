@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -17,10 +17,10 @@ from flagfall.llm.workers import cut_bytes, raw_bytes
 
 TOKEN_ID = np.dtype("<i4")
 
-# A remembered chunk takes some 130 bytes. Frequent chunks turn up early, so a full memory admits no more.
-_REMEMBERED_CHUNKS = 1 << 20
+# This holds about a million chunks. The frequent ones turn up early, so a full memory admits no more.
+_MEMORY_BYTES, _MEMORY_PIECES = 36 << 20, 256
 _LONGEST_REMEMBERED = 48
-_CHUNKS_AT_ONCE = 1 << 14
+_CHUNKS_AT_ONCE = 1 << 13
 _WHITE_SPACE = b" \t\n\r"
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -50,7 +50,7 @@ class ChunkEncoder:
         self._opens_word = _byte_class(set(range(0x21, 0x100)) - unsafe)
         self._closes_word, self._is_space = _byte_class(range(0x21, 0x7F)), _byte_class(_WHITE_SPACE)
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
         data, offsets = raw_bytes(pa.array([_PROBE]))
         probe = cut_bytes(data, self._cuts(data, offsets)).cast(pa.string()).to_pylist()
         spans_space = any(token["lstrip"] or token["rstrip"] or len(token["content"].split()) > 1 for token in added)
@@ -65,22 +65,28 @@ class ChunkEncoder:
         is_cut[at[after_word | before_word]] = is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
-        ids = list(map(self._known.get, chunks))
-        unknown = (index for index, known in enumerate(ids) if known is None)
-        while some := list(islice(unknown, _CHUNKS_AT_ONCE)):
-            for index, encoded in zip(some, self._encode([chunks[index].decode() for index in some])):
-                ids[index] = encoded
-                if len(self._known) < _REMEMBERED_CHUNKS and len(chunks[index]) <= _LONGEST_REMEMBERED:
-                    self._known[chunks[index]] = encoded
-        return pa.array(ids, pa.binary())
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        """The ids of chunks that were not known, which are remembered while there is room."""
+        ids = pa.array(self._encode(chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        if self._known.get_total_buffer_size() < _MEMORY_BYTES:
+            is_short = pc.less_equal(pc.binary_length(chunks), _LONGEST_REMEMBERED)
+            known = pa.concat_tables([self._known, pa.table({"chunk": chunks, "ids": ids}).filter(is_short)])
+            self._known = known.combine_chunks() if known["ids"].num_chunks > _MEMORY_PIECES else known
+        return ids
+
+    def _ids_of(self, chunks: pa.DictionaryArray) -> pa.Array:
+        distinct = chunks.dictionary
+        places = pc.index_in(self._known["chunk"], distinct)
+        seen, ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid()).chunks
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        for some in np.array_split(unseen, len(unseen) // _CHUNKS_AT_ONCE + 1):
+            ids.append(self._learn(distinct.take(some)))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([seen, unseen]))).take(chunks.indices)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(data, offsets) if self._may_cut else np.unique(offsets)
-        chunks = cut_bytes(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, chunk_offsets = raw_bytes(self._ids_of(distinct).take(chunks.indices))
+        ids, chunk_offsets = raw_bytes(self._ids_of(cut_bytes(data, cuts).dictionary_encode()))
         text_offsets = chunk_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
         return pa.ListArray.from_arrays(text_offsets, ids.view(TOKEN_ID))

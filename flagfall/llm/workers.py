@@ -20,9 +20,16 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays derived from a block of text are some twenty times its size.
 BLOCK_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def _offer_library(spark: SparkSession) -> None:
-    """Let workers on this machine import the library from a checkout. On a cluster it is installed anyway."""
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have rows sent to Python a block at a time, unless the session says otherwise, as both sides buffer a batch.
+
+    Also let workers on this machine import the library from a checkout. On a cluster it is installed anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*folders, root]))
@@ -30,7 +37,7 @@ def _offer_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _offer_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -52,7 +59,7 @@ def text_blocks(batches: Batches) -> Batches:
 
 def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``function`` computes from blocks of ``text``, in which null is the empty text."""
-    _offer_library(spark)
+    _prepare_workers(spark)
 
     def over_blocks(texts):
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])

@@ -25,7 +25,7 @@ def awkward_texts(count):
 
 
 def test_awkward_texts_are_coded_as_in_the_library_also_with_a_full_memory(tokenizer_path, library, monkeypatch):
-    monkeypatch.setattr(chunks, "_REMEMBERED_CHUNKS", 500)
+    monkeypatch.setattr(chunks, "_MEMORY_BYTES", 500)
     codec, texts = bpe.Codec(Path(tokenizer_path).read_text(encoding="utf-8")), awkward_texts(8000)
     for part in (texts[:4000], texts[4000:]):
         encoded, expected = codec.encode(pa.array(part)), [ids_of(library, text) for text in part]

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from flagfall.llm.corpus import hash_sample
+from flagfall.llm.workers import BLOCK_BYTES, map_batches
 from tests.llm.tables import tuples
 
 
@@ -8,3 +9,12 @@ def test_a_sample_is_the_rows_of_lowest_hash_or_all_if_they_are_few(spark):
     rows = spark.range(20_000, numPartitions=5)
     assert tuples(hash_sample(rows, 100, "id")) == tuples(rows.orderBy(F.expr("xxhash64(id) >>> 1")).limit(100))
     assert [hash_sample(spark.range(count), 100, "id").count() for count in (0, 7)] == [0, 7]
+
+
+def test_python_gets_small_batches_unless_the_session_chose_their_size(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    untouched, configured = spark.newSession(), spark.newSession()
+    configured.conf.set(setting, "1000")
+    for session in (untouched, configured):
+        map_batches(session.range(1), lambda batches: batches, "id long")
+    assert [session.conf.get(setting) for session in (untouched, configured)] == [str(BLOCK_BYTES), "1000"]
