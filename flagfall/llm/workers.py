@@ -48,8 +48,10 @@ def block_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about :data:`BLOCK_BYTES`."""
-    return block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+    """Runs of whole texts of about :data:`BLOCK_BYTES`. After each, Arrow gives back the memory that it has freed."""
+    for rows in block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_blocks(batches: Batches) -> Batches:
