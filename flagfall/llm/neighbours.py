@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.llm.corpus import hash_sample
 from flagfall.llm.kmeans_tree import KMeansTree, squared_distances
 from flagfall.llm.tiles import TILE_ROWS, map_tiles
 from flagfall.llm.workers import Batches, map_batches, run_starts
@@ -46,7 +47,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.RecordBatch:
-    sample = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
+    sample = hash_sample(vectors.select("vec_id", "embedding"), size, "vec_id").toArrow()
     return pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
 
 
