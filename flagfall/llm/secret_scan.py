@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import record
-from flagfall.llm.corpus import DOC_KEY, doc_key, spread, text_or_empty
+from flagfall.llm.corpus import DOC_KEY, doc_key, hash_sample, spread, text_or_empty
 from flagfall.llm.forest import Forest
 from flagfall.sources.scratch import materialized
 
@@ -124,7 +124,7 @@ class SecretScanner:
         labelled = findings.select(*[text_or_empty(name).alias(name) for name in _FINDING], "is_secret")
         labelled = labelled.where((F.col("value") != "") & F.col("is_secret").isNotNull())
         features = _features(dictionary)
-        sample = labelled.orderBy(F.xxhash64(*_FINDING)).limit(max_examples).withColumns(features).drop(*_FINDING)
+        sample = hash_sample(labelled, max_examples, *_FINDING).withColumns(features).drop(*_FINDING)
         with materialized(sample, "labelled-findings") as examples:
             return cls(Forest.fit(examples, list(features), "is_secret", trees, depth), dictionary)
 
