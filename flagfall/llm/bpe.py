@@ -23,11 +23,13 @@ from flagfall.functions.columns import quoted
 from flagfall.llm.chunks import TOKEN_ID, ChunkEncoder, share_tokenizer
 from flagfall.llm.corpus import spread, text_or_empty
 from flagfall.llm.merges import MergeRules
-from flagfall.llm.workers import Batches, cut_bytes, map_batches, offsets_of, text_blocks
+from flagfall.llm.workers import Batches, block_slices, cut_bytes, map_batches, offsets_of, text_blocks
 
 # Settings of a BPE model, and of an added token, that change the result in ways that are not implemented here.
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Results are several times the size of their texts, and are buffered on both sides, so they go back in parts.
+_TOKENS_PER_BATCH = 1 << 16
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -109,7 +111,8 @@ def _encode_batches(also_decode: bool, tokenizer: Broadcast, batches: Batches) -
         codec = _codec(tokenizer.value)
         ids = codec.encode(block["text"])
         encoded = block.drop_columns("text").append_column("token_ids", ids)
-        yield encoded.append_column("decoded", codec.decode(ids)) if also_decode else encoded
+        for rows in block_slices(ids.value_lengths().to_numpy(), _TOKENS_PER_BATCH):
+            yield encoded[rows].append_column("decoded", codec.decode(ids[rows])) if also_decode else encoded[rows]
 
 
 def _decode_batches(tokenizer: Broadcast, batches: Batches) -> Batches:
