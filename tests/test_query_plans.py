@@ -2,6 +2,8 @@
 
 import re
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,7 +11,7 @@ from flagfall.models.anomalies import score_trips, store_norms
 from flagfall.operators.cleaning import to_staging
 from flagfall.plans.staging import build_staging
 from flagfall.registry import ready_made_queries
-from flagfall.reports.views import read_period
+from flagfall.reports.views import define_views, read_period
 from flagfall.sources.dataset import Dataset
 from tests.comparing import partitions_read
 from tests.rows import raw_frame, trip
@@ -69,6 +71,26 @@ def test_the_report_of_one_day_opens_one_month(spark, warehouse, plan_of):
     assert [partition.month for partition in partitions_read(report)] == [202405]
 
 
+def test_a_date_filter_on_the_daily_view_leaves_other_months_unopened(spark, warehouse):
+    days = ["2003-01-01", "2009-01-01", "2024-05-06", "2024-05-31", "2024-06-06", "2059-12-31", "2060-01-01"]
+    build_staging(warehouse, raw_frame(spark, [trip(day) for day in days]))
+    define_views(warehouse)
+    assert warehouse.view("daily_summary").collect() == read_period(warehouse, "daily_summary").collect()
+
+    # Made-up damage to June's files, so that any read which opens them fails.
+    for file in Path(urlparse(warehouse.staging.location).path).glob("*/part_month=202406/*/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+    def days_with(condition):
+        return [str(row.trip_date.date()) for row in warehouse.view("daily_summary").where(condition).collect()]
+
+    assert days_with("trip_date = '2024-05-06'") == ["2024-05-06"]
+    assert days_with("trip_date BETWEEN DATE '2003-01-01' AND DATE '2024-05-31'") == days[:4]
+    assert days_with("year(trip_date) > 2024") == days[5:]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        days_with("trip_date >= '2024-06-01'")
+
+
 def test_cleaning_needs_no_shuffle(spark, small_tables, plan_of):
     assert "Exchange" not in operators(plan_of(to_staging(Dataset(spark, small_tables).raw())))
 
