@@ -100,9 +100,12 @@ def _merge(
                 disputed = disputed.unionByName(table.scan(busy))
                 lost.append(outranked(table.scan(busy), contested, key, rank))
             kept.append(regrouped(without_outranked(disputed, contested, key, rank)))
-        if displaced and lost:
+
+        def keep_lost() -> None:
             _keep_displaced(displaced, reduce(DataFrame.unionByName, lost).drop(MONTH, BATCH), key, batch)
-        return table.rewrite(outdated, reduce(DataFrame.unionByName, kept))
+
+        meanwhile = keep_lost if displaced and lost else None
+        return table.rewrite(outdated, reduce(DataFrame.unionByName, kept), meanwhile=meanwhile)
 
 
 def append_unseen(

@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flagfall.functions.clock import day_of, month_code_of, on_days
+from flagfall.session import concurrently
 from flagfall.sources.files import Files
 
 MONTH = "part_month"
@@ -198,14 +199,20 @@ class Table:
             label = F.concat_ws(_DAY_MARK, label, F.dayofmonth(day_of(self.time_column)))
         return rows.withColumns({MONTH: self._month, BATCH: label})
 
-    def overwrite_partitions(self, placed: DataFrame) -> set[Partition]:
-        """Replace exactly the partitions that occur in ``placed`` and return them. A first write creates the table."""
+    def overwrite_partitions(self, placed: DataFrame, *, meanwhile: Callable[[], None] | None = None) -> set[Partition]:
+        """Replace exactly the partitions that occur in ``placed`` and return them. A first write creates the table.
+
+        ``meanwhile`` runs while the files are written, and they are published only after it has succeeded.
+        """
         schema = self.schema if self.exists() else placed.drop(MONTH, BATCH).schema
-        return self._publish(self._store(placed, schema), schema)
+        store = partial(self._store, placed, schema)
+        return self._publish(concurrently(self.spark, store, meanwhile)[0] if meanwhile else store(), schema)
 
-    def rewrite(self, outdated: Collection[Partition], placed: DataFrame) -> set[Partition]:
+    def rewrite(
+        self, outdated: Collection[Partition], placed: DataFrame, *, meanwhile: Callable[[], None] | None = None
+    ) -> set[Partition]:
         """Like :meth:`overwrite_partitions`, and then drop what is left of the ``outdated`` partitions."""
-        written = self.overwrite_partitions(placed)
+        written = self.overwrite_partitions(placed, meanwhile=meanwhile)
         self.drop_partitions(set(outdated) - written)
         return written
 

@@ -63,6 +63,13 @@ def test_staging_returns_to_its_snapshot_even_if_the_update_was_stopped(spark, w
     assert bag(warehouse.staging.read()) == snapshot
 
 
+def test_an_update_shows_nothing_until_the_rows_that_it_replaces_are_kept(spark, warehouse):
+    build_staging(warehouse, raw_frame(spark, SOUND))
+    with stopped_at(Table, "write", when=lambda table, *_: table == warehouse.displaced):
+        update_staging(warehouse, raw_frame(spark, FAULTY))
+    assert fares(warehouse.staging) == [1, 2, 2, 3]
+
+
 @pytest.mark.parametrize(
     "steps", [{THIRD_LOAD: [3], SECOND_LOAD: [1]}, {SECOND_LOAD: [4], THIRD_LOAD: [1]}], ids=["backwards", "forwards"]
 )
