@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import one_row_each, record
 from flagfall.llm.corpus import DOC_KEY, among, doc_key, spread, text_or_empty
 from flagfall.operators import joins
-from flagfall.operators.joins import broadcast_if_few
+from flagfall.operators.joins import broadcast_if_few, lookup_join
 from flagfall.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -46,7 +46,8 @@ class Matching:
     """How much a document must share with an item.
 
     A document is contaminated if believed windows of ``window`` tokens cover ``min_tokens`` of an item's tokens, or
-    all of a shorter item. Items of fewer than ``shortest_item`` tokens occur by chance and mark nothing.
+    all of a shorter item, and as many of its own: a phrase that only the item repeats counts once. Items of fewer than
+    ``shortest_item`` tokens occur by chance and mark nothing.
     """
 
     window: int = 8
@@ -54,6 +55,10 @@ class Matching:
     shortest_item: int = 4
 
 
+def _needed_tokens(matching: Matching) -> Column:
+    return F.least("item_tokens", F.lit(matching.min_tokens))
+
+
 def _placeholder(token: Column, word: Column) -> Column:
     """What stands in the template for a ``token`` whose lower case is ``word``."""
     capitalised = (token != word) & (token != F.upper(token))
@@ -120,19 +125,28 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _known_windows(rows: DataFrame, windows: DataFrame, count: int) -> DataFrame:
-    """The ``rows`` whose hash is that of one of the benchmark's ``count`` windows.
+def _known_windows(rows: DataFrame, hashes: DataFrame, count: int) -> DataFrame:
+    """The ``rows`` joined to the benchmark's distinct ``hashes``, of which there are at most ``count``.
 
     If those are too many to broadcast, a Bloom filter of them is, so that few of the rows have to be shuffled.
     """
-    hashes = windows.select("window_hash")
     if count <= joins.MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(hashes), "window_hash", "left_semi")
+        return rows.join(F.broadcast(hashes), "window_hash")
     block = F.shiftrightunsigned("window_hash", 64 - _FILTER_BITS)
     bits = F.expr(" | ".join(f"(1L << int((window_hash >> {6 * probe}) & 63))" for probe in range(3)))
     blocks = hashes.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
     may_be_known = (block == F.col("block")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    return rows.join(F.broadcast(blocks), may_be_known, "left_semi").join(hashes, "window_hash", "left_semi")
+    return lookup_join(rows.join(F.broadcast(blocks), may_be_known, "left_semi"), hashes, ["window_hash"])
+
+
+def _suspects(rows: DataFrame, windows: DataFrame, count: int, matching: Matching) -> DataFrame:
+    """The keys of the documents whose known windows lie far enough apart to cover a leak.
+
+    A document with just one stock phrase ends here, and so is never paired with all the items that have it too.
+    """
+    reaches = windows.groupBy("window_hash").agg(F.min(_needed_tokens(matching) - F.col("width")).alias("reach"))
+    far_enough = F.max("at") - F.min("at") >= F.min("reach")
+    return _known_windows(rows, reaches, count).groupBy(DOC_KEY).agg(far_enough.alias("suspect")).where("suspect")
 
 
 def _is_slot(token: Column) -> Column:
@@ -184,20 +198,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     windows = materialize(_item_windows(benchmark, matching), "benchmark-windows")
     count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
     widths = widths or [matching.window]
-    # The first pass moves hashes only. Slot values are cut out of just the few documents that have a hit.
-    suspects = among(docs, _known_windows(_document_windows(docs, widths), windows, count))
+    # The first pass moves hashes only. Slot values are cut out of just the few documents with enough hits.
+    suspects = among(docs, _suspects(_document_windows(docs, widths), windows, count, matching))
     hits = _document_windows(suspects, widths).join(broadcast_if_few(windows, count * matching.window), "window_hash")
+    in_item, in_document = F.collect_set("place"), F.collect_set(F.col("place") + F.col("shift"))
     return (
         _alignments(hits)
         .withColumn("place", F.explode_outer("covered"))
         .dropna(subset="place")
         .groupBy(DOC_KEY, "item", "item_tokens")
         .agg(
-            F.size(F.collect_set("place")).alias("matched_tokens"),
+            F.least(F.size(in_item), F.size(in_document)).alias("matched_tokens"),
             F.min("first_token").alias("first_token"),
             F.max("changed_slots").alias("changed_slots"),
         )
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
+        .where(F.col("matched_tokens") >= _needed_tokens(matching))
     )
 
 

@@ -39,6 +39,14 @@ def test_short_items_must_match_whole_and_bare_figures_exactly(spark):
     assert tuples(find_leaks(docs, items), "doc_id", "item_id") == [(0, 1), (3, 3)]
 
 
+def test_a_phrase_that_only_the_item_repeats_counts_once(spark):
+    phrase, other = "which of the following is the best answer", "pick one letter and write it down below"
+    items = benchmark(spark, (1, f"{phrase} today, and {phrase} tomorrow"), (2, f"{other} before the bell rings again"))
+    texts = [f"We asked {phrase} to that.", f"{phrase} you may ask, so {other}", f"Say {phrase} today, and {phrase}."]
+    leaks = find_leaks(table(spark, list(enumerate(texts))), items)
+    assert tuples(leaks, "doc_id", "item_id", "matched_tokens") == [(2, 1, 18)]
+
+
 def test_odd_rows(spark):
     rows = [(None, ITEM), (None, "clean"), (1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (3, "clean")]
     rows += [(4, "filler " * 200_000 + ITEM)]
