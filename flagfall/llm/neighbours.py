@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import hash_sample
+from flagfall.llm.corpus import hash_sample, shuffle_partitions
 from flagfall.llm.kmeans_tree import KMeansTree, squared_distances
 from flagfall.llm.tiles import TILE_ROWS, map_tiles
 from flagfall.llm.workers import Batches, map_batches, run_starts
@@ -182,7 +182,9 @@ class TreeIndex:
         The score is the exact distance in double precision, and ties go to the smaller id. A vector with the query's
         own id is no neighbour. A query gets fewer than ``k`` rows only if the whole index has no more.
         """
-        queries, sizes = self._queries(queries), dict(self.filed.groupBy("leaf").count().collect())
+        # Queries are few bytes but each walks the tree, so they are spread however small they are.
+        queries = self._queries(queries).repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+        sizes = dict(self.filed.groupBy("leaf").count().collect())
         route = partial(_route, queries.sparkSession.sparkContext.broadcast((self.tree, sizes)), visits, k)
         routed = map_batches(queries, route, f"{queries.schema.toDDL()}, block int, leaves array<int>")
         residents = self.filed.withColumn("block", (F.col("leaf") / _LEAVES_PER_BLOCK).cast("int"))
