@@ -17,6 +17,7 @@ from tests.rows import RAW_LAYOUT, trip, write_file
 
 STORING_QUERIES = [
     "dashboard_period_reads",
+    "rejected_trips_quarantine",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
