@@ -18,6 +18,7 @@ from tests.rows import RAW_LAYOUT, trip, write_file
 STORING_QUERIES = [
     "dashboard_period_reads",
     "rejected_trips_quarantine",
+    "staging_catalog_check",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
