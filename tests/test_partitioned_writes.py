@@ -20,6 +20,7 @@ STORING_QUERIES = [
     "rejected_trips_quarantine",
     "staging_catalog_check",
     "staging_full_build",
+    "failed_test_quarantine",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
