@@ -21,6 +21,7 @@ STORING_QUERIES = [
     "staging_catalog_check",
     "staging_full_build",
     "failed_test_quarantine",
+    "transform_run",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
