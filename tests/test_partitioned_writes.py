@@ -22,6 +22,7 @@ STORING_QUERIES = [
     "staging_full_build",
     "failed_test_quarantine",
     "transform_run",
+    "stream_elt_run",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
