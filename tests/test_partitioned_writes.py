@@ -27,6 +27,7 @@ STORING_QUERIES = [
     "stream_daily_close",
     "stream_refund_matching",
     "stream_zone_demand",
+    "trip_star_schema",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
