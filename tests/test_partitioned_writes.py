@@ -28,6 +28,7 @@ STORING_QUERIES = [
     "stream_refund_matching",
     "stream_zone_demand",
     "trip_star_schema",
+    "month_backfill",
 ]
 
 BUILD_IN_A_PLAIN_SESSION = """
