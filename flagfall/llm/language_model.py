@@ -77,20 +77,18 @@ def _unigram_probability(lexicon: Lexicon, counts: np.ndarray) -> np.ndarray:
     return (counts + 1) / (lexicon.total + lexicon.size + 1)
 
 
-def _paths(lexicon: Lexicon, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each token of a block with the two before it, and the texts' lengths. A text starts after an end."""
-    ids, codes, lengths = lexicon.identify(block)
-    last, firsts = ids[codes], offsets_of(lengths)[:-1]
-    paths = np.column_stack([last, np.roll(last, 1), np.roll(last, 2)])
-    paths[firsts, 2] = lexicon.size
-    return paths, lengths
+def _paths(tokens: np.ndarray, lengths: np.ndarray, nothing: int) -> list[np.ndarray]:
+    """Each token of some texts and the two before it. A text starts after an end, before which there is ``nothing``."""
+    columns = [tokens, np.roll(tokens, 1), np.roll(tokens, 2)]
+    columns[2][offsets_of(lengths)[:-1]] = nothing
+    return columns
 
 
 def _parcels(rows: np.ndarray, shards: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     """One parcel of ``trigrams`` per ``shard``; the order in which the rows were packed; where each parcel starts."""
-    last, middle = rows[:, :2].astype(np.uint64).T
-    shard = ((last * _SCATTER + middle) * _SCATTER >> 32) % shards
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    last, middle = rows.view(np.uint64).T[:2]
+    shard = (((last * _SCATTER + middle) * _SCATTER >> 32) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
     starts = run_starts(shard[order])
     data, ends = to_varints(rows.take(order, axis=0).ravel())
     packed = cut_bytes(data, np.concatenate([[0], ends[starts[1:] * rows.shape[1] - 1], [len(data)]]))
@@ -127,9 +125,13 @@ class _Tasks:
         return f"{self.folder}/tries/{shard:08d}.trie"
 
     def count_trigrams(self, batches: Batches) -> Batches:
+        lexicon = self.lexicon.value
         for block in text_blocks(batches):
-            paths, _ = _paths(self.lexicon.value, block)
-            yield _parcels(summed(np.column_stack([paths, np.ones(len(paths), np.int64)])), self.shards)[0]
+            ids, codes, lengths = lexicon.identify(block)
+            # The block's own codes are shorter than ids, so that three of them usually make one sort key.
+            rows = summed(np.column_stack([*_paths(codes, lengths, len(ids)), np.ones_like(codes)]))
+            words = np.append(ids, lexicon.size).take(rows[:, :-1])
+            yield _parcels(np.column_stack([words, rows[:, -1]]), self.shards)[0]
 
     def _trie(self, rows: np.ndarray) -> bytes:
         lexicon = self.lexicon.value
@@ -158,33 +160,38 @@ class _Tasks:
             blobs.publish(self._file(shard), trie := self._trie(held))
             yield pa.record_batch({"bytes": [len(trie)]})
 
-    def score_words(self, batches: Batches) -> Batches:
+    def _word_scores(self, ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
         """The part of each text's score that needs unigram counts only."""
         lexicon = self.lexicon.value
-        for block in text_blocks(batches):
-            ids, codes, lengths = lexicon.identify(block)
-            counts = lexicon.counts(ids)
-            terms = {
-                "n_known": (counts > 0).astype(np.int64),
-                "base_score": np.log10(_unigram_probability(lexicon, counts)),
-                # Each token is the context of one other, the end that of the first.
-                "backoff": -np.log10(1 + counts / self.smoothing.weights(counts)[0]),
-            }
-            sums = {name: np.add.reduceat(term[codes], offsets_of(lengths)[:-1]) for name, term in terms.items()}
-            yield pa.record_batch({name: block[name] for name in _DOCUMENT} | {"n_tokens": lengths} | sums)
+        counts, firsts = lexicon.counts(ids), offsets_of(lengths)[:-1]
+        terms = {
+            "n_known": (counts > 0).astype(np.int64),
+            "base_score": np.log10(_unigram_probability(lexicon, counts)),
+            # Each token is the context of one other, the end that of the first.
+            "backoff": -np.log10(1 + counts / self.smoothing.weights(counts)[0]),
+        }
+        return {"n_tokens": lengths} | {name: np.add.reduceat(term.take(codes), firsts) for name, term in terms.items()}
 
     def ask_shards(self, batches: Batches) -> Batches:
-        """Parcels of trigrams, with the documents that they come from in ``runs``."""
+        """Parcels of trigrams, with the documents that they come from in ``runs``.
+
+        One parcel of each block also carries the scores of its texts' ``words``, so that texts are split only once.
+        """
+        lexicon = self.lexicon.value
         for block in text_blocks(batches):
-            paths, lengths = _paths(self.lexicon.value, block)
+            ids, codes, lengths = lexicon.identify(block)
+            paths = np.column_stack(_paths(ids.take(codes), lengths, lexicon.size))
             parcels, order, starts = _parcels(paths, self.shards)
-            rows = np.repeat(np.arange(len(block)), lengths)[order]
+            rows = np.repeat(np.arange(len(block), dtype=np.int32), lengths)[order]
             runs = np.union1d(starts, run_starts(rows))
             offsets = np.append(np.searchsorted(runs, starts), len(runs))
             senders = {name: block[name].take(rows[runs]) for name in _DOCUMENT}
             for name, values in (senders | {"runs": np.diff(runs, append=len(rows)).astype(np.int32)}).items():
                 parcels = parcels.append_column(name, pa.ListArray.from_arrays(offsets, values))
-            yield parcels
+            words = {name: block[name] for name in _DOCUMENT} | self._word_scores(ids, codes, lengths)
+            carried = offsets_of(len(block) * (np.arange(len(parcels)) == len(codes) % len(parcels)))
+            words = pa.ListArray.from_arrays(carried, pa.record_batch(words).to_struct_array())
+            yield parcels.append_column("words", words)
 
     def answer(self, batches: Batches) -> Batches:
         for shard, portions in _by_shard(batches):
@@ -192,7 +199,9 @@ class _Tasks:
             for parcels in portions:
                 starts = offsets_of(parcels["runs"].flatten().to_numpy())[:-1]
                 quanta = np.add.reduceat(trie.sums_along(_unpacked(parcels, _ORDER)), starts)
-                yield pa.record_batch({name: parcels[name].flatten() for name in _DOCUMENT} | {"quanta": quanta})
+                answers = pa.table({name: parcels[name].flatten() for name in _DOCUMENT} | {"quanta": quanta})
+                words = pa.Table.from_struct_array(parcels["words"].flatten())
+                yield from pa.concat_tables([words, answers], promote_options="default").combine_chunks().to_batches()
 
 
 class TrigramModel:
@@ -244,13 +253,12 @@ class TrigramModel:
         document = "doc_id long, text_hash long"
         sums = "n_tokens long, n_known long, base_score double, backoff double"
         parcel = "shard long, trigrams binary, doc_id array<long>, text_hash array<long>, runs array<int>"
-        words = map_batches(texts, self._tasks.score_words, f"{document}, {sums}")
+        parcel += f", words array<struct<{document}, {sums}>>"
         # Any task can map any trie, so the parcels of a much asked shard may be split among several.
         asked = map_batches(texts, self._tasks.ask_shards, parcel).hint("rebalance", "shard")
-        answers = map_batches(asked.sortWithinPartitions("shard"), self._tasks.answer, f"{document}, quanta long")
         copies = F.count("n_tokens")
         return (
-            words.unionByName(answers, allowMissingColumns=True)
+            map_batches(asked.sortWithinPartitions("shard"), self._tasks.answer, f"{document}, {sums}, quanta long")
             .groupBy(*_DOCUMENT)
             .agg(
                 *[F.max(name).alias(name) for name in ("n_tokens", "n_known", "base_score")],

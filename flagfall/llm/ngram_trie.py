@@ -27,24 +27,38 @@ class Level(NamedTuple):
     count: np.ndarray
 
 
-def tally(rows: np.ndarray) -> list[Level]:
-    """The levels of the trie of ``rows``, each of which is a path of word ids and then a count."""
-    levels, nodes = [], 0
-    for words in rows.T[:-1]:
+def _sort_keys(paths: np.ndarray) -> np.ndarray:
+    """One number per path that sorts as it does: its words side by side, or where they do not fit, their rank."""
+    keys = np.zeros(len(paths), np.int64)
+    for words in paths.T:
         bits = int(words.max(initial=0)).bit_length()
-        keys, nodes = np.unique(nodes << bits | words, return_inverse=True)
-        levels.append(Level(keys >> bits, keys & ((1 << bits) - 1), np.bincount(nodes, rows[:, -1]).astype(np.int64)))
-    return levels
+        if int(keys.max(initial=0)).bit_length() + bits > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys <<= bits
+        keys |= words
+    return keys
 
 
 def summed(rows: np.ndarray) -> np.ndarray:
-    """``rows`` of a path and a count, with each path once."""
-    levels = tally(rows)
-    columns, nodes = [levels[-1].count], slice(None)
-    for level in reversed(levels):
-        columns.insert(0, level.word[nodes])
-        nodes = level.parent[nodes]
-    return np.column_stack(columns)
+    """``rows`` of a path and a count, with each path once and in order."""
+    keys = _sort_keys(rows[:, :-1])
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    distinct = rows.take(order[starts], axis=0)
+    distinct[:, -1] = np.add.reduceat(rows[:, -1][order], starts)
+    return distinct
+
+
+def tally(rows: np.ndarray) -> list[Level]:
+    """The levels of the trie of ``rows``, each of which is a path of word ids and then a count."""
+    *columns, counts = summed(rows).T
+    levels, begins = [], np.arange(len(counts)) == 0
+    for words in columns:
+        begins_parent = begins.copy()
+        begins[1:] |= words[1:] != words[:-1]
+        starts = np.flatnonzero(begins)
+        levels.append(Level(np.cumsum(begins_parent[starts]) - 1, words[starts], np.add.reduceat(counts, starts)))
+    return levels
 
 
 class NgramTrie:

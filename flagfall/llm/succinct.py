@@ -13,6 +13,8 @@ _PACKED_HEADER = struct.Struct("<QB")
 # A value must lie within one 64-bit load that starts at a byte boundary.
 _MAX_WIDTH = 56
 _SAMPLE_STEP = 256
+# The arrays made from this many values stay in the processor's cache.
+_VARINTS_AT_ONCE = 1 << 15
 
 
 class PackedInts:
@@ -113,27 +115,29 @@ class EliasFano:
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers in seven bits a byte, the top bit set on all bytes but a value's last; and their ends."""
-    lengths = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        lengths += values >= 1 << shift
-    ends = np.cumsum(lengths, dtype=np.int64)
-    data, places = np.empty(ends.max(initial=0), np.uint8), ends - lengths
-    while len(values):
-        data[places] = values.astype(np.uint8) | 128
-        longer = np.flatnonzero(values > 127)
-        values, places = values[longer] >> 7, places[longer] + 1
-    data[ends - 1] &= 127
-    return data, ends
+    width, pieces = max(-(-int(values.max(initial=0)).bit_length() // 7), 1), [np.empty(0, np.uint8)]
+    for start in range(0, len(values), _VARINTS_AT_ONCE):
+        rest = values[start : start + _VARINTS_AT_ONCE]
+        octets, needed, longer = np.empty((len(rest), width), np.uint8), np.empty((len(rest), width), bool), True
+        for place in range(width):
+            needed[:, place], longer = longer, rest > 127
+            octets[:, place], rest = rest.astype(np.uint8) | longer * np.uint8(128), rest >> 7
+        pieces.append(octets.take(np.flatnonzero(needed)))
+    data = np.concatenate(pieces)
+    return data, np.flatnonzero(data < 128) + 1
 
 
 def from_varints(data: np.ndarray) -> np.ndarray:
     """The inverse of :func:`to_varints`."""
-    places = np.flatnonzero(data < 128)
-    values, longer = data[places].astype(np.int64), np.arange(len(places))
-    while len(longer):
-        # The very last byte ends a value, so looking back from position 0 stops as well.
-        octets = data[places - 1]
-        continued = np.flatnonzero(octets > 127)
-        longer, places = longer[continued], places[continued] - 1
-        values[longer] = values[longer] << 7 | octets[continued] & 127
+    lasts = np.flatnonzero(data < 128)
+    values = data.take(lasts).astype(np.int64)
+    for start in range(0, len(values), _VARINTS_AT_ONCE):
+        places = lasts[start : start + _VARINTS_AT_ONCE] - 1
+        longer = np.arange(start, start + len(places))
+        while len(longer):
+            # The very last byte ends a value, so looking back from position 0 stops as well.
+            octets = data.take(places)
+            continued = np.flatnonzero(octets > 127)
+            longer, places = longer[continued], places[continued] - 1
+            values[longer] = values[longer] << 7 | octets.take(continued) & 127
     return values

@@ -44,7 +44,9 @@ def _look_up(hashes: np.ndarray, ids: np.ndarray, wanted: np.ndarray, default: n
     """The id beside each ``wanted`` hash among the sorted ``hashes``."""
     if not len(hashes):
         return np.broadcast_to(default, len(wanted))
-    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    # Searches in ascending order find most of what they read in the processor's cache.
+    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(hashes, wanted[order]), len(hashes) - 1)
     return np.where(hashes[at] == wanted, ids[at], default)
 
 

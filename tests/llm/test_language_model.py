@@ -84,6 +84,20 @@ def test_odd_rows_score_by_the_formulas_however_the_model_is_spread(spark, monke
     assert tuples(TrigramModel.load(spark, str(tmp_path / "b")).score(docs)) == tuples(scored)
 
 
+def test_scoring_reads_each_text_once(spark, tmp_path):
+    rows, read = [(1, "a b c"), (2, "b c a b"), (3, "")], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = table(spark, rows)
+    scored = TrigramModel.train(docs, str(tmp_path / "model")).score(docs.mapInArrow(counted, docs.schema))
+    assert_scores(scored, PlainModel(text for _, text in rows), rows)
+    assert read.value == len(rows)
+
+
 def test_a_model_of_nothing_knows_no_word(spark, tmp_path):
     model = TrigramModel.train(table(spark, []), str(tmp_path / "model"))
     assert tuples(model.score(table(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0, 1.0)]
