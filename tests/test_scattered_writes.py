@@ -21,6 +21,7 @@ TRIPS = [trip(datetime(2024, month, 6), stamp=datetime(2024, month + 1, 1)) for
 # The jobs, and how many rows each returns for those trips.
 RESULT_ROWS = {
     "rejected_trips_quarantine": 0,
+    "staging_catalog_check": 24,
 }
 
 
