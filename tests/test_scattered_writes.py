@@ -22,6 +22,7 @@ TRIPS = [trip(datetime(2024, month, 6), stamp=datetime(2024, month + 1, 1)) for
 RESULT_ROWS = {
     "rejected_trips_quarantine": 0,
     "staging_catalog_check": 24,
+    "staging_full_build": FOLDERS,
 }
 
 
