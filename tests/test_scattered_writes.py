@@ -23,6 +23,7 @@ RESULT_ROWS = {
     "rejected_trips_quarantine": 0,
     "staging_catalog_check": 24,
     "staging_full_build": FOLDERS,
+    "failed_test_quarantine": 0,
 }
 
 
