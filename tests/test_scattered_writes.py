@@ -9,10 +9,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flagfall.plans.transform import run_transform
 from flagfall.registry import ready_made_queries
 from flagfall.session import OPEN_FILES
 from flagfall.sources.partitioned import is_scattered, regrouped_if_scattered
-from tests.rows import RAW_LAYOUT, trip, write_file
+from tests.rows import RAW_LAYOUT, raw_frame, trip, write_file
 
 FOLDERS = 10
 # Each trip has a month and a load of its own.
@@ -24,6 +25,7 @@ RESULT_ROWS = {
     "staging_catalog_check": 24,
     "staging_full_build": FOLDERS,
     "failed_test_quarantine": 0,
+    "transform_run": 19,
 }
 
 
@@ -66,3 +68,12 @@ def test_rows_are_scattered_from_the_last_open_file_on_and_null_takes_one(spark,
 def test_a_long_history_in_order_is_not_shuffled(spark):
     rows = spark.range(120, numPartitions=6)
     assert regrouped_if_scattered(rows, "id") is rows
+
+
+def test_a_later_transform_spreads_a_load_that_strays_into_many_months(
+    spark, warehouse, scattered_tables, folders_by_task
+):
+    run_transform(warehouse, raw_frame(spark, [trip("2024-01-06", stamp=datetime(2024, 1, 7), total_amount=1.0)]))
+    run_transform(warehouse, spark.read.parquet(f"{scattered_tables}/raw_trips.parquet"))
+    assert [row.total_amount for row in warehouse.staging.read().collect()] == [12.8] * FOLDERS
+    assert max(folders_by_task.values()) < FOLDERS
