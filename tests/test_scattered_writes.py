@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from flagfall.plans.transform import run_transform
 from flagfall.registry import ready_made_queries
 from flagfall.session import OPEN_FILES
+from flagfall.sources.landing import LandingFolder
 from flagfall.sources.partitioned import is_scattered, regrouped_if_scattered
 from tests.rows import RAW_LAYOUT, raw_frame, trip, write_file
 
@@ -26,6 +27,7 @@ RESULT_ROWS = {
     "staging_full_build": FOLDERS,
     "failed_test_quarantine": 0,
     "transform_run": 19,
+    "stream_raw_ingest": 1,
 }
 
 
@@ -77,3 +79,10 @@ def test_a_later_transform_spreads_a_load_that_strays_into_many_months(
     run_transform(warehouse, spark.read.parquet(f"{scattered_tables}/raw_trips.parquet"))
     assert [row.total_amount for row in warehouse.staging.read().collect()] == [12.8] * FOLDERS
     assert max(folders_by_task.values()) < FOLDERS
+
+
+def test_rows_of_many_files_are_landed_by_several_tasks(spark, folders_by_task, tmp_path):
+    rows = spark.range(FOLDERS, numPartitions=1).selectExpr("id", "string(id) as file_name")
+    LandingFolder(spark, str(tmp_path)).deliver(rows)
+    assert folders_by_task.total() == FOLDERS
+    assert max(folders_by_task.values()) < FOLDERS
