@@ -28,6 +28,7 @@ RESULT_ROWS = {
     "failed_test_quarantine": 0,
     "transform_run": 19,
     "stream_raw_ingest": 1,
+    "trip_star_schema": FOLDERS,
 }
 
 
