@@ -29,6 +29,7 @@ RESULT_ROWS = {
     "transform_run": 19,
     "stream_raw_ingest": 1,
     "trip_star_schema": FOLDERS,
+    "month_backfill": FOLDERS + 1,
 }
 
 
