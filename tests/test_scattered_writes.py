@@ -28,6 +28,7 @@ RESULT_ROWS = {
     "failed_test_quarantine": 0,
     "transform_run": 19,
     "stream_raw_ingest": 1,
+    "stream_daily_close": FOLDERS,
     "trip_star_schema": FOLDERS,
     "month_backfill": FOLDERS + 1,
 }
