@@ -14,6 +14,7 @@ from flagfall.functions.clock import day_of
 from flagfall.functions.metrics import total_revenue, total_trips, trip_day
 from flagfall.functions.numbers import sum_or_zero
 from flagfall.operators.cleaning import conform, valid_trips
+from flagfall.operators.joins import broadcast_if_few
 from flagfall.operators.loads import load_ts
 from flagfall.schema import PICKUP, STAMP
 from flagfall.sources.table import Table
@@ -79,6 +80,7 @@ def close_days(warehouse: Warehouse, raw: DataFrame, grace_days: int = GRACE_DAY
 
     def post(trips: DataFrame, batch: str) -> None:
         written = postings.write(_new_postings(trips, postings).withColumn("is_late", is_late), batch)
-        late_trips.write(trips.join(postings.scan(written).where("is_late"), was_posted_there, "left_semi"), batch)
+        closed_days = broadcast_if_few(postings.scan(written).where("is_late").select("trip_day", "load_ts"))
+        late_trips.write(trips.join(closed_days, was_posted_there, "left_semi"), batch)
 
     return batch_sink(warehouse, "close", valid_trips(conform(raw)), post)
