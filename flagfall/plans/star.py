@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import day_of, month_code_of
 from flagfall.functions.columns import one_row_each, record
 from flagfall.functions.metrics import trip_day
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.zones import with_zone
 from flagfall.quality.not_null import DataTestError
 from flagfall.schema import PICKUP, ROUTE
@@ -79,9 +80,13 @@ def publish_star(warehouse: Warehouse, trips: DataFrame, zones: DataFrame, run:
 
 
 def facts_with_members(warehouse: Warehouse) -> DataFrame:
-    """Every stored fact with the attributes of its four members, as a BI tool would join them."""
-    facts = fact_table(warehouse).read()
+    """Every stored fact with the attributes of its four members, as a BI tool would join them.
+
+    A few members hold most facts, so small dimensions are broadcast whatever the session's threshold for that is.
+    """
+    facts, names = fact_table(warehouse).read(), {name for _, name in _LINKS}
+    dimensions = {name: broadcast_if_small(dimension(warehouse, name).read()) for name in names}
     for prefix, name in _LINKS:
-        members = dimension(warehouse, name).read()
+        members = dimensions[name]
         facts = facts.join(members.toDF(*[prefix + column for column in members.columns]), f"{prefix}{name}_key")
     return facts

@@ -1,6 +1,7 @@
 import pytest
 
 from flagfall import crosscheck
+from flagfall.operators import joins
 from flagfall.plans import star
 from flagfall.plans.queries import trip_star_schema
 from flagfall.quality.not_null import DataTestError
@@ -31,3 +32,26 @@ def test_a_later_run_only_adds_and_a_doubled_member_is_noticed(spark, warehouse)
     days.write(days.read(), "doubled")
     with pytest.raises(DataTestError, match="day key 20240506 has 2 members"):
         star.require_one_member_per_key(warehouse, star.fact_table(warehouse).read())
+
+
+@pytest.mark.parametrize(
+    ("broadcast_limit", "sorted_joins"), [(100, 0), (10, 1), (0, 4)], ids=["broadcast", "long text", "shuffled"]
+)
+def test_facts_are_sorted_only_for_a_dimension_that_is_too_large_to_broadcast(
+    spark, warehouse, configure, monkeypatch, capsys, broadcast_limit, sorted_joins
+):
+    # A made-up flag that takes the room of twenty keys.
+    long_flag = "N" * 2000
+    trips = trips_frame(spark, [trip(store_and_fwd_flag=flag) for flag in ("N", "N", None, long_flag)])
+    zones = literal_table(spark, [(1, "Harbour", "North")], "location_id bigint, zone_name string, district string")
+    star.publish_star(warehouse, trips, zones, "first")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    facts = star.facts_with_members(warehouse)
+    facts.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == sorted_joins
+    assert bag(facts, "store_and_fwd_flag", "pu_zone_name", "do_zone_name") == {
+        ("N", "Harbour", None): 2,
+        (None, "Harbour", None): 1,
+        (long_flag, "Harbour", None): 1,
+    }
